@@ -17,7 +17,7 @@ def local_stamp(instant: Column, zone: str) -> Column:
     The result does not depend on the session time zone; when daylight saving ends,
     one local hour occurs twice.
     """
-    return F.convert_timezone(F.lit(zone), instant)
+    return F.convert_timezone(None, F.lit(zone), instant)
 
 
 def month_key(c: Column) -> Column:
