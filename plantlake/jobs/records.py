@@ -140,3 +140,6 @@ def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental_load(sources, store)
     incremental_load(sources, store)
     return spark.read.option("mergeSchema", "true").parquet(f"{store}/records").drop("_bucket")
+
+
+INCREMENTAL_SILVER_UPSERT_SQL = LATEST_RECORD_VERSION_SQL

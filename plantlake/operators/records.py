@@ -86,6 +86,7 @@ def apply_changes(
     fields: Sequence[str] = CHANGE_FIELDS,
     key: Sequence[str] = RECORD_KEY,
     modified_col: str = "fechamodificacion",
+    keep_deleted: bool = False,
 ) -> DataFrame:
     """Final state of every record after replaying normalized changes on ``base``.
 
@@ -123,7 +124,11 @@ def apply_changes(
         carries = reset | col(f).isNotNull()
         aggs.append(F.max_by(col(f), F.when(carries, F.col("_o"))).alias(f))
     state = events.groupBy(*[col(k) for k in key]).agg(*aggs)
-    return state.where(F.col("_last_reset") == "I").select(*key, *fields, modified_col)
+    live = F.coalesce(F.col("_last_reset") == "I", F.lit(False))
+    if keep_deleted:
+        # absent records stay as tombstones, for stores that replace whole partitions
+        return state.select(*key, *fields, modified_col, (~live).alias("_deleted"))
+    return state.where(live).select(*key, *fields, modified_col)
 
 
 def changes_to_absent_records(

@@ -9,11 +9,10 @@ overwrite); ``<store>/loads`` holds the high-water mark of every load per site.
 from __future__ import annotations
 
 import logging
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.text import col
@@ -101,24 +100,18 @@ def incremental_load(
             cond = cond & (col(order_col) <= F.lit(upper).cast("timestamp_ntz"))
         filtered.append((label, df.where(cond)))
     rows = silver(filtered, keep=(*SILVER_KEEP, *RECORD_KEY, order_col))
-    obs = Observation(f"load-{uuid.uuid4().hex[:8]}")
-    labels = [label for label, _ in items]
-    observed = rows.observe(
-        obs,
-        F.count(F.lit(1)).alias("n"),
-        *[F.max(F.when(F.col(TAG) == s, col(order_col))).alias(f"hw_{i}") for i, s in enumerate(labels)],
+    upsert_latest(latest_version(rows, RECORD_KEY, order_col), store, buckets, RECORD_KEY, order_col)
+    # high-water marks: one small aggregate over the increment's site and time columns
+    marks_df = rows.groupBy(TAG).agg(
+        F.max(col(order_col)).alias("high_water"), F.count(F.lit(1)).alias("n")
     )
-    latest = latest_version(observed, RECORD_KEY, order_col)
-    upsert_latest(latest, store, buckets, RECORD_KEY, order_col)
-    metrics = obs.get
-    n = int(metrics.get("n", 0) or 0)
     stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-    marks_rows = [
-        (s, metrics.get(f"hw_{i}"), stamp) for i, s in enumerate(labels) if metrics.get(f"hw_{i}") is not None
-    ]
+    marks_rows = [(r[TAG], r["high_water"], int(r["n"])) for r in marks_df.collect()]
+    n = sum(m[2] for m in marks_rows)
     if marks_rows:
         spark.createDataFrame(
-            marks_rows, f"{TAG} string, high_water timestamp_ntz, cargado timestamp_ntz"
+            [(s, hw, stamp) for s, hw, _ in marks_rows],
+            f"{TAG} string, high_water timestamp_ntz, cargado timestamp_ntz",
         ).write.mode("append").parquet(f"{store}/loads")
     log.info("incremental load: %d rows, high-water marks %s", n, marks_rows)
     return n
