@@ -22,6 +22,7 @@ from plantlake.jobs.sql import (
     SILVER_ROWS_SQL,
     TIPOPROCESO2_SQL,
 )
+from plantlake.operators.calendar import calendar_dimension
 from plantlake.operators.conform import TAG
 from plantlake.operators.enrich import FISH_PROCESSING_RULES, derivations
 from plantlake.operators.joins import join_dimension, missing_in_dimension
@@ -34,6 +35,7 @@ from plantlake.operators.reporting import (
     forecast_linear,
     lot_summary as lot_summary_op,
     monthly_history,
+    monthly_kpis as monthly_kpis_op,
     production_gaps as production_gaps_op,
     running_total_ytd,
     shift_daily,
@@ -328,3 +330,25 @@ SELECT s.origen_datos, s.n AS n_rows_source, g.n AS n_rows_gold, s.k AS kilos_so
 FROM s JOIN g USING (origen_datos)
 """
 
+
+
+def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly indicators per site and product category on the reporting calendar
+    (2025-01-01 to 2026-12-31): rows, weight, premium and reprocess shares, implied
+    raw-material weight and rows without a yield factor."""
+    calendar = calendar_dimension(spark, CALENDAR_START, as_of=CALENDAR_END)
+    return monthly_kpis_op(_gold_values(spark, data_dir), calendar)
+
+
+MONTHLY_KPIS_SQL = f"""
+SELECT strftime(fechaproduccion, '%Y-%m') AS año_mes,
+  CAST(year(fechaproduccion) * 100 + month(fechaproduccion) AS INTEGER) AS orden_mensual,
+  origen_datos, producto_categoria, count(*) AS n_rows, CAST(sum(kilos_netos) AS DECIMAL(23,3)) AS kilos_netos,
+  count(*) FILTER (WHERE calidad2 = 'premium') / count(*) AS share_premium,
+  count(*) FILTER (WHERE tipoproceso2 = 'reproceso') / count(*) AS share_reproceso,
+  sum(CAST(kilos_netos AS DOUBLE) / factor_rendimiento) AS kilos_materia_prima,
+  count(*) FILTER (WHERE factor_rendimiento IS NULL) AS n_sin_factor
+FROM ({GOLD_ROWS_SQL}) g
+WHERE fechaproduccion BETWEEN DATE '2025-01-01' AND DATE '2026-12-31'
+GROUP BY 1, 2, 3, 4
+"""

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.dates import month_key
 from plantlake.functions.text import clean_text
-from plantlake.operators.calendar import date_spine, site_day_grid
+from plantlake.operators.calendar import site_day_grid
 from plantlake.operators.conform import TAG, Sources, as_items
 
 
@@ -289,5 +289,30 @@ def forecast_linear(
     )
 
 
-def calendar_days(spark: SparkSession, start: str, end: str) -> DataFrame:
-    return date_spine(spark, start, end)
+def monthly_kpis(
+    gold: DataFrame,
+    calendar: DataFrame,
+    keys: Sequence[str] = (TAG, "producto_categoria"),
+    date_col: str = "fechaproduccion",
+    weight_col: str = "kilos_netos",
+) -> DataFrame:
+    """Monthly indicators per site and product category on the calendar's months.
+
+    Gold rows join the calendar on their production date (the calendar has one row per
+    day, so it is broadcast); rows off the calendar are left out. Per month and group:
+    rows, net weight, premium and reprocess shares, the raw-material weight implied by
+    the standard yield factors (weight / factor, over rows that have one) and the rows
+    without a factor.
+    """
+    days = F.broadcast(calendar.select(F.col("fecha"), F.col("año_mes"), F.col("orden_mensual")))
+    joined = gold.join(days, gold[date_col] == days["fecha"], "inner")
+    w = F.col(weight_col)
+    n = F.count(F.lit(1))
+    return joined.groupBy("año_mes", "orden_mensual", *keys).agg(
+        n.alias("n_rows"),
+        F.sum(w).cast("decimal(23,3)").alias("kilos_netos"),
+        F.try_divide(F.count_if(F.col("calidad2") == "premium"), n).alias("share_premium"),
+        F.try_divide(F.count_if(F.col("tipoproceso2") == "reproceso"), n).alias("share_reproceso"),
+        F.sum(F.try_divide(w.cast("double"), F.col("factor_rendimiento"))).alias("kilos_materia_prima"),
+        F.count_if(F.col("factor_rendimiento").isNull()).cast("bigint").alias("n_sin_factor"),
+    )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.operators.conform import TAG
-from plantlake.operators.records import CHANGE_FIELDS, RECORD_KEY, apply_changes, normalize_changes
+from plantlake.operators.records import CHANGE_FIELDS, apply_changes, normalize_changes
 
 log = logging.getLogger(__name__)
 

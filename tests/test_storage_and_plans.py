@@ -1,7 +1,6 @@
 """Writers, the full refresh and the physical plans of the main jobs."""
 
 import glob
-import os
 
 import pytest
 from pyspark.sql import functions as F
