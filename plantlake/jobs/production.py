@@ -15,7 +15,9 @@ from plantlake.jobs.sql import (
     GOLD_ROWS_SQL,
     PRODUCTO_CATEGORIA_SQL,
     SILVER_ROWS_SQL,
+    SITE_COLUMNS_SQL,
     TIPOPROCESO2_SQL,
+    UNITED_ROWS_SQL,
 )
 from plantlake.operators.conform import (
     TAG,
@@ -74,6 +76,13 @@ def normalize_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+NORMALIZE_NAMES_SQL = f"""
+SELECT origen_datos, column_name AS nombre_original,
+  replace(lower(trim(column_name, ' ')), ' ', '_') AS nombre_normalizado
+FROM ({SITE_COLUMNS_SQL}) c
+"""
+
+
 def normalize_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """prod_chile with every text column trimmed of U+0020 and lower-cased."""
     return normalize_strings(read_table(spark, data_dir, "prod_chile"))
@@ -118,6 +127,55 @@ def drop_empty_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return empty_column_report(united, SITES, keep=SILVER_KEEP)
 
 
+_UNITED_COLUMNS = (
+    "origen_datos", "idregistro", "lote", "fechaproduccion", "calidad", "tipoproceso", "bap", "codigoproducto",
+    "producto", "presentacionmp", "kilos_netos", "cajas", "observaciones", "fechamodificacion", "turno",
+    "codigobarra",
+)
+_PROTECTED = ("origen_datos", "fechaproduccion", "calidad", "tipoproceso")
+
+_SITE_COUNTS = ", ".join(f"count({c}) AS {c}" for c in _UNITED_COLUMNS)
+
+DROP_EMPTY_COLUMNS_SQL = f"""
+WITH per_site AS (
+  SELECT * FROM (UNPIVOT (SELECT origen_datos AS site, {_SITE_COUNTS} FROM ({UNITED_ROWS_SQL}) u GROUP BY 1)
+                 ON {", ".join(_UNITED_COLUMNS)} INTO NAME column_name VALUE non_null_rows))
+SELECT site AS origen_datos, column_name, CAST(non_null_rows AS BIGINT) AS non_null_rows,
+  (sum(non_null_rows) OVER (PARTITION BY column_name) = 0
+   AND column_name NOT IN ({", ".join(f"'{c}'" for c in _PROTECTED)})) AS dropped
+FROM per_site
+"""
+
+_DUCK_TO_SPARK_TYPE = """CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+  WHEN 'INTEGER' THEN 'int' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+  WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date'
+  ELSE replace(lower(column_type), ' ', '') END"""
+
+COMPARE_SITE_SCHEMAS_SQL = f"""
+WITH t AS (
+  SELECT origen_datos, replace(lower(trim(column_name, ' ')), ' ', '_') AS column_name, {_DUCK_TO_SPARK_TYPE} AS t
+  FROM ({SITE_COLUMNS_SQL}) c),
+d AS (SELECT *, TRY_CAST(regexp_extract(t, 'decimal\\((\\d+),(\\d+)\\)', 1) AS INTEGER) AS p,
+        TRY_CAST(regexp_extract(t, 'decimal\\((\\d+),(\\d+)\\)', 2) AS INTEGER) AS s FROM t)
+SELECT column_name,
+  max(t) FILTER (WHERE origen_datos = 'chile') AS type_chile,
+  max(t) FILTER (WHERE origen_datos = 'argentina') AS type_argentina,
+  max(t) FILTER (WHERE origen_datos = 'peru') AS type_peru,
+  CASE WHEN count(DISTINCT t) = 1 THEN min(t)
+       WHEN bool_or(t = 'string') THEN 'string'
+       WHEN bool_and(t LIKE 'decimal%') THEN 'decimal(' || (max(p - s) + max(s)) || ',' || max(s) || ')'
+  END AS united_type
+FROM d GROUP BY column_name
+"""
+
+FIND_NAME_COLLISIONS_SQL = f"""
+SELECT replace(lower(trim(column_name, ' ')), ' ', '_') AS column_name,
+  list_sort(list(DISTINCT lower(column_name))) AS spellings, CAST(count(DISTINCT origen_datos) AS INTEGER) AS n_sites
+FROM ({SITE_COLUMNS_SQL}) c
+GROUP BY 1 HAVING count(DISTINCT lower(column_name)) >= 2
+"""
+
+
 def compare_site_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalized column: its type at each site and its type in the united table."""
     items = normalize_each(ingest_sources(spark, data_dir))

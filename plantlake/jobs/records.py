@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.jobs.sql import SILVER_ROWS_SQL
@@ -17,7 +17,6 @@ from plantlake.operators.records import (
     RECORD_KEY,
     apply_changes,
     as_of,
-    changes_to_absent_records,
     dedupe_exact,
     latest_version,
     normalize_changes,
@@ -40,7 +39,7 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with each exact repeated row kept once."""
-    return dedupe_exact(_silver(spark, data_dir), COPY_KEY)
+    return dedupe_exact(_silver(spark, data_dir))
 
 
 DEDUPE_EXACT_ROWS_SQL = f"SELECT DISTINCT * FROM ({SILVER_ROWS_SQL}) s"
@@ -114,21 +113,21 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records merged with the change feed (inserts, partial updates, deletes).
 
-    The merged table is written once, counting on the way the updates and deletes that
-    name records absent from the start and never inserted, which are then logged.
+    One aggregate computes every record's final state together with how many updates
+    and deletes name a record that has no starting row and is never inserted; the state
+    is written once, the count of such changes is read from it and logged, and the live
+    records are returned.
     """
     base = current_records(spark, data_dir)
     changes = normalize_changes(read_table(spark, data_dir, "prod_cambios"))
-    merged = apply_changes(base, changes)
-    out = scratch(spark, "change-feed")
-    merged.write.mode("overwrite").parquet(f"{out}/records")
-    absent = changes_to_absent_records(base, changes)
-    obs = Observation("absent")
-    absent.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out}/absent")
-    n = obs.get["n"]
+    state = apply_changes(base, changes, keep_deleted=True, diagnostics=True)
+    path = f"{scratch(spark, 'change-feed')}/state"
+    state.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    n = stored.where(~F.col("_known")).agg(F.sum("_updates_deletes")).first()[0] or 0
     if n:
         log.warning("%d updates or deletes name records that do not exist", n)
-    return spark.read.parquet(f"{out}/records")
+    return stored.where(~F.col("_deleted")).select(*RECORD_KEY, *CHANGE_FIELDS, "fechamodificacion")
 
 
 def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

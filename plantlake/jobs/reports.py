@@ -215,6 +215,20 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile_op(silver(ingest_sources(spark, data_dir)))
 
 
+_TEXT = ("origen_datos", "lote", "calidad", "tipoproceso", "bap", "codigoproducto", "producto", "presentacionmp",
+         "observaciones", "turno")
+_OTHER = ("idregistro", "fechaproduccion", "kilos_netos", "cajas", "fechamodificacion")
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "
+    f"count(DISTINCT {c}) AS n_distinct, "
+    + (f"CAST(min(length({c})) AS INTEGER) AS min_len, CAST(max(length({c})) AS INTEGER) AS max_len "
+       if c in _TEXT else "CAST(NULL AS INTEGER) AS min_len, CAST(NULL AS INTEGER) AS max_len ")
+    + f"FROM ({SILVER_ROWS_SQL}) s"
+    for c in _TEXT + _OTHER
+)
+
+
 def flag_weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows heavier than 100 times their site and category's median weight."""
     return weight_outliers(_gold_values(spark, data_dir)).select(

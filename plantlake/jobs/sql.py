@@ -107,3 +107,35 @@ SELECT origen_datos, idregistro, lote, CAST(fechaproduccion AS DATE) AS fechapro
   {FACTOR_RENDIMIENTO_SQL} AS factor_rendimiento
 FROM ({SILVER_ROWS_SQL}) AS silver
 """
+
+
+# Every column of the three sites under its normalized name, united and cleaned, before
+# empty columns are dropped: the silver columns plus codigobarra.
+UNITED_ROWS_SQL = """
+SELECT 'chile' AS origen_datos, idregistro, lower(trim(CAST(lote AS VARCHAR), ' ')) AS lote,
+  fechaproduccion, lower(trim(calidad, ' ')) AS calidad, lower(trim(tipoproceso, ' ')) AS tipoproceso,
+  lower(trim(bap, ' ')) AS bap, lower(trim(codigoproducto, ' ')) AS codigoproducto,
+  lower(trim(producto, ' ')) AS producto, lower(trim(presentacionmp, ' ')) AS presentacionmp,
+  CAST(kilos_netos AS DECIMAL(13,3)) AS kilos_netos, cajas, lower(trim(observaciones, ' ')) AS observaciones,
+  fechamodificacion, CAST(NULL AS VARCHAR) AS turno, lower(trim(codigobarra, ' ')) AS codigobarra
+FROM prod_chile
+UNION ALL
+SELECT 'argentina', idregistro, lower(trim(lote, ' ')), fechaproduccion, lower(trim(calidad, ' ')),
+  lower(trim(tipoproceso, ' ')), lower(trim(bap, ' ')), lower(trim(codigoproducto, ' ')),
+  lower(trim(producto, ' ')), lower(trim(presentacionmp, ' ')), CAST(kilos_netos AS DECIMAL(13,3)), cajas,
+  lower(trim(observaciones, ' ')), fechamodificacion, CAST(NULL AS VARCHAR), lower(trim(codigobarra, ' '))
+FROM prod_argentina
+UNION ALL
+SELECT 'peru', idregistro, lower(trim(CAST(lote AS VARCHAR), ' ')), fechaproduccion, lower(trim(calidad, ' ')),
+  lower(trim(tipoproceso, ' ')), CAST(NULL AS VARCHAR), lower(trim(codigoproducto, ' ')),
+  lower(trim(producto, ' ')), lower(trim(presentacionmp, ' ')), CAST(kilos_netos AS DECIMAL(13,3)), cajas,
+  lower(trim(observaciones, ' ')), fechamodificacion, lower(trim(turno, ' ')), lower(trim(codigobarra, ' '))
+FROM prod_peru
+"""
+
+# Column names of each site table with the silver naming rule applied.
+SITE_COLUMNS_SQL = """
+SELECT 'chile' AS origen_datos, column_name, column_type FROM (DESCRIBE prod_chile)
+UNION ALL SELECT 'argentina', column_name, column_type FROM (DESCRIBE prod_argentina)
+UNION ALL SELECT 'peru', column_name, column_type FROM (DESCRIBE prod_peru)
+"""

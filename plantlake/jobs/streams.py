@@ -14,6 +14,7 @@ from plantlake.streaming.changes import (
     change_stream,
     count_changes_per_hour,
     current_state,
+    hourly_result,
     land_changes,
 )
 
@@ -39,7 +40,7 @@ def stream_changes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time changes and changed weight per site and hour of change."""
     state = scratch(spark, "hourly")
     count_changes_per_hour(_feed(spark, data_dir), state, f"{state}/checkpoint")
-    return spark.read.parquet(f"{state}/counts").drop(DAY)
+    return hourly_result(spark, state)
 
 
 STREAM_CHANGES_PER_HOUR_SQL = f"""

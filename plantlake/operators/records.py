@@ -23,8 +23,9 @@ RECORD_KEY = ("origen_datos", "idregistro")
 def dedupe_exact(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:
     """Each distinct row once (NULL equal to NULL).
 
-    ``copy_key`` names columns on which equal rows are promised to be copies; the
-    distinct then hashes only those columns. Without it every column is compared.
+    Without ``copy_key`` every column is a grouping key of one hash aggregate (partial
+    before the shuffle). ``copy_key`` names columns on which equal rows are promised to
+    be copies, keeping the first row of each.
     """
     return df.dropDuplicates(list(copy_key)) if copy_key else df.dropDuplicates()
 
@@ -87,6 +88,7 @@ def apply_changes(
     key: Sequence[str] = RECORD_KEY,
     modified_col: str = "fechamodificacion",
     keep_deleted: bool = False,
+    diagnostics: bool = False,
 ) -> DataFrame:
     """Final state of every record after replaying normalized changes on ``base``.
 
@@ -123,12 +125,17 @@ def apply_changes(
     for f in fields:
         carries = reset | col(f).isNotNull()
         aggs.append(F.max_by(col(f), F.when(carries, F.col("_o"))).alias(f))
+    extra = []
+    if diagnostics:
+        aggs.append(F.max((F.col("_is_change") == 0) | (F.col("operacion") == "I")).alias("_known"))
+        aggs.append(F.count_if(F.col("operacion").isin("U", "D")).cast("bigint").alias("_updates_deletes"))
+        extra = ["_known", "_updates_deletes"]
     state = events.groupBy(*[col(k) for k in key]).agg(*aggs)
     live = F.coalesce(F.col("_last_reset") == "I", F.lit(False))
     if keep_deleted:
         # absent records stay as tombstones, for stores that replace whole partitions
-        return state.select(*key, *fields, modified_col, (~live).alias("_deleted"))
-    return state.where(live).select(*key, *fields, modified_col)
+        return state.select(*key, *fields, modified_col, (~live).alias("_deleted"), *extra)
+    return state.where(live).select(*key, *fields, modified_col, *extra)
 
 
 def changes_to_absent_records(

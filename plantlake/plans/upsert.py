@@ -48,15 +48,13 @@ def upsert_latest(
     key: tuple[str, ...] = RECORD_KEY,
     order_col: str = "fechamodificacion",
 ) -> None:
-    """Merge ``batch`` into the store: per record the row with the greatest ``order_col``
-    wins, against stored rows too. Only the (site, bucket) partitions in the batch are
-    read and rewritten; the merged partitions are checkpointed before the overwrite so
-    the job never reads files it is replacing."""
+    """Merge ``batch`` (one row per record) into the store: per record the row with the
+    greatest ``order_col`` wins, against stored rows too. Only the (site, bucket)
+    partitions in the batch are read and rewritten; the merged partitions are
+    checkpointed before the overwrite so the job never reads files it is replacing."""
     spark = batch.sparkSession
-    shared_dir(spark)
     path = f"{store}/records"
-    keyed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(col(key[-1])), F.lit(buckets)).cast("int"))
-    touched = [(r[TAG], r[BUCKET]) for r in keyed.select(TAG, BUCKET).distinct().collect()]
+    touched = [(r[TAG], r[BUCKET]) for r in batch.select(TAG, BUCKET).distinct().collect()]
     if not touched:
         return
     stored = _read_or_none(spark, path, mergeSchema="true")
@@ -65,12 +63,13 @@ def upsert_latest(
         for site, b in touched:
             c = (F.col(TAG) == site) & (F.col(BUCKET) == b)
             cond = c if cond is None else (cond | c)
-        merged_in = stored.where(cond).unionByName(keyed, allowMissingColumns=True)
+        merged = latest_version(
+            stored.where(cond).unionByName(batch, allowMissingColumns=True), key, order_col
+        ).checkpoint()
     else:
-        merged_in = keyed
-    merged = latest_version(merged_in, key, order_col).checkpoint()
+        merged = batch
     (
-        merged.repartition(TAG, BUCKET)
+        merged.hint("rebalance", TAG, BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(TAG, BUCKET)
@@ -87,9 +86,11 @@ def incremental_load(
 ) -> int:
     """Load rows modified after each site's high-water mark (and at or before ``upper``
     when given), normalize them as silver, keep each record's latest row and upsert it.
-    Records the new high-water marks; returns the number of rows loaded."""
+    The increment is materialized once (checkpoint); its partitions, record count and
+    new high-water marks are read from that copy. Returns the records loaded."""
     items = as_items(sources)
     spark = items[0][1].sparkSession
+    shared_dir(spark)
     marks = high_water_marks(spark, store)
     filtered = []
     for label, df in items:
@@ -100,18 +101,20 @@ def incremental_load(
             cond = cond & (col(order_col) <= F.lit(upper).cast("timestamp_ntz"))
         filtered.append((label, df.where(cond)))
     rows = silver(filtered, keep=(*SILVER_KEEP, *RECORD_KEY, order_col))
-    upsert_latest(latest_version(rows, RECORD_KEY, order_col), store, buckets, RECORD_KEY, order_col)
-    # high-water marks: one small aggregate over the increment's site and time columns
-    marks_df = rows.groupBy(TAG).agg(
-        F.max(col(order_col)).alias("high_water"), F.count(F.lit(1)).alias("n")
+    batch = (
+        latest_version(rows, RECORD_KEY, order_col)
+        .withColumn(BUCKET, F.pmod(F.xxhash64(col(RECORD_KEY[-1])), F.lit(buckets)).cast("int"))
+        .checkpoint()
     )
+    new_marks = batch.groupBy(TAG).agg(F.max(col(order_col)).alias("high_water"), F.count(F.lit(1)).alias("n"))
+    marks_rows = [(r[TAG], r["high_water"], int(r["n"])) for r in new_marks.collect()]
+    upsert_latest(batch, store, buckets, RECORD_KEY, order_col)
     stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-    marks_rows = [(r[TAG], r["high_water"], int(r["n"])) for r in marks_df.collect()]
-    n = sum(m[2] for m in marks_rows)
     if marks_rows:
         spark.createDataFrame(
             [(s, hw, stamp) for s, hw, _ in marks_rows],
             f"{TAG} string, high_water timestamp_ntz, cargado timestamp_ntz",
         ).write.mode("append").parquet(f"{store}/loads")
-    log.info("incremental load: %d rows, high-water marks %s", n, marks_rows)
+    n = sum(m[2] for m in marks_rows)
+    log.info("incremental load: %d records, high-water marks %s", n, [(s, hw) for s, hw, _ in marks_rows])
     return n

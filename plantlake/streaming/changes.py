@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 DAY = "fecha_dia"
 BUCKET = "_bucket"
+BATCH = "_lote"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -117,31 +118,57 @@ def hourly_counts(changes: DataFrame, max_delay: str = "1 hour") -> tuple[DataFr
     return counts.withColumn(DAY, F.to_date("ventana_inicio")), changes.where(late_cond)
 
 
-def count_changes_per_hour(source: DataFrame, state: str, checkpoint: str) -> None:
-    """Stream changes, landing them once, and keep per-hour counts of on-time changes
-    and a side table of late ones, both partitioned by change date."""
-    bronze, counts_path, late_path = f"{state}/bronze", f"{state}/counts", f"{state}/late"
+def count_changes_per_hour(source: DataFrame, state: str, checkpoint: str, max_delay: str = "1 hour") -> None:
+    """Stream changes, landing each once, and count on-time changes per site and hour.
+
+    Each batch finds its changes not landed by an earlier batch (bronze rows carry the
+    batch that landed them, so a rerun of the same batch finds the same changes), writes
+    their hourly counts and their late changes into partitions of its own batch id
+    (replaced on a rerun), and only then lands them. The hourly result is the sum of
+    the per-batch counts (:func:`hourly_result`).
+    """
+    bronze, deltas, late_path = f"{state}/bronze", f"{state}/deltas", f"{state}/late"
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = land_batch(with_day(batch), bronze)
-        days = [r[0] for r in landed.select(DAY).distinct().collect()]
+        distinct = with_day(batch).dropDuplicates(["cambio_id"])
+        days = [r[0] for r in distinct.select(DAY).distinct().collect()]
         if not days:
             return
-        stored = spark.read.parquet(bronze).where(_in_values(DAY, days))
-        counts, late = hourly_counts(stored)
-        for df, path in ((counts, counts_path), (late, late_path)):
-            (
-                df.hint("rebalance", DAY)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(DAY)
-                .parquet(path)
-            )
+        stored = _read_or_none(spark, bronze)
+        new = distinct
+        if stored is not None:
+            earlier = stored.where(_in_values(DAY, days) & (F.col(BATCH) < batch_id))
+            new = distinct.join(earlier.select("cambio_id", DAY), ["cambio_id", DAY], "left_anti")
+        new = new.withColumn(BATCH, F.lit(batch_id).cast("bigint")).persist()
+        try:
+            counts, late = hourly_counts(new, max_delay)
+            for df, path in ((counts.drop(DAY), deltas), (late, late_path)):
+                (
+                    df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+                    .coalesce(1)
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy(BATCH)
+                    .parquet(path)
+                )
+            land_batch(new, bronze)
+        finally:
+            new.unpersist()
 
     run_to_end(source, handler, checkpoint)
 
 
+def hourly_result(spark: SparkSession, state: str) -> DataFrame:
+    """On-time changes and their weight per site and hour, summed over batches."""
+    deltas = spark.read.parquet(f"{state}/deltas")
+    kilos_type = dict(deltas.dtypes)["kilos_netos"]
+    return deltas.groupBy(TAG, "ventana_inicio").agg(
+        F.sum("n_cambios").cast("bigint").alias("n_cambios"),
+        F.sum("kilos_netos").cast(kilos_type).alias("kilos_netos"),
+    )
+
+
 # --- applying the feed ----------------------------------------------------------------
 
 

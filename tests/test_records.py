@@ -108,3 +108,29 @@ def test_sample_is_repeatable_and_partition_blind(spark):
     assert {x for x in c if x < 20000} == a
     other = {r.idregistro for r in sample_records(df, ("origen_datos", "idregistro"), 0.1, 4).collect()}
     assert other != a
+
+
+def test_change_feed_job_matches_replay(spark, sf0001):
+    """The merge job on the sample tables equals a row-by-row Python replay."""
+    import oracle
+    from plantlake.jobs import records
+
+    con = oracle.duck(sf0001)
+    base = [
+        (r[0], r[1], r[3], r[4], r[5], r[8], r[9], r[10], r[13])
+        for r in con.sql(records.LATEST_RECORD_VERSION_SQL).fetchall()
+    ]
+    names = [c for c in con.sql(records.LATEST_RECORD_VERSION_SQL).columns]
+    assert names[:2] == ["origen_datos", "idregistro"] and names[13] == "fechamodificacion"
+    feed = con.sql(
+        "SELECT cambio_id, origen_datos, id_registro, operacion, fecha_cambio, fecha_llegada, fechaproduccion, "
+        "calidad, tipoproceso, producto, presentacionmp, kilos_netos FROM prod_cambios"
+    ).fetchall()
+    want = replay(base, feed)
+    got = {
+        (r.origen_datos, r.idregistro): (r.calidad, r.tipoproceso, r.producto, r.presentacionmp,
+                                         None if r.kilos_netos is None else float(r.kilos_netos),
+                                         r.fechamodificacion)
+        for r in records.apply_change_feed(spark, sf0001).collect()
+    }
+    assert got == want

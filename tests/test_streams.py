@@ -14,6 +14,7 @@ from plantlake.streaming.changes import (
     count_changes_per_hour,
     current_state,
     hourly_counts,
+    hourly_result,
     land_changes,
 )
 from test_records import BASE_SCHEMA, CHANGE_SCHEMA, made_up_feed
@@ -65,7 +66,8 @@ def test_hourly_counts_do_not_depend_on_batches(spark, tmp):
     ]
     for folder in feed_in_parts(spark, tmp, feed, 3):
         count_changes_per_hour(stream_of(spark, folder), f"{tmp}/state", f"{tmp}/ckpt")
-    got = sorted(map(tuple, spark.read.parquet(f"{tmp}/state/counts").drop(DAY).collect()))
+    got = sorted(map(tuple, hourly_result(spark, f"{tmp}/state").collect()))
     counts, late = hourly_counts(spark.createDataFrame(feed, CHANGE_SCHEMA).dropDuplicates(["cambio_id"]))
     assert got == sorted(map(tuple, counts.drop(DAY).collect()))
     assert spark.read.parquet(f"{tmp}/state/late").count() == late.count() > 0
+    assert spark.read.parquet(f"{tmp}/state/bronze").count() == len({c[0] for c in feed})
