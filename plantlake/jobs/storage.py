@@ -17,6 +17,7 @@ from plantlake.plans.production import prepare_production, silver
 from plantlake.plans.refresh import refresh_all as refresh_all_plan
 from plantlake.session import scratch
 from plantlake.sources.files import (
+    overwrite_partitions as overwrite_partitions_op,
     publish_tables,
     read_partitioned,
     scan_parquet,
@@ -79,8 +80,8 @@ def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = latest_version(
         rows.where((F.col(TAG) == "chile") & F.col("periodo").isin("2026-01", "2026-02"))
     )
-    write_partitioned(batch, path, PARTITIONS, replace="partitions")
-    write_partitioned(batch, path, PARTITIONS, replace="partitions")
+    overwrite_partitions_op(batch, path, PARTITIONS)
+    overwrite_partitions_op(batch, path, PARTITIONS)
     return read_partitioned(spark, path, rows.schema)
 
 

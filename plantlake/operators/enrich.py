@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -109,32 +109,48 @@ FISH_PROCESSING_RULES = ProductionRules(
 REQUIRED_COLUMNS = ("fechaproduccion", "calidad", "tipoproceso")
 
 
-def derivations(columns: Sequence[str], rules: ProductionRules) -> dict[str, Column]:
-    """Derived gold columns for the columns present; optional ones only if their input is."""
-    present = set(columns)
-    missing = [c for c in REQUIRED_COLUMNS if c not in present]
+def optional_derivations(rules: ProductionRules) -> dict[str, tuple[str, Callable[[Column], Column]]]:
+    """Derived columns that exist only when their input column does: name -> (input, rule)."""
+    return {
+        "bap2": ("bap", lambda c: map_values(c, rules.certification_map)),
+        "producto_categoria": (
+            "producto",
+            lambda c: categorize_keywords(c, rules.categories, rules.default_category),
+        ),
+        "factor_rendimiento": ("presentacionmp", lambda c: lookup_factor(c, rules.yield_factors)),
+    }
+
+
+def required_derivations(columns: Sequence[str], rules: ProductionRules) -> dict[str, Column]:
+    """The production date and the quality and process columns every gold row gets."""
+    missing = [c for c in REQUIRED_COLUMNS if c not in set(columns)]
     if missing:
-        raise ValueError(f"enrichment needs columns {missing}, present: {sorted(present)}")
-    out: dict[str, Column] = {
+        raise ValueError(f"enrichment needs columns {missing}, present: {sorted(columns)}")
+    return {
         "fechaproduccion": cast_date(F.col("fechaproduccion")),
-        "calidad2": flag_equals(
-            F.col("calidad"), rules.premium_label, rules.premium_yes, rules.premium_no
-        ),
+        "calidad2": flag_equals(F.col("calidad"), rules.premium_label, rules.premium_yes, rules.premium_no),
         "tipoproceso2": recode_rules(F.col("tipoproceso"), rules.process_rules),
     }
-    if "bap" in present:
-        out["bap2"] = map_values(F.col("bap"), rules.certification_map)
-    if "producto" in present:
-        out["producto_categoria"] = categorize_keywords(
-            F.col("producto"), rules.categories, rules.default_category
-        )
-    if "presentacionmp" in present:
-        out["factor_rendimiento"] = lookup_factor(F.col("presentacionmp"), rules.yield_factors)
+
+
+def derivations(columns: Sequence[str], rules: ProductionRules) -> dict[str, Column]:
+    """Every derived gold column for the columns present, in gold's column order."""
+    out = required_derivations(columns, rules)
+    for name, (src, fn) in optional_derivations(rules).items():
+        if src in set(columns):
+            out[name] = fn(F.col(src))
     return out
 
 
+def derive_if_present(df: DataFrame, rules: Mapping[str, tuple[str, Callable[[Column], Column]]]) -> DataFrame:
+    """Add each derived column ``name -> (input, rule)`` only when ``input`` exists, all
+    in one projection."""
+    present = set(df.columns)
+    return df.withColumns({name: fn(F.col(src)) for name, (src, fn) in rules.items() if src in present})
+
+
 def enrich_production(df: DataFrame, rules: ProductionRules = FISH_PROCESSING_RULES) -> DataFrame:
     """Gold from silver: production time becomes its date; quality flag, process recode,
     certification recode, product category and yield factor are appended. Same rows,
-    one projection, no shuffle; unknown columns pass through."""
-    return df.withColumns(derivations(df.columns, rules))
+    one projection after optimization, no shuffle; unknown columns pass through."""
+    return derive_if_present(df.withColumns(required_derivations(df.columns, rules)), optional_derivations(rules))

@@ -10,6 +10,7 @@ from plantlake.operators.conform import (
     TAG,
     Sources,
     normalize_each,
+    normalize_names,
     normalize_strings,
     union_sources,
 )
@@ -30,6 +31,12 @@ def conform_sources(sources: Sources, tag: str = TAG) -> DataFrame:
     return normalize_strings(union_sources(normalize_each(sources), tag))
 
 
+def clean_table(df: DataFrame, keep: Iterable[str] = (TAG,)) -> DataFrame:
+    """Clean one (already united) table: names normalized, text trimmed of U+0020 and
+    lower-cased, unprotected columns NULL in every row dropped (one audit job)."""
+    return drop_empty_columns(normalize_strings(normalize_names(df)), keep)
+
+
 def silver(
     sources: Sources,
     keep: Iterable[str] = SILVER_KEEP,

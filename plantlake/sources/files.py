@@ -78,6 +78,11 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace: str
     )
 
 
+def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Idempotent reload: replace only the partitions of ``path`` present in ``df``."""
+    write_partitioned(df, path, by, replace="partitions")
+
+
 def write_compacted(
     df: DataFrame, path: str, by: str, files: int, spread: Sequence[str] | None = None
 ) -> None:
