@@ -106,8 +106,13 @@ def sample_rows(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed:
 
 
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of each record, restricted to the fields the change feed carries."""
-    return latest_record_version(spark, data_dir).select(*RECORD_KEY, *CHANGE_FIELDS, "fechamodificacion")
+    """Latest version of each record, restricted to the fields the change feed carries.
+
+    The columns are fixed, so the empty-column audit of silver is skipped (an all-NULL
+    column gives the same NULL values) and the scans read only these columns.
+    """
+    rows = silver(ingest_sources(spark, data_dir), drop_empty=False)
+    return latest_version(rows.select(*RECORD_KEY, *CHANGE_FIELDS, "fechamodificacion"))
 
 
 def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -202,22 +202,43 @@ def assert_loadable(sources: Sources, expected: Sequence[Expected] = PRODUCTION_
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: rows, NULLs, distinct non-NULL values and, for text, the
-    shortest and longest value in characters. One aggregate over the table."""
-    structs = []
-    for f in df.schema.fields:
-        c = col(f.name)
-        is_text = isinstance(f.dataType, T.StringType)
-        structs.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.count(F.lit(1)).alias("n_rows"),
-                F.count_if(c.isNull()).cast("bigint").alias("n_null"),
-                F.count_distinct(c).alias("n_distinct"),
-                (F.min(F.char_length(c)) if is_text else F.lit(None)).cast("int").alias("min_len"),
-                (F.max(F.char_length(c)) if is_text else F.lit(None)).cast("int").alias("max_len"),
-            )
-        )
-    return df.agg(F.array(*structs).alias("p")).select(F.inline("p"))
+    shortest and longest value in characters.
+
+    Every row is turned into narrow (column index, value as text) pairs, counted per
+    pair (combined map-side, so repeated and hot values collapse before the shuffle),
+    then summed per column. One scan; distinct counts are exact.
+    """
+    fields = df.schema.fields
+    pairs = F.array(
+        *[F.struct(F.lit(i).alias("i"), col(f.name).cast("string").alias("v")) for i, f in enumerate(fields)]
+    )
+    counted = (
+        df.select(F.explode(pairs).alias("p"))
+        .select("p.i", "p.v")
+        .groupBy("i", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    text = [i for i, f in enumerate(fields) if isinstance(f.dataType, T.StringType)]
+    length = F.when(F.col("i").isin(text), F.char_length("v"))
+    names = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(i), F.lit(f.name))])
+    per_column = counted.groupBy("i").agg(
+        F.sum("c").alias("n_rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("c"))).alias("n_null"),
+        F.count("v").alias("n_distinct"),
+        F.min(length).cast("int").alias("min_len"),
+        F.max(length).cast("int").alias("max_len"),
+    )
+    # one row per column even when the table has no rows (both sides have one row per column)
+    every = df.sparkSession.range(len(fields)).select(F.col("id").cast("int").alias("i"))
+    zero = F.lit(0).cast("bigint")
+    return every.join(F.broadcast(per_column), "i", "left").select(
+        names[F.col("i")].alias("column_name"),
+        F.coalesce("n_rows", zero).alias("n_rows"),
+        F.coalesce("n_null", zero).alias("n_null"),
+        F.coalesce("n_distinct", zero).alias("n_distinct"),
+        "min_len",
+        "max_len",
+    )
 
 
 # --- quarantine ---------------------------------------------------------------------

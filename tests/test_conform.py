@@ -106,3 +106,14 @@ def test_zero_rows_keep_only_protected_columns(spark):
 def test_nan_weight_stays_a_value(spark):
     df = spark.createDataFrame([(float("nan"),)], "w double")
     assert math.isnan(drop_empty_columns(df, keep=()).first().w)
+
+
+def test_profile_of_odd_values(spark):
+    from plantlake.operators.quality import column_profile
+
+    # made-up values: blanks, NULLs, a decomposed accent and repeats
+    rows = [("", 1), (None, 1), ("é", None), ("é", 2)]
+    got = {r.column_name: tuple(r)[1:] for r in column_profile(spark.createDataFrame(rows, "t string, n int")).collect()}
+    assert got == {"t": (4, 1, 2, 0, 2), "n": (4, 1, 2, None, None)}
+    empty = column_profile(spark.createDataFrame([], "t string"))
+    assert [tuple(r) for r in empty.collect()] == [("t", 0, 0, 0, None, None)]
