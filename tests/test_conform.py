@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from plantlake.operators.conform import normalize_names, normalize_strings, union_sources
 from plantlake.operators.quality import count_non_null, drop_empty_columns
@@ -117,3 +119,24 @@ def test_profile_of_odd_values(spark):
     assert got == {"t": (4, 1, 2, 0, 2), "n": (4, 1, 2, None, None)}
     empty = column_profile(spark.createDataFrame([], "t string"))
     assert [tuple(r) for r in empty.collect()] == [("t", 0, 0, 0, None, None)]
+
+
+def test_jdbc_reader_needs_credentials(spark, monkeypatch):
+    from plantlake.sources.jdbc import scan_jdbc
+
+    monkeypatch.delenv("PLANT_DB_USER", raising=False)
+    with pytest.raises(RuntimeError, match="PLANT_DB_USER"):
+        scan_jdbc(spark, "jdbc:none://nowhere", "t", "c", "2025-01-01", "2026-12-31",
+                  user_env="PLANT_DB_USER", password_env="PLANT_DB_PASSWORD")
+
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(st.one_of(st.none(), st.text("aB \t", max_size=4)), min_size=0, max_size=6),
+                min_size=1, max_size=3))
+def test_union_keeps_every_row_and_cleaning_is_idempotent(spark, tables):
+    sources = [(f"s{i}", spark.createDataFrame([(v,) for v in rows], "v string")) for i, rows in enumerate(tables)]
+    united = union_sources(sources)
+    assert united.count() == sum(len(t) for t in tables)
+    once = normalize_strings(united)
+    assert sorted(map(repr, normalize_strings(once).collect())) == sorted(map(repr, once.collect()))
