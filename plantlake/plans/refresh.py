@@ -43,13 +43,17 @@ def _norm_path(p: str) -> str:
     return p
 
 
+def _input_files(df: DataFrame) -> list[str]:
+    try:
+        return list(df.inputFiles())
+    except Exception:
+        return []
+
+
 def _guard_paths(items, targets: Sequence[str]) -> None:
     read = set()
     for _, df in items:
-        try:
-            read.update(_norm_path(f) for f in df.inputFiles())
-        except Exception:
-            continue
+        read.update(_norm_path(f) for f in _input_files(df))
     for t in targets:
         t = _norm_path(t)
         if any(f == t or f.startswith(t + "/") for f in read):
@@ -65,15 +69,16 @@ def refresh_all(
     calendar_start: str = DEFAULT_START,
     zone: str = DEFAULT_ZONE,
     stages: Sequence[str] = STAGES,
-    cache_sources: bool = True,
+    cache_sources: bool | None = None,
 ) -> RefreshResult:
     """Read every source whole, write silver, enrich it to gold, build the calendar and
     publish gold and calendar under ``publish_uri``.
 
     Required columns are checked before the first write, and no target may be a
-    location a source is read from. The conformed union is cached (memory and disk) only
-    while the empty-column audit and the silver write both need it, so each source is
-    read once; it is released in all cases, leaving nothing cached.
+    location a source is read from. The empty-column audit and the silver write both
+    read the sources; when a source is not a file table (a database, say) the conformed
+    union is cached (memory and disk) between the two, so the source is read once, and
+    released in all cases, leaving nothing cached. ``cache_sources`` forces either way.
     """
     items = as_items(sources)
     spark = items[0][1].sparkSession
@@ -82,6 +87,8 @@ def refresh_all(
     calendar_path = f"{publish_uri.rstrip('/')}/calendar"
     _guard_paths(items, [silver_path, gold_path, calendar_path])
     metrics: list[dict] = []
+    if cache_sources is None:
+        cache_sources = any(not _input_files(df) for _, df in items)
     if "silver" in stages:
         united = conform_sources(items)
         if cache_sources:

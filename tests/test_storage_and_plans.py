@@ -54,7 +54,7 @@ def test_refresh_guards_and_leaves_nothing_cached(spark, tmp, sf0001):
     sources = ingest_sources(spark, sf0001)
     with pytest.raises(ValueError, match="refusing"):
         refresh_all(sources, sf0001 + "/prod_chile.parquet", f"{tmp}/pub")
-    result = refresh_all(sources, f"{tmp}/silver", f"{tmp}/pub", as_of="2026-06-30")
+    result = refresh_all(sources, f"{tmp}/silver", f"{tmp}/pub", as_of="2026-06-30", cache_sources=True)
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
     assert [m["stage"] for m in result.metrics] == ["silver", "gold", "calendar"]
     rerun = refresh_all(sources, f"{tmp}/silver", f"{tmp}/pub", as_of="2026-06-30")
