@@ -28,8 +28,8 @@ from plantlake.sources.sites import ingest_sources, read_table
 
 log = logging.getLogger(__name__)
 
-# Rows of one site equal on these columns are copies of one record version.
-COPY_KEY = (TAG, "idregistro", "fechamodificacion")
+# Rows of one site table equal on these columns are copies of one record version.
+COPY_KEY = ("idregistro", "fechamodificacion")
 AS_OF_INSTANT = "2026-01-01 00:00:00"
 
 
@@ -73,7 +73,7 @@ WHERE rn = 1
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated rows and multi-version records per site in the raw extracts."""
-    return duplicate_report_op(ingest_sources(spark, data_dir), row_key=("idregistro", "fechamodificacion"))
+    return duplicate_report_op(ingest_sources(spark, data_dir), row_key=COPY_KEY)
 
 
 DUPLICATE_REPORT_SQL = """

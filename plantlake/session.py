@@ -15,6 +15,9 @@ def shared_dir(spark: SparkSession) -> str:
     registered as the checkpoint folder; on a cluster an unset value is an error, since a
     machine-local folder is not visible to every executor.
     """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base.rstrip("/")
     conf = spark.sparkContext.getConf()
     base = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if base:
