@@ -6,7 +6,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plantlake.jobs.sql import GOLD_ROWS_SQL, SILVER_ROWS_SQL
 from plantlake.operators.calendar import calendar_dimension
@@ -54,10 +53,6 @@ def enrich_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 ENRICH_SILVER_SQL = GOLD_ROWS_SQL
 
 
-def _landed_schema(df: DataFrame) -> T.StructType:
-    return with_period(df).schema
-
-
 def land_raw_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows landed as Parquet partitioned by site and production month."""
     rows = with_period(silver(ingest_sources(spark, data_dir)))

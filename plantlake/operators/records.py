@@ -136,14 +136,3 @@ def apply_changes(
         # absent records stay as tombstones, for stores that replace whole partitions
         return state.select(*key, *fields, modified_col, (~live).alias("_deleted"), *extra)
     return state.where(live).select(*key, *fields, modified_col, *extra)
-
-
-def changes_to_absent_records(
-    base: DataFrame, changes: DataFrame, key: Sequence[str] = RECORD_KEY
-) -> DataFrame:
-    """Updates and deletes naming records that neither exist at the start nor are ever
-    inserted by the feed."""
-    known = base.select(*key).unionByName(
-        changes.where(F.col("operacion") == "I").select(*key)
-    ).distinct()
-    return changes.where(F.col("operacion").isin("U", "D")).join(known, list(key), "left_anti")

@@ -140,3 +140,32 @@ def test_union_keeps_every_row_and_cleaning_is_idempotent(spark, tables):
     assert united.count() == sum(len(t) for t in tables)
     once = normalize_strings(united)
     assert sorted(map(repr, normalize_strings(once).collect())) == sorted(map(repr, once.collect()))
+
+
+def test_tag_and_clean_table(spark):
+    from plantlake.operators.conform import tag_source
+    from plantlake.plans.production import clean_table
+
+    df = spark.createDataFrame([(" A ", None), ("b", None)], "`Valor X` string, `Vacía` string")
+    tagged = tag_source(df, "s1")
+    assert {r.origen_datos for r in tagged.collect()} == {"s1"}
+    cleaned = clean_table(tagged)
+    assert cleaned.columns == ["valor_x", "origen_datos"]
+    assert sorted(r.valor_x for r in cleaned.collect()) == ["a", "b"]
+
+
+def test_quarantine_sides_partition_the_input(spark, tmp):
+    import datetime as dt
+    from decimal import Decimal
+
+    from plantlake.operators.quality import loadable_rows, quarantined_rows, write_classified
+
+    t = dt.datetime(2025, 5, 1)
+    rows = [(None, Decimal("1")), (dt.datetime(2024, 12, 31, 23), Decimal("1")), (t, None), (t, Decimal("0")),
+            (t, Decimal("-2")), (t, Decimal("3")), (t, Decimal("3")), (dt.datetime(2026, 12, 31, 23, 59), Decimal("1"))]
+    df = spark.createDataFrame(rows, "fechaproduccion timestamp_ntz, kilos_netos decimal(13,3)")
+    write_classified(df, f"{tmp}/q")
+    held = sorted((r.motivo, str(r.kilos_netos)) for r in quarantined_rows(spark, f"{tmp}/q").collect())
+    assert held == [("fecha_fuera_de_rango", "1.000"), ("fecha_nula", "1.000"), ("kilos_no_positivos", "-2.000"),
+                    ("kilos_no_positivos", "0.000"), ("kilos_nulos", "None")]
+    assert loadable_rows(spark, f"{tmp}/q").count() == 3
