@@ -12,6 +12,7 @@ from plantlake.jobs.sql import SILVER_ROWS_SQL
 from plantlake.operators.conform import TAG
 from plantlake.operators.quality import duplicate_report as duplicate_report_op
 from plantlake.operators.quality import sample_records
+from plantlake.operators.reporting import late_corrections as late_corrections_op
 from plantlake.operators.records import (
     CHANGE_FIELDS,
     RECORD_KEY,
@@ -147,3 +148,20 @@ def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INCREMENTAL_SILVER_UPSERT_SQL = LATEST_RECORD_VERSION_SQL
+
+
+def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current records per site and production month, and those corrected more than 14
+    days after production."""
+    return late_corrections_op(latest_record_version(spark, data_dir), days=14)
+
+
+LATE_CORRECTIONS_SQL = f"""
+WITH c AS ({LATEST_RECORD_VERSION_SQL}),
+d AS (SELECT origen_datos, strftime(fechaproduccion, '%Y-%m') AS periodo,
+        datediff('day', CAST(fechaproduccion AS DATE), CAST(fechamodificacion AS DATE)) AS dias
+      FROM c WHERE fechaproduccion IS NOT NULL)
+SELECT origen_datos, periodo, count(*) AS n_registros, count(*) FILTER (WHERE dias > 14) AS n_corregidos_tarde,
+  count(*) FILTER (WHERE dias > 14) / count(*) AS share_corregidos_tarde, max(dias) AS max_dias_correccion
+FROM d GROUP BY 1, 2
+"""

@@ -36,6 +36,7 @@ from plantlake.operators.reporting import (
     lot_summary as lot_summary_op,
     monthly_history,
     monthly_kpis as monthly_kpis_op,
+    quality_scorecard as quality_scorecard_op,
     production_gaps as production_gaps_op,
     running_total_ytd,
     shift_daily,
@@ -366,3 +367,19 @@ FROM ({GOLD_ROWS_SQL}) g
 WHERE fechaproduccion BETWEEN DATE '2025-01-01' AND DATE '2026-12-31'
 GROUP BY 1, 2, 3, 4
 """
+
+
+def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and production month: rows and the share with production time, quality,
+    process, product code and a positive weight filled in."""
+    return quality_scorecard_op(silver(ingest_sources(spark, data_dir), drop_empty=False))
+
+
+QUALITY_SCORECARD_SQL = f"""
+SELECT origen_datos, coalesce(strftime(fechaproduccion, '%Y-%m'), 'sin_fecha') AS periodo, count(*) AS n_rows,
+  count(*) FILTER (WHERE calidad IS NOT NULL AND calidad <> '') / count(*) AS ok_calidad,
+  count(*) FILTER (WHERE tipoproceso IS NOT NULL AND tipoproceso <> '') / count(*) AS ok_tipoproceso,
+  count(*) FILTER (WHERE codigoproducto IS NOT NULL) / count(*) AS ok_codigoproducto,
+  count(*) FILTER (WHERE kilos_netos > 0) / count(*) AS ok_kilos_positivos
+FROM ({SILVER_ROWS_SQL}) s GROUP BY 1, 2
+"""

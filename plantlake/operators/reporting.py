@@ -316,3 +316,52 @@ def monthly_kpis(
         F.sum(F.try_divide(w.cast("double"), F.col("factor_rendimiento"))).alias("kilos_materia_prima"),
         F.count_if(F.col("factor_rendimiento").isNull()).cast("bigint").alias("n_sin_factor"),
     )
+
+
+def late_corrections(
+    records: DataFrame,
+    days: int = 14,
+    date_col: str = "fechaproduccion",
+    modified_col: str = "fechamodificacion",
+    tag: str = TAG,
+) -> DataFrame:
+    """Per site and production month: current records, those last modified more than
+    ``days`` days after production (late corrections that restate closed periods), their
+    share and the longest delay in days. Records without a production time are left out.
+    """
+    delay = F.datediff(F.col(modified_col).cast("date"), F.col(date_col).cast("date"))
+    late = delay > F.lit(days)
+    n = F.count(F.lit(1))
+    return (
+        records.where(F.col(date_col).isNotNull())
+        .groupBy(F.col(tag), month_key(F.col(date_col)).alias("periodo"))
+        .agg(
+            n.alias("n_registros"),
+            F.count_if(late).cast("bigint").alias("n_corregidos_tarde"),
+            F.try_divide(F.count_if(late), n).alias("share_corregidos_tarde"),
+            F.max(delay).alias("max_dias_correccion"),
+        )
+    )
+
+
+def quality_scorecard(
+    silver: DataFrame,
+    checks: dict[str, Column] | None = None,
+    date_col: str = "fechaproduccion",
+    tag: str = TAG,
+) -> DataFrame:
+    """Per site and production month ('sin_fecha' when the time is NULL): rows and the
+    share of rows passing each check. Default checks: production time, quality, process,
+    product code and a positive weight present."""
+    checks = checks or {
+        "calidad": F.col("calidad").isNotNull() & (F.col("calidad") != ""),
+        "tipoproceso": F.col("tipoproceso").isNotNull() & (F.col("tipoproceso") != ""),
+        "codigoproducto": F.col("codigoproducto").isNotNull(),
+        "kilos_positivos": F.col("kilos_netos") > 0,
+    }
+    n = F.count(F.lit(1))
+    period = F.coalesce(month_key(F.col(date_col)), F.lit("sin_fecha"))
+    return silver.groupBy(F.col(tag), period.alias("periodo")).agg(
+        n.alias("n_rows"),
+        *[F.try_divide(F.count_if(F.coalesce(cond, F.lit(False))), n).alias(f"ok_{name}") for name, cond in checks.items()],
+    )
