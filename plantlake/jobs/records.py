@@ -14,6 +14,7 @@ from plantlake.operators.quality import duplicate_report as duplicate_report_op
 from plantlake.operators.quality import sample_records
 from plantlake.operators.reporting import late_corrections as late_corrections_op
 from plantlake.operators.records import (
+    BLOCK,
     CHANGE_FIELDS,
     RECORD_KEY,
     apply_changes,
@@ -144,7 +145,7 @@ def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental_load(sources, store, upper=AS_OF_INSTANT)
     incremental_load(sources, store)
     incremental_load(sources, store)
-    return spark.read.option("mergeSchema", "true").parquet(f"{store}/records").drop("_bucket")
+    return spark.read.option("mergeSchema", "true").parquet(f"{store}/records").drop(BLOCK)
 
 
 INCREMENTAL_SILVER_UPSERT_SQL = LATEST_RECORD_VERSION_SQL

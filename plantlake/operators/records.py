@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.text import clean_text, col
@@ -18,6 +18,16 @@ from plantlake.functions.text import clean_text, col
 log = logging.getLogger(__name__)
 
 RECORD_KEY = ("origen_datos", "idregistro")
+BLOCK = "_bloque"
+# Record ids per storage partition: sites number records sequentially, so a block of
+# consecutive ids holds records of similar age, and a partition stays bounded in size
+# while the number of partitions grows with the data. Aim for 0.5-1 GB per block.
+BLOCK_WIDTH = 1_000_000
+
+
+def id_block(id_col: str, width: int = BLOCK_WIDTH) -> Column:
+    """Storage block of a record id: ``floor(id / width)``."""
+    return F.floor(F.col(id_col) / F.lit(width)).cast("bigint")
 
 
 def dedupe_exact(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Incremental silver: load site rows changed since the last load and upsert them into a
 silver table kept as one row per record.
 
-Layout: ``<store>/records`` is Parquet partitioned by site and a hash bucket of the
-record id, so an upsert rewrites only the buckets its batch touches (dynamic partition
-overwrite); ``<store>/loads`` holds the high-water mark of every load per site.
+Layout: ``<store>/records`` is Parquet partitioned by site and block of consecutive
+record ids, so an upsert rewrites only the blocks its batch touches (dynamic partition
+overwrite) and each block stays bounded in size; ``<store>/loads`` holds the high-water
+mark of every load per site.
 """
 
 from __future__ import annotations
@@ -17,13 +18,12 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.text import col
 from plantlake.operators.conform import TAG, Sources, as_items
-from plantlake.operators.records import RECORD_KEY, latest_version
+from plantlake.operators.records import BLOCK, BLOCK_WIDTH, RECORD_KEY, id_block, latest_version
 from plantlake.plans.production import SILVER_KEEP, silver
 from plantlake.session import shared_dir
 
 log = logging.getLogger(__name__)
 
-BUCKET = "_bucket"
 
 
 def _read_or_none(spark, path: str, **options) -> DataFrame | None:
@@ -44,24 +44,23 @@ def high_water_marks(spark, store: str) -> dict[str, object]:
 def upsert_latest(
     batch: DataFrame,
     store: str,
-    buckets: int = 16,
     key: tuple[str, ...] = RECORD_KEY,
     order_col: str = "fechamodificacion",
 ) -> None:
     """Merge ``batch`` (one row per record) into the store: per record the row with the
-    greatest ``order_col`` wins, against stored rows too. Only the (site, bucket)
+    greatest ``order_col`` wins, against stored rows too. Only the (site, block)
     partitions in the batch are read and rewritten; the merged partitions are
     checkpointed before the overwrite so the job never reads files it is replacing."""
     spark = batch.sparkSession
     path = f"{store}/records"
-    touched = [(r[TAG], r[BUCKET]) for r in batch.select(TAG, BUCKET).distinct().collect()]
+    touched = [(r[TAG], r[BLOCK]) for r in batch.select(TAG, BLOCK).distinct().collect()]
     if not touched:
         return
     stored = _read_or_none(spark, path, mergeSchema="true")
     if stored is not None:
         cond = None
         for site, b in touched:
-            c = (F.col(TAG) == site) & (F.col(BUCKET) == b)
+            c = (F.col(TAG) == site) & (F.col(BLOCK) == b)
             cond = c if cond is None else (cond | c)
         merged = latest_version(
             stored.where(cond).unionByName(batch, allowMissingColumns=True), key, order_col
@@ -69,10 +68,10 @@ def upsert_latest(
     else:
         merged = batch
     (
-        merged.hint("rebalance", TAG, BUCKET)
+        merged.hint("rebalance", TAG, BLOCK)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(TAG, BUCKET)
+        .partitionBy(TAG, BLOCK)
         .parquet(path)
     )
 
@@ -81,7 +80,7 @@ def incremental_load(
     sources: Sources,
     store: str,
     upper: str | None = None,
-    buckets: int = 16,
+    block_width: int = BLOCK_WIDTH,
     order_col: str = "fechamodificacion",
 ) -> int:
     """Load rows modified after each site's high-water mark (and at or before ``upper``
@@ -103,12 +102,12 @@ def incremental_load(
     rows = silver(filtered, keep=(*SILVER_KEEP, *RECORD_KEY, order_col))
     batch = (
         latest_version(rows, RECORD_KEY, order_col)
-        .withColumn(BUCKET, F.pmod(F.xxhash64(col(RECORD_KEY[-1])), F.lit(buckets)).cast("int"))
+        .withColumn(BLOCK, id_block(RECORD_KEY[-1], block_width))
         .checkpoint()
     )
     new_marks = batch.groupBy(TAG).agg(F.max(col(order_col)).alias("high_water"), F.count(F.lit(1)).alias("n"))
     marks_rows = [(r[TAG], r["high_water"], int(r["n"])) for r in new_marks.collect()]
-    upsert_latest(batch, store, buckets, RECORD_KEY, order_col)
+    upsert_latest(batch, store, RECORD_KEY, order_col)
     stamp = datetime.now(timezone.utc).replace(tzinfo=None)
     if marks_rows:
         spark.createDataFrame(

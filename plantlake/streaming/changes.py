@@ -23,12 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.operators.conform import TAG
-from plantlake.operators.records import CHANGE_FIELDS, apply_changes, normalize_changes
+from plantlake.operators.records import (
+    BLOCK,
+    BLOCK_WIDTH,
+    CHANGE_FIELDS,
+    apply_changes,
+    id_block,
+    normalize_changes,
+)
 
 log = logging.getLogger(__name__)
 
 DAY = "fecha_dia"
-BUCKET = "_bucket"
 BATCH = "_lote"
 
 
@@ -172,58 +178,59 @@ def hourly_result(spark: SparkSession, state: str) -> DataFrame:
 # --- applying the feed ----------------------------------------------------------------
 
 
-def bucket_of(id_col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int")
-
-
 def apply_change_stream(
     source: DataFrame,
     base: DataFrame,
     state: str,
     checkpoint: str,
-    buckets: int = 32,
+    block_width: int = BLOCK_WIDTH,
     fields: Sequence[str] = CHANGE_FIELDS,
 ) -> None:
     """Apply a change stream to the starting records ``base``.
 
-    Starting records and changes are stored partitioned by (site, hash bucket of the
-    record id). Each batch lands its new changes, then recomputes every touched
-    (site, bucket) partition from the starting records and all its stored changes, and
-    overwrites that partition of ``<state>/records``. Deleted records are kept as
-    tombstones (``_deleted``) so a partition whose records were all deleted is still
-    replaced.
+    Starting records and changes are stored partitioned by (site, block of consecutive
+    record ids). Each batch lands its new changes, then recomputes every touched
+    (site, block) partition from the starting records and all its stored changes, and
+    overwrites that partition of ``<state>/records``. Changes mostly touch recent
+    records, so a batch rewrites few blocks, each of bounded size. Deleted records are
+    kept as tombstones (``_deleted``) so a partition whose records were all deleted is
+    still replaced.
     """
     spark = base.sparkSession
     base_path, changes_path, records_path = f"{state}/base", f"{state}/changes", f"{state}/records"
     if _read_or_none(spark, base_path) is None:
-        b = base.withColumn(BUCKET, bucket_of("idregistro", buckets)).hint("rebalance", TAG, BUCKET)
-        b.write.mode("overwrite").partitionBy(TAG, BUCKET).parquet(base_path)
+        b = base.withColumn(BLOCK, id_block("idregistro", block_width)).hint("rebalance", TAG, BLOCK)
+        b.write.mode("overwrite").partitionBy(TAG, BLOCK).parquet(base_path)
         stored_base = spark.read.parquet(base_path)
-        stored_base.withColumn("_deleted", F.lit(False)).hint("rebalance", TAG, BUCKET).write.mode("overwrite").partitionBy(TAG, BUCKET).parquet(
-            records_path
+        (
+            stored_base.withColumn("_deleted", F.lit(False))
+            .hint("rebalance", TAG, BLOCK)
+            .write.mode("overwrite")
+            .partitionBy(TAG, BLOCK)
+            .parquet(records_path)
         )
     types = {f.name: f.dataType for f in base.schema.fields}
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn(BUCKET, bucket_of("id_registro", buckets))
-        landed = land_batch(keyed, changes_path, (TAG, BUCKET))
-        touched = [(r[0], r[1]) for r in landed.select(TAG, BUCKET).distinct().collect()]
+        keyed = batch.withColumn(BLOCK, id_block("id_registro", block_width))
+        landed = land_batch(keyed, changes_path, (TAG, BLOCK))
+        touched = [(r[0], r[1]) for r in landed.select(TAG, BLOCK).distinct().collect()]
         if not touched:
             return
         cond = None
         for site, b in touched:
-            c = (F.col(TAG) == site) & (F.col(BUCKET) == b)
+            c = (F.col(TAG) == site) & (F.col(BLOCK) == b)
             cond = c if cond is None else (cond | c)
         s = batch.sparkSession
         start = s.read.parquet(base_path).where(cond)
         changes = normalize_changes(s.read.parquet(changes_path).where(cond), fields, types)
-        state_df = apply_changes(start.drop(BUCKET), changes, fields, keep_deleted=True)
+        state_df = apply_changes(start.drop(BLOCK), changes, fields, keep_deleted=True)
         (
-            state_df.withColumn(BUCKET, bucket_of("idregistro", buckets))
-            .hint("rebalance", TAG, BUCKET)
+            state_df.withColumn(BLOCK, id_block("idregistro", block_width))
+            .hint("rebalance", TAG, BLOCK)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(TAG, BUCKET)
+            .partitionBy(TAG, BLOCK)
             .parquet(records_path)
         )
 
@@ -232,4 +239,4 @@ def apply_change_stream(
 
 def current_state(spark: SparkSession, state: str) -> DataFrame:
     """Live records of an applied change stream."""
-    return spark.read.parquet(f"{state}/records").where(~F.col("_deleted")).drop("_deleted", BUCKET)
+    return spark.read.parquet(f"{state}/records").where(~F.col("_deleted")).drop("_deleted", BLOCK)

@@ -50,7 +50,7 @@ def test_apply_stream_equals_batch(spark, tmp):
     feed = list(reversed(feed)) + feed[:20]  # late arrivals and redeliveries
     b = spark.createDataFrame(base, BASE_SCHEMA)
     for folder in feed_in_parts(spark, tmp, feed, 3):
-        apply_change_stream(stream_of(spark, folder), b, f"{tmp}/state", f"{tmp}/ckpt", buckets=4)
+        apply_change_stream(stream_of(spark, folder), b, f"{tmp}/state", f"{tmp}/ckpt", block_width=4)
     got = sorted(map(tuple, current_state(spark, f"{tmp}/state").select(*b.columns).collect()))
     want = apply_changes(b, normalize_changes(spark.createDataFrame(feed, CHANGE_SCHEMA)))
     assert got == sorted(map(tuple, want.select(*b.columns).collect()))
