@@ -32,10 +32,11 @@ from plantlake.operators.reporting import (
     control_totals,
     daily_by_site,
     filter_period as filter_period_op,
-    forecast_linear,
+    forecast_monthly,
     lot_summary as lot_summary_op,
     monthly_history,
     monthly_kpis as monthly_kpis_op,
+    plausible_weights,
     quality_scorecard as quality_scorecard_op,
     production_gaps as production_gaps_op,
     running_total_ytd,
@@ -262,11 +263,18 @@ def approx_top_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_codes(raw, clean_text("codigoproducto"), 10)
 
 
-def forecast_monthly_kilos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next three months' net weight per site and category from a linear trend over the
-    monthly history on the production calendar."""
-    history = monthly_history(_gold_values(spark, data_dir), start=CALENDAR_START, end=CALENDAR_END)
-    return forecast_linear(history)
+def forecast_monthly_kilos(
+    spark: SparkSession, data_dir: str, start: str = CALENDAR_START, end: str = CALENDAR_END, horizon: int = 3
+) -> DataFrame:
+    """Net weight of the next months per site and product category, for planning.
+
+    The monthly history on the production calendar is built from gold rows with a
+    plausible weight (positive and at most 100 times the group's median, which drops
+    grams typed as kilos), with empty months as zero; the forecast averages a linear
+    trend, the last month and the same month a year earlier.
+    """
+    gold = plausible_weights(_gold_values(spark, data_dir))
+    return forecast_monthly(monthly_history(gold, start=start, end=end), horizon=horizon)
 
 
 def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -256,15 +256,38 @@ def monthly_history(
     )
 
 
-def forecast_linear(
+def plausible_weights(
+    gold: DataFrame,
+    factor: float = 100.0,
+    keys: Sequence[str] = (TAG, "producto_categoria"),
+    weight_col: str = "kilos_netos",
+) -> DataFrame:
+    """Rows with a positive weight at most ``factor`` times their group's median positive
+    weight: what is left after dropping typing errors such as grams entered as kilos."""
+    w = F.col(weight_col)
+    med = exact_group_median(gold.where(w > 0), keys, weight_col)
+    joined = gold.join(F.broadcast(med), list(keys), "inner")
+    limit = F.col("mediana_exacta") * F.lit(factor).cast("decimal(10,0)" if float(factor).is_integer() else "double")
+    return joined.where((w > 0) & (w <= limit)).drop("mediana_exacta", "mediana")
+
+
+def forecast_monthly(
     history: DataFrame,
     keys: Sequence[str] = (TAG, "producto_categoria"),
     horizon: int = 3,
     min_months: int = 3,
 ) -> DataFrame:
-    """Next ``horizon`` months per group from a least-squares trend over the monthly
-    history (month index as x), floored at zero; groups with fewer than ``min_months``
-    months forecast their mean. Regression sums are ordinary mergeable aggregates."""
+    """Next ``horizon`` months per group: the average of three forecasts, floored at zero.
+
+    * trend: least-squares line over the monthly history (month index as x);
+    * last: the last month's weight;
+    * seasonal: the weight of the same month a year earlier, when the history has it.
+
+    Groups with fewer than ``min_months`` months use their mean instead of the trend.
+    The fit is ordinary mergeable aggregates per group; the seasonal values come from an
+    equi-join of the forecast months (groups x horizon) with the history (groups x
+    months), both bounded by the number of groups and months.
+    """
     t = F.months_between("mes", F.lit("2000-01-01").cast("date")).cast("int")
     h = history.withColumn("t", t)
     fit = h.groupBy(*keys).agg(
@@ -272,20 +295,44 @@ def forecast_linear(
         F.max("mes").alias("ultimo_mes"),
         F.max("t").alias("t_last"),
         F.avg("kilos").alias("media"),
+        F.max_by("kilos", "mes").alias("kilos_ultimo_mes"),
         F.regr_slope("kilos", "t").alias("pendiente"),
         F.regr_intercept("kilos", "t").alias("intercepto"),
     )
-    steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("paso"))
-    trend = F.col("intercepto") + F.col("pendiente") * (F.col("t_last") + F.col("paso"))
+    steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("paso")).withColumn(
+        "mes_objetivo", F.add_months("ultimo_mes", F.col("paso"))
+    )
+    year_before = h.select(
+        *[F.col(k).alias(f"_y_{k}") for k in keys],
+        F.col("mes").alias("_y_mes"),
+        F.col("kilos").alias("kilos_mismo_mes_anio_anterior"),
+    )
+    on = [F.col(k) == F.col(f"_y_{k}") for k in keys]
+    on.append(F.add_months(F.col("mes_objetivo"), -12) == F.col("_y_mes"))
+    steps = steps.join(year_before, on, "left").drop(*[f"_y_{k}" for k in keys], "_y_mes")
     use_trend = (F.col("n_meses") >= min_months) & F.col("pendiente").isNotNull()
-    value = F.when(use_trend, trend).otherwise(F.col("media"))
-    return steps.select(
-        *keys,
-        month_key(F.add_months("ultimo_mes", F.col("paso"))).alias("periodo"),
-        "paso",
-        F.greatest(value, F.lit(0.0)).alias("kilos_pronostico"),
-        F.when(use_trend, F.lit("tendencia_lineal")).otherwise(F.lit("media")).alias("metodo"),
-        "n_meses",
+    trend = F.when(use_trend, F.col("intercepto") + F.col("pendiente") * (F.col("t_last") + F.col("paso"))).otherwise(
+        F.col("media")
+    )
+    seasonal = F.col("kilos_mismo_mes_anio_anterior")
+    parts = F.col("kilos_tendencia") + F.col("kilos_ultimo_mes") + F.coalesce(seasonal, F.lit(0.0))
+    count = F.when(seasonal.isNull(), F.lit(2.0)).otherwise(F.lit(3.0))
+    return (
+        steps.withColumn("kilos_tendencia", trend)
+        .withColumn("kilos_pronostico", F.greatest(parts / count, F.lit(0.0)))
+        .select(
+            *keys,
+            month_key("mes_objetivo").alias("periodo"),
+            "paso",
+            "kilos_pronostico",
+            "kilos_tendencia",
+            "kilos_ultimo_mes",
+            "kilos_mismo_mes_anio_anterior",
+            F.when(seasonal.isNull(), F.lit("tendencia+ultimo")).otherwise(F.lit("tendencia+ultimo+estacional")).alias(
+                "metodo"
+            ),
+            "n_meses",
+        )
     )
 
 

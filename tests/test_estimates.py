@@ -10,7 +10,7 @@ import pytest
 import oracle
 from plantlake.jobs import records, reports
 from plantlake.jobs.sql import GOLD_ROWS_SQL
-from plantlake.operators.reporting import forecast_linear, monthly_history
+from plantlake.operators.reporting import forecast_monthly, monthly_history
 
 
 def test_quantile_rank_error(spark, sf001):
@@ -70,8 +70,8 @@ def test_sample_rows_share(spark, sf001):
     )
 
 
-def test_linear_trend_forecast_matches_numpy(spark):
-    # made-up monthly history: a noisy trend for one group, a short one for another
+def test_forecast_matches_numpy(spark):
+    # made-up monthly history: 14 months of a noisy trend, and a two-month group
     rng = np.random.default_rng(3)
     rows = []
     for m in range(14):
@@ -79,15 +79,46 @@ def test_linear_trend_forecast_matches_numpy(spark):
         rows.append(("a", "X", month, float(100 + 7 * m + rng.normal(0, 3))))
     rows += [("b", "Y", dt.date(2026, 1, 1), 50.0), ("b", "Y", dt.date(2026, 2, 1), 70.0)]
     hist = spark.createDataFrame(rows, "origen_datos string, producto_categoria string, mes date, kilos double")
-    out = {(r.origen_datos, r.paso): r for r in forecast_linear(hist, horizon=3).collect()}
+    out = {(r.origen_datos, r.paso): r for r in forecast_monthly(hist, horizon=3).collect()}
     ys = [r[3] for r in rows[:14]]
     slope, intercept = np.polyfit(np.arange(14), ys, 1)
     for step in (1, 2, 3):
-        assert out[("a", step)].kilos_pronostico == pytest.approx(intercept + slope * (13 + step), rel=1e-9)
-        assert out[("b", step)].kilos_pronostico == pytest.approx(60.0)
+        trend = intercept + slope * (13 + step)
+        season = ys[1 + step] if 1 + step < 14 else None  # month 14 + step - 12
+        a = out[("a", step)]
+        assert a.kilos_tendencia == pytest.approx(trend, rel=1e-9)
+        assert a.kilos_mismo_mes_anio_anterior == pytest.approx(season)
+        assert a.kilos_pronostico == pytest.approx((trend + ys[-1] + season) / 3, rel=1e-9)
+        assert out[("b", step)].kilos_pronostico == pytest.approx((60.0 + 70.0) / 2)
     assert out[("a", 1)].periodo == "2026-03" and out[("b", 3)].periodo == "2026-05"
 
 
+def test_forecast_beats_the_mean_on_held_out_months(spark, sf001):
+    """Fit on history up to 2026-09, forecast 2026-10..12, compare with what happened."""
+    from plantlake.jobs.reports import _gold_values, forecast_monthly_kilos
+    from plantlake.operators.reporting import plausible_weights
+
+    fc = forecast_monthly_kilos(spark, sf001, end="2026-09-30").collect()
+    actual = {
+        (r.origen_datos, r.producto_categoria, r.mes.strftime("%Y-%m")): r.kilos
+        for r in monthly_history(plausible_weights(_gold_values(spark, sf001)), start="2025-01-01", end="2026-12-31")
+        .where("mes >= DATE'2026-10-01'")
+        .collect()
+    }
+    history = monthly_history(plausible_weights(_gold_values(spark, sf001)), start="2025-01-01", end="2026-09-30")
+    means = {(r.origen_datos, r.producto_categoria): r.m for r in history.groupBy("origen_datos", "producto_categoria").agg({"kilos": "avg"}).withColumnRenamed("avg(kilos)", "m").collect()}
+    err_ours = err_mean = total = 0.0
+    for r in fc:
+        key = (r.origen_datos, r.producto_categoria, r.periodo)
+        if key not in actual:
+            continue
+        total += actual[key]
+        err_ours += abs(r.kilos_pronostico - actual[key])
+        err_mean += abs(means[key[:2]] - actual[key])
+    assert total > 0
+    assert err_ours / total < err_mean / total
+
+
 def test_monthly_history_fills_gaps(spark):
     rows = [("a", "X", dt.date(2025, 1, 5), 2), ("a", "X", dt.date(2025, 3, 9), 4)]
     gold = spark.createDataFrame(rows, "origen_datos string, producto_categoria string, fechaproduccion date, kilos_netos int")
