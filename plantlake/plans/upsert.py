@@ -21,6 +21,7 @@ from plantlake.operators.conform import TAG, Sources, as_items
 from plantlake.operators.records import BLOCK, BLOCK_WIDTH, RECORD_KEY, id_block, latest_version
 from plantlake.plans.production import SILVER_KEEP, silver
 from plantlake.session import shared_dir
+from plantlake.functions.partitions import partition_filter
 
 log = logging.getLogger(__name__)
 
@@ -58,12 +59,8 @@ def upsert_latest(
         return
     stored = _read_or_none(spark, path, mergeSchema="true")
     if stored is not None:
-        cond = None
-        for site, b in touched:
-            c = (F.col(TAG) == site) & (F.col(BLOCK) == b)
-            cond = c if cond is None else (cond | c)
         merged = latest_version(
-            stored.where(cond).unionByName(batch, allowMissingColumns=True), key, order_col
+            stored.where(partition_filter((TAG, BLOCK), touched)).unionByName(batch, allowMissingColumns=True), key, order_col
         ).checkpoint()
     else:
         merged = batch

@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlake.functions.partitions import partition_filter
 from plantlake.operators.conform import TAG
 from plantlake.operators.records import (
     BLOCK,
@@ -80,14 +81,7 @@ def land_batch(batch: DataFrame, bronze: str, partition_cols: Sequence[str] = (D
     parts = [tuple(r) for r in distinct.select(*partition_cols).distinct().collect()]
     stored = _read_or_none(spark, bronze)
     if stored is not None and parts:
-        cond = None
-        for p in parts:
-            c = None
-            for name, v in zip(partition_cols, p):
-                term = F.col(name).isNull() if v is None else (F.col(name) == F.lit(v))
-                c = term if c is None else (c & term)
-            cond = c if cond is None else (cond | c)
-        seen = stored.where(cond).select("cambio_id", *partition_cols)
+        seen = stored.where(partition_filter(partition_cols, parts)).select("cambio_id", *partition_cols)
         new = distinct.join(seen, ["cambio_id", *partition_cols], "left_anti")
     else:
         new = distinct
@@ -217,10 +211,7 @@ def apply_change_stream(
         touched = [(r[0], r[1]) for r in landed.select(TAG, BLOCK).distinct().collect()]
         if not touched:
             return
-        cond = None
-        for site, b in touched:
-            c = (F.col(TAG) == site) & (F.col(BLOCK) == b)
-            cond = c if cond is None else (cond | c)
+        cond = partition_filter((TAG, BLOCK), touched)
         s = batch.sparkSession
         start = s.read.parquet(base_path).where(cond)
         changes = normalize_changes(s.read.parquet(changes_path).where(cond), fields, types)

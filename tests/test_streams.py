@@ -71,3 +71,13 @@ def test_hourly_counts_do_not_depend_on_batches(spark, tmp):
     assert got == sorted(map(tuple, counts.drop(DAY).collect()))
     assert spark.read.parquet(f"{tmp}/state/late").count() == late.count() > 0
     assert spark.read.parquet(f"{tmp}/state/bronze").count() == len({c[0] for c in feed})
+
+
+def test_partition_filter_selects_exactly_the_given_partitions(spark):
+    from plantlake.functions.partitions import partition_filter
+
+    rows = [(s, b) for s in ("a", "b", None) for b in (1, 2, 3, None)]
+    df = spark.createDataFrame(rows, "s string, b int")
+    want = [("a", 1), ("a", None), (None, 3), ("b", 2)]
+    got = df.where(partition_filter(("s", "b"), want)).collect()
+    assert sorted(map(repr, (tuple(r) for r in got))) == sorted(map(repr, want))
