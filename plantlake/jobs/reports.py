@@ -22,7 +22,7 @@ from plantlake.jobs.sql import (
     SILVER_ROWS_SQL,
     TIPOPROCESO2_SQL,
 )
-from plantlake.operators.calendar import calendar_dimension
+from plantlake.operators.calendar import calendar_dimension, calendar_spanning
 from plantlake.operators.conform import TAG
 from plantlake.operators.enrich import FISH_PROCESSING_RULES, derivations
 from plantlake.operators.joins import join_dimension, missing_in_dimension
@@ -391,3 +391,9 @@ SELECT origen_datos, coalesce(strftime(fechaproduccion, '%Y-%m'), 'sin_fecha') A
   count(*) FILTER (WHERE kilos_netos > 0) / count(*) AS ok_kilos_positivos
 FROM ({SILVER_ROWS_SQL}) s GROUP BY 1, 2
 """
+
+
+def production_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension covering every year with production in gold, so reports can
+    join every production day, including those outside the reporting calendar."""
+    return calendar_spanning(_gold_values(spark, data_dir).select("fechaproduccion"), "fechaproduccion")

@@ -73,3 +73,20 @@ def site_day_grid(
     return date_spine(spark, start, end).select(
         "fecha", F.explode(F.array(*[F.lit(s) for s in sites])).alias(tag)
     )
+
+
+def calendar_spanning(
+    df: DataFrame, date_col: str, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Calendar dimension from 1 January of the first to 31 December of the last year in
+    which ``date_col`` has a value. The bounds come from one global aggregate and feed
+    the day sequence directly, so nothing is brought back to the driver."""
+    d = F.col(date_col).cast("date")
+    bounds = df.agg(F.min(d).alias("_a"), F.max(d).alias("_b")).where(F.col("_a").isNotNull())
+    days = F.sequence(
+        F.make_date(F.year("_a"), F.lit(1), F.lit(1)),
+        F.make_date(F.year("_b"), F.lit(12), F.lit(31)),
+        F.expr("INTERVAL 1 DAY"),
+    )
+    spine = bounds.select(F.explode(days).alias("fecha"))
+    return calendar_attributes(spine).withColumn("fecha_proceso_bi", local_stamp(F.current_timestamp(), zone))

@@ -40,3 +40,23 @@ def test_local_stamp(spark, utc, local):
                     "America/Santiago").alias("s")
     )
     assert df.first().s == dt.datetime.fromisoformat(local)
+
+
+def test_production_calendar_spans_whole_years(spark, sf001):
+    import oracle
+    from plantlake.jobs.reports import production_calendar
+    from plantlake.jobs.sql import GOLD_ROWS_SQL
+
+    cal = production_calendar(spark, sf001)
+    days = [r.fecha for r in cal.orderBy("fecha").collect()]
+    lo, hi = oracle.duck(sf001).sql(f"SELECT min(fechaproduccion), max(fechaproduccion) FROM ({GOLD_ROWS_SQL}) g").fetchall()[0]
+    assert days[0] == dt.date(lo.year, 1, 1) and days[-1] == dt.date(hi.year, 12, 31)
+    assert all((b - a).days == 1 for a, b in zip(days, days[1:]))
+    assert len(cal.columns) == 7
+
+
+def test_calendar_of_no_dates_is_empty(spark):
+    from plantlake.operators.calendar import calendar_spanning
+
+    df = spark.createDataFrame([(None,)], "d date")
+    assert calendar_spanning(df, "d").count() == 0
