@@ -100,3 +100,11 @@ def test_registered_reports_without_sql(spark, sf0001):
     assert len(top) == 10 and top[0].codigoproducto == "pt-1001"
     fc = reports.forecast_monthly_kilos(spark, sf0001)
     assert fc.where("kilos_pronostico < 0").count() == 0 and fc.count() > 0
+
+
+def test_command_line_runner(spark, tmp, sf0001):
+    from plantlake.cli import jobs, main
+
+    assert "refresh_all" in jobs() and "prepare_production" in jobs()
+    main(["shift_production", sf0001, f"{tmp}/out"])
+    assert spark.read.parquet(f"{tmp}/out").count() > 0
