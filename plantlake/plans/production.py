@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,9 @@ from plantlake.operators.enrich import (
     ProductionRules,
     enrich_production,
 )
-from plantlake.operators.quality import drop_empty_columns
+from plantlake.operators.quality import drop_empty_columns, empty_columns
+
+log = logging.getLogger(__name__)
 
 SILVER_KEEP = (TAG, *REQUIRED_COLUMNS)
 
@@ -49,8 +52,15 @@ def silver(
     ``drop_empty=False`` skips the audit when a caller only aggregates values: an
     all-NULL column changes no value, only the schema.
     """
-    df = conform_sources(sources, tag)
-    return drop_empty_columns(df, keep) if drop_empty else df
+    united = union_sources(normalize_each(sources), tag)
+    if not drop_empty:
+        return normalize_strings(united)
+    # trimming and lower-casing never change whether a value is NULL, so the audit
+    # counts over the aligned union and skips the per-row string work
+    empty = empty_columns(united, keep)
+    if empty:
+        log.warning("dropping %d columns that are NULL in every row: %s", len(empty), empty)
+    return normalize_strings(united.drop(*empty))
 
 
 def prepare_production(

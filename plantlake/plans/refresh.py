@@ -16,10 +16,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from plantlake.operators.calendar import DEFAULT_START, DEFAULT_ZONE, calendar_dimension
-from plantlake.operators.conform import Sources, as_items
+from plantlake.operators.conform import Sources, as_items, normalize_each, normalize_strings, union_sources
 from plantlake.operators.enrich import FISH_PROCESSING_RULES, ProductionRules, enrich_production
-from plantlake.operators.quality import assert_loadable, drop_empty_columns
-from plantlake.plans.production import SILVER_KEEP, conform_sources
+from plantlake.operators.quality import assert_loadable, empty_columns
+from plantlake.plans.production import SILVER_KEEP
 from plantlake.sources.files import scan_parquet, write_counted
 
 log = logging.getLogger(__name__)
@@ -90,11 +90,14 @@ def refresh_all(
     if cache_sources is None:
         cache_sources = any(not _input_files(df) for _, df in items)
     if "silver" in stages:
-        united = conform_sources(items)
+        united = union_sources(normalize_each(items))
         if cache_sources:
             united = united.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            silver_df = drop_empty_columns(united, SILVER_KEEP)
+            empty = empty_columns(united, SILVER_KEEP)
+            if empty:
+                log.warning("dropping %d columns that are NULL in every row: %s", len(empty), empty)
+            silver_df = normalize_strings(united.drop(*empty))
             metrics.append(write_counted(silver_df, silver_path, "silver"))
         finally:
             if cache_sources:
