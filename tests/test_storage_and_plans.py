@@ -108,3 +108,43 @@ def test_command_line_runner(spark, tmp, sf0001):
     assert "refresh_all" in jobs() and "prepare_production" in jobs()
     main(["shift_production", sf0001, f"{tmp}/out"])
     assert spark.read.parquet(f"{tmp}/out").count() > 0
+
+
+def test_dimension_join_without_broadcast_gives_same_rows(spark, sf0001):
+    from plantlake.functions.text import clean_text
+    from plantlake.operators.joins import join_dimension, missing_in_dimension
+    from plantlake.plans.production import prepare_production as gold_of
+
+    gold = gold_of(ingest_sources(spark, sf0001), drop_empty=False).select("idregistro", "codigoproducto")
+    dim = spark.read.parquet(f"{sf0001}/productos.parquet").select("codigo_producto", "especie")
+    key = F.col("codigoproducto")
+    small = sorted(map(repr, join_dimension(gold, dim, key, clean_text("codigo_producto")).collect()))
+    a = sorted(map(repr, missing_in_dimension(gold, dim, key, clean_text("codigo_producto")).collect()))
+    # above the row bound no hint is given; with Spark's own size-based broadcast off too,
+    # the join is shuffled
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = join_dimension(gold, dim, key, clean_text("codigo_producto"), max_broadcast_rows=0)
+        big.collect()
+        assert "BroadcastHashJoin" not in plan_of(big)
+        assert sorted(map(repr, big.collect())) == small
+        b = missing_in_dimension(gold, dim, key, clean_text("codigo_producto"), max_broadcast_rows=0)
+        assert sorted(map(repr, b.collect())) == a
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_repeated_dimension_key_is_an_error(spark):
+    from plantlake.operators.joins import join_dimension
+
+    fact = spark.createDataFrame([("a",)], "k string")
+    dim = spark.createDataFrame([("A ", 1), ("a", 2)], "k2 string, v int")
+    with pytest.raises(ValueError, match="not unique"):
+        join_dimension(fact, dim, F.col("k"), F.lower(F.trim("k2")))
+
+
+def test_as_of_filter_reaches_the_scan(spark, sf0001):
+    from plantlake.jobs.records import records_as_of
+
+    plan = plan_of(records_as_of(spark, sf0001))
+    assert "LessThanOrEqual(fechamodificacion" in plan
