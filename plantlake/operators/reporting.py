@@ -8,6 +8,7 @@ Windows only run over pre-aggregated rows bounded by calendar days or distinct v
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,17 @@ def _dec_zero(type_name: str) -> Column:
     return F.lit(0).cast(type_name)
 
 
+# Most (day, site) rows a calendar-bounded aggregate may have to be broadcast.
+GRID_BROADCAST_MAX_ROWS = 5_000_000
+
+
+def _grid_side(df: DataFrame, sites: Sequence[str], start: str, end: str) -> DataFrame:
+    """Broadcast an aggregate keyed by (day, site) of one calendar when the calendar
+    bounds its size below ``GRID_BROADCAST_MAX_ROWS``; otherwise leave it to a shuffle."""
+    days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
+    return F.broadcast(df) if days * max(len(sites), 1) <= GRID_BROADCAST_MAX_ROWS else df
+
+
 def filter_period(
     df: DataFrame, date_col: str, start: str, end: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -44,7 +56,8 @@ def daily_by_site(
     """Rows and weight per calendar day and site, days without production as zero.
 
     The aggregate has at most days x sites rows (dates outside the calendar are
-    filtered first), so it is broadcast onto the generated calendar grid.
+    filtered first), so it is broadcast onto the generated calendar grid when that
+    product is small.
     """
     d = F.col(date_col)
     daily = (
@@ -53,7 +66,7 @@ def daily_by_site(
         .agg(F.count(F.lit(1)).alias("n"), F.sum(weight_col).alias("k"))
     )
     grid = site_day_grid(gold.sparkSession, sites, start, end, tag)
-    return grid.join(F.broadcast(daily), ["fecha", tag], "left").select(
+    return grid.join(_grid_side(daily, sites, start, end), ["fecha", tag], "left").select(
         "fecha",
         tag,
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"),
@@ -77,7 +90,7 @@ def production_gaps(
         .distinct()
     )
     grid = site_day_grid(gold.sparkSession, sites, start, end, tag)
-    return grid.join(F.broadcast(seen), ["fecha", tag], "left_anti").select(tag, "fecha")
+    return grid.join(_grid_side(seen, sites, start, end), ["fecha", tag], "left_anti").select(tag, "fecha")
 
 
 def running_total_ytd(
