@@ -73,8 +73,8 @@ def test_spellings_merge_across_sites(spark):
 
 
 def test_only_spaces_are_trimmed(spark):
-    df = spark.createDataFrame([("x\t",), (" Y",), ("  ",), (None,)], "v string")
-    assert [r.v for r in normalize_strings(df).collect()] == ["x\t", " y", "", None]
+    df = spark.createDataFrame([("x\t",), ("\u00a0Y",), ("  ",), (None,), (" PORCIÓN ",)], "v string")
+    assert [r.v for r in normalize_strings(df).collect()] == ["x\t", "\u00a0y", "", None, "porción"]
 
 
 def test_blank_and_nan_count_as_values(spark):
