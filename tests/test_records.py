@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from plantlake.operators.quality import sample_records
@@ -110,11 +112,17 @@ def test_sample_is_repeatable_and_partition_blind(spark):
     assert other != a
 
 
-def test_change_feed_job_matches_replay(spark, sf0001):
-    """The merge job on the sample tables equals a row-by-row Python replay."""
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("mode", ["batch", "stream"])
+def test_change_feed_jobs_match_replay(spark, folder, mode):
+    """The batch and streaming merge jobs equal a row-by-row Python replay."""
+    import os
+
     import oracle
-    from plantlake.jobs import records
+    from plantlake.jobs import records, streams
 
+    sf0001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    job = records.apply_change_feed if mode == "batch" else streams.stream_apply_change_feed
     con = oracle.duck(sf0001)
     base = [
         (r[0], r[1], r[3], r[4], r[5], r[8], r[9], r[10], r[13])
@@ -131,6 +139,6 @@ def test_change_feed_job_matches_replay(spark, sf0001):
         (r.origen_datos, r.idregistro): (r.calidad, r.tipoproceso, r.producto, r.presentacionmp,
                                          None if r.kilos_netos is None else float(r.kilos_netos),
                                          r.fechamodificacion)
-        for r in records.apply_change_feed(spark, sf0001).collect()
+        for r in job(spark, sf0001).collect()
     }
     assert got == want
