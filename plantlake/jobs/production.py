@@ -35,7 +35,7 @@ from plantlake.operators.quality import (
     validate_schema,
 )
 from plantlake.plans.production import SILVER_KEEP, prepare_production as prepare_production_plan
-from plantlake.plans.production import conform_sources, silver
+from plantlake.plans.production import silver
 from plantlake.session import scratch
 from plantlake.sources.sites import SITE_TABLES, SITES, ingest_sources, read_table
 
@@ -100,8 +100,12 @@ FROM prod_chile
 
 
 def count_non_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-NULL values of every column of the united, normalized table, in one pass."""
-    return count_non_null_op(conform_sources(ingest_sources(spark, data_dir)))
+    """Non-NULL values of every column of the united, normalized table, in one pass.
+
+    Trimming and lower-casing never change whether a value is NULL, so the counts run
+    over the name-normalized union without the per-row string work.
+    """
+    return count_non_null_op(union_sources(normalize_each(ingest_sources(spark, data_dir))))
 
 
 COUNT_NON_NULL_SQL = f"""
@@ -123,7 +127,7 @@ SELECT column_name, CAST(non_null AS BIGINT) AS non_null FROM (
 def drop_empty_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and column: non-NULL rows, and whether the column is dropped as empty
     everywhere (warning with the dropped names)."""
-    united = conform_sources(ingest_sources(spark, data_dir))
+    united = union_sources(normalize_each(ingest_sources(spark, data_dir)))
     return empty_column_report(united, SITES, keep=SILVER_KEEP)
 
 
