@@ -60,3 +60,11 @@ def test_calendar_of_no_dates_is_empty(spark):
 
     df = spark.createDataFrame([(None,)], "d date")
     assert calendar_spanning(df, "d").count() == 0
+
+
+def test_calendar_follows_the_clock_without_as_of(spark):
+    cal = calendar_dimension(spark)
+    last = cal.agg(F.max("fecha")).first()[0]
+    today = spark.range(1).select(F.current_date()).first()[0]
+    assert last == dt.date(today.year, 12, 31)
+    assert cal.agg(F.min("fecha")).first()[0] == dt.date(2025, 1, 1)

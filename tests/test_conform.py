@@ -169,3 +169,24 @@ def test_quarantine_sides_partition_the_input(spark, tmp):
     assert held == [("fecha_fuera_de_rango", "1.000"), ("fecha_nula", "1.000"), ("kilos_no_positivos", "-2.000"),
                     ("kilos_no_positivos", "0.000"), ("kilos_nulos", "None")]
     assert loadable_rows(spark, f"{tmp}/q").count() == 3
+
+
+def test_schema_validation_reports_and_stops(spark):
+    from plantlake.operators.quality import assert_loadable, validate_schema
+
+    # made-up extract: production time stored as text, two values unreadable, no process column
+    bad = spark.createDataFrame(
+        [("2025-01-02 10:00:00", "a", "x"), ("31/01/2025", "b", "y"), ("nope", None, "z"), (None, "c", "w")],
+        "` FechaProduccion ` string, Calidad string, extra string",
+    )
+    ok = spark.createDataFrame([], "fechaproduccion timestamp_ntz, calidad string, tipoproceso string, bap string")
+    rows = {(r.origen_datos, r.column_name): r for r in validate_schema([("s1", bad), ("s2", ok)]).collect()}
+    f = rows[("s1", "fechaproduccion")]
+    assert (f.status, f.required, f.actual_type, f.bad_values) == ("wrong_type", True, "string", 2)
+    assert rows[("s1", "tipoproceso")].status == "missing" and rows[("s1", "tipoproceso")].bad_values is None
+    assert rows[("s1", "extra")].status == "unexpected"
+    assert rows[("s2", "bap")].status == "ok" and rows[("s2", "bap")].bad_values == 0
+    assert rows[("s2", "producto")].status == "missing" and not rows[("s2", "producto")].required
+    with pytest.raises(ValueError, match="fechaproduccion"):
+        assert_loadable([("s1", bad)])
+    assert_loadable([("s2", ok)])
