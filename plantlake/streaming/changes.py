@@ -21,6 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from plantlake.functions.partitions import partition_filter
 from plantlake.operators.conform import TAG
@@ -57,16 +58,25 @@ def change_stream(
     return reader.parquet(folder)
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now through ``handler`` and stop; progress is kept
-    in ``checkpoint`` so a later run resumes where this one ended."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_to_end(
+    stream: DataFrame,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Feed ``stream`` through ``handler`` with progress kept in ``checkpoint``, so a
+    later start resumes where the last one ended.
+
+    Without ``every`` everything available now is processed and the call returns when
+    done; with ``every`` (say "1 minute") a micro-batch starts at that interval and the
+    running query is returned.
+    """
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
 def _in_values(column: str, values: Sequence) -> F.Column:
@@ -93,13 +103,13 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, F.to_date("fecha_cambio"))
 
 
-def land_changes(source: DataFrame, bronze: str, checkpoint: str) -> None:
+def land_changes(source: DataFrame, bronze: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Stream changes into a bronze table partitioned by change date, each once."""
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         land_batch(with_day(batch), bronze)
 
-    run_to_end(source, handler, checkpoint)
+    return run_to_end(source, handler, checkpoint, every)
 
 
 # --- hourly counts ----------------------------------------------------------------------
@@ -118,7 +128,9 @@ def hourly_counts(changes: DataFrame, max_delay: str = "1 hour") -> tuple[DataFr
     return counts.withColumn(DAY, F.to_date("ventana_inicio")), changes.where(late_cond)
 
 
-def count_changes_per_hour(source: DataFrame, state: str, checkpoint: str, max_delay: str = "1 hour") -> None:
+def count_changes_per_hour(
+    source: DataFrame, state: str, checkpoint: str, max_delay: str = "1 hour", every: str | None = None
+) -> StreamingQuery | None:
     """Stream changes, landing each once, and count on-time changes per site and hour.
 
     Each batch finds its changes not landed by an earlier batch (bronze rows carry the
@@ -156,7 +168,7 @@ def count_changes_per_hour(source: DataFrame, state: str, checkpoint: str, max_d
         finally:
             new.unpersist()
 
-    run_to_end(source, handler, checkpoint)
+    return run_to_end(source, handler, checkpoint, every)
 
 
 def hourly_result(spark: SparkSession, state: str) -> DataFrame:
@@ -179,7 +191,8 @@ def apply_change_stream(
     checkpoint: str,
     block_width: int = BLOCK_WIDTH,
     fields: Sequence[str] = CHANGE_FIELDS,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Apply a change stream to the starting records ``base``.
 
     Starting records and changes are stored partitioned by (site, block of consecutive
@@ -225,7 +238,7 @@ def apply_change_stream(
             .parquet(records_path)
         )
 
-    run_to_end(source, handler, checkpoint)
+    return run_to_end(source, handler, checkpoint, every)
 
 
 def current_state(spark: SparkSession, state: str) -> DataFrame:

@@ -81,3 +81,14 @@ def test_partition_filter_selects_exactly_the_given_partitions(spark):
     want = [("a", 1), ("a", None), (None, 3), ("b", 2)]
     got = df.where(partition_filter(("s", "b"), want)).collect()
     assert sorted(map(repr, (tuple(r) for r in got))) == sorted(map(repr, want))
+
+
+def test_continuous_trigger_returns_a_running_query(spark, tmp):
+    base, feed = made_up_feed(2, changes=40)
+    folder = next(feed_in_parts(spark, tmp, feed, 1))
+    query = land_changes(stream_of(spark, folder), f"{tmp}/bronze", f"{tmp}/ckpt", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{tmp}/bronze").count() == len({c[0] for c in feed})
