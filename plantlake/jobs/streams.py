@@ -16,21 +16,30 @@ from plantlake.streaming.changes import (
     current_state,
     hourly_result,
     land_changes,
+    read_landed,
 )
 
 FEED = "prod_cambios"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, FEED)).schema
-    return change_stream(spark, data_dir, schema, file_glob=f"{FEED}.parquet")
+    """The change feed table as a stream: a folder of Parquet files is streamed as it
+    is; a table stored as one Parquet file is streamed from its folder, filtered to it."""
+    path = table_path(data_dir, FEED)
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
+    if single_file:
+        return change_stream(spark, data_dir, table.schema, file_glob=f"{FEED}.parquet")
+    return change_stream(spark, path, table.schema)
 
 
 def stream_land_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed landed once per change in a bronze table partitioned by day."""
     state = scratch(spark, "bronze")
-    land_changes(_feed(spark, data_dir), f"{state}/bronze", f"{state}/checkpoint")
-    return spark.read.parquet(f"{state}/bronze")
+    feed = _feed(spark, data_dir)
+    land_changes(feed, f"{state}/bronze", f"{state}/checkpoint")
+    return read_landed(spark, f"{state}/bronze", feed.schema)
 
 
 STREAM_LAND_CHANGES_SQL = f"SELECT DISTINCT *, CAST(fecha_cambio AS DATE) AS {DAY} FROM {FEED}"
@@ -39,8 +48,9 @@ STREAM_LAND_CHANGES_SQL = f"SELECT DISTINCT *, CAST(fecha_cambio AS DATE) AS {DA
 def stream_changes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time changes and changed weight per site and hour of change."""
     state = scratch(spark, "hourly")
-    count_changes_per_hour(_feed(spark, data_dir), state, f"{state}/checkpoint")
-    return hourly_result(spark, state)
+    feed = _feed(spark, data_dir)
+    count_changes_per_hour(feed, state, f"{state}/checkpoint")
+    return hourly_result(spark, state, feed.schema)
 
 
 STREAM_CHANGES_PER_HOUR_SQL = f"""

@@ -99,6 +99,14 @@ def land_batch(batch: DataFrame, bronze: str, partition_cols: Sequence[str] = (D
     return distinct
 
 
+def read_landed(spark: SparkSession, bronze: str, change_schema) -> DataFrame:
+    """The landed changes with their change day (empty before any change arrived)."""
+    landed = _read_or_none(spark, bronze)
+    if landed is None:
+        landed = with_day(spark.createDataFrame([], change_schema))
+    return landed
+
+
 def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, F.to_date("fecha_cambio"))
 
@@ -171,9 +179,13 @@ def count_changes_per_hour(
     return run_to_end(source, handler, checkpoint, every)
 
 
-def hourly_result(spark: SparkSession, state: str) -> DataFrame:
-    """On-time changes and their weight per site and hour, summed over batches."""
-    deltas = spark.read.parquet(f"{state}/deltas")
+def hourly_result(spark: SparkSession, state: str, change_schema=None) -> DataFrame:
+    """On-time changes and their weight per site and hour, summed over batches (empty,
+    with the result's columns, before any change arrived; needs ``change_schema``)."""
+    deltas = _read_or_none(spark, f"{state}/deltas")
+    if deltas is None:
+        empty = spark.createDataFrame([], change_schema).withColumn(DAY, F.to_date("fecha_cambio"))
+        deltas = hourly_counts(empty)[0].drop(DAY).withColumn(BATCH, F.lit(0).cast("bigint"))
     kilos_type = dict(deltas.dtypes)["kilos_netos"]
     return deltas.groupBy(TAG, "ventana_inicio").agg(
         F.sum("n_cambios").cast("bigint").alias("n_cambios"),

@@ -92,3 +92,23 @@ def test_continuous_trigger_returns_a_running_query(spark, tmp):
     finally:
         query.stop()
     assert spark.read.parquet(f"{tmp}/bronze").count() == len({c[0] for c in feed})
+
+
+def test_stream_jobs_read_a_folder_table_and_an_empty_feed(spark, tmp, sf0001):
+    """The feed may be a folder of part files; a feed with no rows gives empty results."""
+    import shutil
+
+    from plantlake.jobs import streams
+
+    for name in ("prod_chile", "prod_argentina", "prod_peru", "productos"):
+        shutil.copyfile(f"{sf0001}/{name}.parquet", f"{tmp}/{name}.parquet")
+    feed = spark.read.parquet(f"{sf0001}/prod_cambios.parquet")
+    feed.repartition(3).write.parquet(f"{tmp}/prod_cambios.parquet")
+    landed = streams.stream_land_changes(spark, tmp)
+    assert landed.count() == feed.dropDuplicates(["cambio_id"]).count()
+    assert streams.stream_changes_per_hour(spark, tmp).count() > 0
+    feed.limit(0).write.parquet(f"{tmp}/none/prod_cambios.parquet")
+    assert streams.stream_land_changes(spark, f"{tmp}/none").count() == 0
+    hourly = streams.stream_changes_per_hour(spark, f"{tmp}/none")
+    assert hourly.count() == 0
+    assert hourly.columns == ["origen_datos", "ventana_inicio", "n_cambios", "kilos_netos"]
