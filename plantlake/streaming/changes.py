@@ -37,6 +37,7 @@ from plantlake.operators.records import (
 log = logging.getLogger(__name__)
 
 DAY = "fecha_dia"
+ARRIVAL_DAY = "dia_llegada"
 BATCH = "_lote"
 
 
@@ -111,6 +112,10 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, F.to_date("fecha_cambio"))
 
 
+def with_arrival_day(df: DataFrame) -> DataFrame:
+    return df.withColumn(ARRIVAL_DAY, F.to_date("fecha_llegada"))
+
+
 def land_changes(source: DataFrame, bronze: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Stream changes into a bronze table partitioned by change date, each once."""
 
@@ -141,29 +146,31 @@ def count_changes_per_hour(
 ) -> StreamingQuery | None:
     """Stream changes, landing each once, and count on-time changes per site and hour.
 
-    Each batch finds its changes not landed by an earlier batch (bronze rows carry the
-    batch that landed them, so a rerun of the same batch finds the same changes), writes
-    their hourly counts and their late changes into partitions of its own batch id
-    (replaced on a rerun), and only then lands them. The hourly result is the sum of
-    the per-batch counts (:func:`hourly_result`).
+    Landed changes are partitioned by arrival day: a redelivered change is identical,
+    so it has the same arrival day, and a batch read in arrival order only reads and
+    writes the few days it arrived in. Each batch finds its changes not landed by an
+    earlier batch (landed rows carry the batch that landed them, so a rerun of the same
+    batch finds the same changes), writes their hourly counts and their late changes
+    into partitions of its own batch id (replaced on a rerun), and only then lands them.
+    The hourly result is the sum of the per-batch counts (:func:`hourly_result`).
     """
     bronze, deltas, late_path = f"{state}/bronze", f"{state}/deltas", f"{state}/late"
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        distinct = with_day(batch).dropDuplicates(["cambio_id"])
-        days = [r[0] for r in distinct.select(DAY).distinct().collect()]
+        distinct = with_arrival_day(batch).dropDuplicates(["cambio_id"])
+        days = [r[0] for r in distinct.select(ARRIVAL_DAY).distinct().collect()]
         if not days:
             return
         stored = _read_or_none(spark, bronze)
         new = distinct
         if stored is not None:
-            earlier = stored.where(_in_values(DAY, days) & (F.col(BATCH) < batch_id))
-            new = distinct.join(earlier.select("cambio_id", DAY), ["cambio_id", DAY], "left_anti")
+            earlier = stored.where(_in_values(ARRIVAL_DAY, days) & (F.col(BATCH) < batch_id))
+            new = distinct.join(earlier.select("cambio_id", ARRIVAL_DAY), ["cambio_id", ARRIVAL_DAY], "left_anti")
         new = new.withColumn(BATCH, F.lit(batch_id).cast("bigint")).persist()
         try:
-            counts, late = hourly_counts(new, max_delay)
-            for df, path in ((counts.drop(DAY), deltas), (late, late_path)):
+            counts, late = hourly_counts(new.drop(ARRIVAL_DAY), max_delay)
+            for df, path in ((counts.drop(DAY), deltas), (late.drop(DAY), late_path)):
                 (
                     df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
                     .coalesce(1)
@@ -172,7 +179,7 @@ def count_changes_per_hour(
                     .partitionBy(BATCH)
                     .parquet(path)
                 )
-            land_batch(new, bronze)
+            land_batch(new, bronze, (ARRIVAL_DAY,))
         finally:
             new.unpersist()
 
