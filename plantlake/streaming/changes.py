@@ -186,18 +186,65 @@ def count_changes_per_hour(
     return run_to_end(source, handler, checkpoint, every)
 
 
+SNAPSHOT = "_hasta_lote"
+
+
+def _sum_counts(df: DataFrame, kilos_type: str) -> DataFrame:
+    return df.groupBy(TAG, "ventana_inicio").agg(
+        F.sum("n_cambios").cast("bigint").alias("n_cambios"),
+        F.sum("kilos_netos").cast(kilos_type).alias("kilos_netos"),
+    )
+
+
+def _newest_snapshot(spark: SparkSession, state: str) -> tuple[DataFrame | None, int]:
+    snaps = _read_or_none(spark, f"{state}/snapshots")
+    if snaps is None:
+        return None, -1
+    upto = snaps.agg(F.max(SNAPSHOT)).first()[0]
+    return snaps.where(F.col(SNAPSHOT) == upto).drop(SNAPSHOT), int(upto)
+
+
+def compact_hourly(spark: SparkSession, state: str) -> int | None:
+    """Fold the per-batch hourly counts into a new snapshot partition (the newest
+    snapshot plus the batches after it) and return the last batch it includes.
+
+    Readers then combine the newest snapshot with later batches only, so a long-running
+    stream does not sum every batch it ever ran. Older snapshots and batches stay in
+    place. Safe to run while the stream runs: it only reads committed batches.
+    """
+    deltas = _read_or_none(spark, f"{state}/deltas")
+    if deltas is None:
+        return None
+    upto = deltas.agg(F.max(BATCH)).first()[0]
+    snapshot, previous = _newest_snapshot(spark, state)
+    if upto is None or upto <= previous:
+        return previous if previous >= 0 else None
+    kilos_type = dict(deltas.dtypes)["kilos_netos"]
+    recent = deltas.where((F.col(BATCH) > previous) & (F.col(BATCH) <= upto)).drop(BATCH)
+    parts = recent if snapshot is None else snapshot.unionByName(recent)
+    (
+        _sum_counts(parts, kilos_type)
+        .withColumn(SNAPSHOT, F.lit(upto).cast("bigint"))
+        .write.mode("append")
+        .partitionBy(SNAPSHOT)
+        .parquet(f"{state}/snapshots")
+    )
+    return int(upto)
+
+
 def hourly_result(spark: SparkSession, state: str, change_schema=None) -> DataFrame:
-    """On-time changes and their weight per site and hour, summed over batches (empty,
-    with the result's columns, before any change arrived; needs ``change_schema``)."""
+    """On-time changes and their weight per site and hour: the newest snapshot plus the
+    batches after it (empty, with the result's columns, before any change arrived;
+    that case needs ``change_schema``)."""
     deltas = _read_or_none(spark, f"{state}/deltas")
     if deltas is None:
         empty = spark.createDataFrame([], change_schema).withColumn(DAY, F.to_date("fecha_cambio"))
         deltas = hourly_counts(empty)[0].drop(DAY).withColumn(BATCH, F.lit(0).cast("bigint"))
     kilos_type = dict(deltas.dtypes)["kilos_netos"]
-    return deltas.groupBy(TAG, "ventana_inicio").agg(
-        F.sum("n_cambios").cast("bigint").alias("n_cambios"),
-        F.sum("kilos_netos").cast(kilos_type).alias("kilos_netos"),
-    )
+    snapshot, upto = _newest_snapshot(spark, state)
+    later = deltas.where(F.col(BATCH) > upto).drop(BATCH)
+    parts = later if snapshot is None else snapshot.unionByName(later)
+    return _sum_counts(parts, kilos_type)
 
 
 # --- applying the feed ----------------------------------------------------------------

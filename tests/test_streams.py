@@ -112,3 +112,22 @@ def test_stream_jobs_read_a_folder_table_and_an_empty_feed(spark, tmp, sf0001):
     hourly = streams.stream_changes_per_hour(spark, f"{tmp}/none")
     assert hourly.count() == 0
     assert hourly.columns == ["origen_datos", "ventana_inicio", "n_cambios", "kilos_netos"]
+
+
+def test_compacted_hourly_counts_equal_the_batch_result(spark, tmp):
+    from plantlake.streaming.changes import compact_hourly
+
+    base, feed = made_up_feed(13, changes=150)
+    t = dt.datetime(2025, 6, 1, 6, 0)
+    feed = [(c[0], c[1], c[2], c[3], t + dt.timedelta(minutes=11 * c[0]),
+             t + dt.timedelta(minutes=11 * c[0] + 5), *c[6:]) for c in feed]
+    parts = feed_in_parts(spark, tmp, feed, 4)
+    for i, folder in enumerate(parts):
+        count_changes_per_hour(stream_of(spark, folder), f"{tmp}/state", f"{tmp}/ckpt")
+        if i in (1, 2):
+            assert compact_hourly(spark, f"{tmp}/state") is not None
+    got = sorted(map(tuple, hourly_result(spark, f"{tmp}/state").collect()))
+    counts, _ = hourly_counts(spark.createDataFrame(feed, CHANGE_SCHEMA).dropDuplicates(["cambio_id"]))
+    assert got == sorted(map(tuple, counts.drop(DAY).collect()))
+    assert compact_hourly(spark, f"{tmp}/state") is not None
+    assert sorted(map(tuple, hourly_result(spark, f"{tmp}/state").collect())) == got
