@@ -142,3 +142,20 @@ def test_change_feed_jobs_match_replay(spark, folder, mode):
         for r in job(spark, sf0001).collect()
     }
     assert got == want
+
+
+def test_incremental_loads_keep_high_water_marks(spark, tmp, sf0001):
+    from plantlake.jobs.records import LATEST_RECORD_VERSION_SQL
+    from plantlake.plans.upsert import high_water_marks, incremental_load
+    from plantlake.sources.sites import ingest_sources
+    import oracle
+
+    sources = ingest_sources(spark, sf0001)
+    first = incremental_load(sources, f"{tmp}/store", upper="2025-06-30 00:00:00")
+    marks = high_water_marks(spark, f"{tmp}/store")
+    assert first > 0 and set(marks) == {"chile", "argentina", "peru"}
+    assert all(m <= dt.datetime(2025, 6, 30) for m in marks.values())
+    assert incremental_load(sources, f"{tmp}/store") > 0
+    assert incremental_load(sources, f"{tmp}/store") == 0
+    stored = spark.read.option("mergeSchema", "true").parquet(f"{tmp}/store/records").drop("_bloque")
+    assert oracle.diff(stored, oracle.duck(sf0001), LATEST_RECORD_VERSION_SQL) == ""
