@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlake.llm import language, mixing, near_dedup, packing, substring_dedup
+from plantlake.llm import (
+    host_rules,
+    language,
+    main_text,
+    mixing,
+    near_dedup,
+    nearest,
+    packing,
+    substring_dedup,
+    toxicity,
+    web_archive,
+)
 from plantlake.sources.sites import table_path
 
 
@@ -39,3 +50,28 @@ def mix_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of all documents' tokens in training sequences."""
     return packing.pack_sequences(_table(spark, data_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document."""
+    return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def judge_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether its host's record lets it stay."""
+    return host_rules.judge_by_host(_table(spark, data_dir, "documents"))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest neighbours of every twentieth embedding among all others."""
+    return nearest.search_embeddings(_table(spark, data_dir, "embeddings"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article text of every web page."""
+    return main_text.extract_pages(_table(spark, data_dir, "pages"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the records of all web pages say after writing them to archives."""
+    return web_archive.archive_pages(_table(spark, data_dir, "pages"))

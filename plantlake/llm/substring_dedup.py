@@ -131,11 +131,14 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     single = candidates.select("id", "version", F.explode(F.arrays_zip("starts", "windows")).alias("at")).select(
         "id", "version", F.col("at.starts").alias("start"), F.col("at.windows").alias("window")
     )
+    # written first, so that Spark can split the rows of a passage that very many documents share
     first = single.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    first = stored(first.select("window", "first"), "first-windows")
     repeated = single.join(first, "window").where("id > first").groupBy("id", "version").agg(F.collect_list("start").alias("starts"))
 
     copies = candidates.where("long").select("id", "version", "content")
     origin = copies.groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    origin = stored(origin.select("content", "first"), "first-copies")
     copied = copies.join(origin, "content").where("id > first").select("id", "version").distinct()
     return (
         repeated.withColumn("whole", F.lit(False))
