@@ -18,7 +18,7 @@ import pyarrow as pa
 GAP = np.zeros(256, dtype=bool)
 GAP[[0x20, *range(0x09, 0x0E)]] = True
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 512 << 10
 """Text bytes handled at once; a longer single text is handled alone."""
 
 BASE = 0x9E3779B97F4A7C15
