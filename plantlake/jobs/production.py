@@ -34,6 +34,7 @@ from plantlake.operators.quality import (
     write_classified,
     validate_schema,
 )
+from plantlake.operators.enrich import FISH_PROCESSING_RULES, ProductionRules
 from plantlake.plans.production import SILVER_KEEP, prepare_production as prepare_production_plan
 from plantlake.plans.production import silver
 from plantlake.session import scratch
@@ -248,9 +249,11 @@ def enrich_site_without_certification(spark: SparkSession, data_dir: str) -> Dat
     return prepare_production_plan([("peru", read_table(spark, data_dir, "prod_peru"))])
 
 
-def prepare_production(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_production(
+    spark: SparkSession, data_dir: str, rules: ProductionRules = FISH_PROCESSING_RULES
+) -> DataFrame:
     """Gold from the three sites' raw extracts (the flagship job)."""
-    return prepare_production_plan(ingest_sources(spark, data_dir))
+    return prepare_production_plan(ingest_sources(spark, data_dir), rules)
 
 
 PREPARE_PRODUCTION_SQL = GOLD_ROWS_SQL

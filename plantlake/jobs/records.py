@@ -19,6 +19,7 @@ from plantlake.operators.records import (
     RECORD_KEY,
     apply_changes,
     as_of,
+    changes_of_absent_records,
     dedupe_exact,
     latest_version,
     normalize_changes,
@@ -26,6 +27,7 @@ from plantlake.operators.records import (
 from plantlake.plans.production import silver
 from plantlake.plans.upsert import incremental_load
 from plantlake.session import scratch
+from plantlake.sources.files import read_labelled
 from plantlake.sources.sites import ingest_sources, read_table
 
 log = logging.getLogger(__name__)
@@ -120,10 +122,9 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records merged with the change feed (inserts, partial updates, deletes).
 
-    One aggregate computes every record's final state together with how many updates
-    and deletes name a record that has no starting row and is never inserted; the state
-    is written once, the count of such changes is read from it and logged, and the live
-    records are returned.
+    One aggregate computes every record's final state, which is written once. Updates and
+    deletes of records that did not exist at their time change nothing; their number is
+    logged. The live records are returned.
     """
     base = current_records(spark, data_dir)
     changes = normalize_changes(read_table(spark, data_dir, "prod_cambios"))
@@ -131,7 +132,7 @@ def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{scratch(spark, 'change-feed')}/state"
     state.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    n = stored.where(~F.col("_known")).agg(F.sum("_updates_deletes")).first()[0] or 0
+    n = changes_of_absent_records(changes, stored).count()
     if n:
         log.warning("%d updates or deletes name records that do not exist", n)
     return stored.where(~F.col("_deleted")).select(*RECORD_KEY, *CHANGE_FIELDS, "fechamodificacion")
@@ -145,7 +146,7 @@ def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental_load(sources, store, upper=AS_OF_INSTANT)
     incremental_load(sources, store)
     incremental_load(sources, store)
-    return spark.read.option("mergeSchema", "true").parquet(f"{store}/records").drop(BLOCK)
+    return read_labelled(spark, f"{store}/records").drop(BLOCK)
 
 
 INCREMENTAL_SILVER_UPSERT_SQL = LATEST_RECORD_VERSION_SQL
@@ -154,7 +155,8 @@ INCREMENTAL_SILVER_UPSERT_SQL = LATEST_RECORD_VERSION_SQL
 def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records per site and production month, and those corrected more than 14
     days after production."""
-    return late_corrections_op(latest_record_version(spark, data_dir), days=14)
+    rows = silver(ingest_sources(spark, data_dir), drop_empty=False)
+    return late_corrections_op(latest_version(rows.select(*RECORD_KEY, "fechamodificacion", "fechaproduccion")), days=14)
 
 
 LATE_CORRECTIONS_SQL = f"""

@@ -22,17 +22,19 @@ from plantlake.jobs.sql import (
     SILVER_ROWS_SQL,
     TIPOPROCESO2_SQL,
 )
-from plantlake.operators.calendar import calendar_dimension, calendar_spanning
+from plantlake.operators.calendar import calendar_spanning
 from plantlake.operators.conform import TAG
 from plantlake.operators.enrich import FISH_PROCESSING_RULES, derivations
 from plantlake.operators.joins import join_dimension, missing_in_dimension
 from plantlake.operators.quality import column_profile as column_profile_op
+from plantlake.operators.records import RECORD_KEY, latest_version
 from plantlake.operators.reporting import (
     approx_quantiles,
     control_totals,
     daily_by_site,
     filter_period as filter_period_op,
     forecast_monthly,
+    last_full_month_end,
     lot_summary as lot_summary_op,
     monthly_history,
     monthly_kpis as monthly_kpis_op,
@@ -264,17 +266,20 @@ def approx_top_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_monthly_kilos(
-    spark: SparkSession, data_dir: str, start: str = CALENDAR_START, end: str = CALENDAR_END, horizon: int = 3
+    spark: SparkSession, data_dir: str, end: str | None = None, horizon: int = 3
 ) -> DataFrame:
     """Net weight of the next months per site and product category, for planning.
 
-    The monthly history on the production calendar is built from gold rows with a
-    plausible weight (positive and at most 100 times the group's median, which drops
-    grams typed as kilos), with empty months as zero; the forecast averages a linear
-    trend, the last month and the same month a year earlier.
+    The history holds the current version of every record, with missing and implausible
+    weights (such as grams typed as kilos) replaced by the group's median and empty months
+    as zero. It ends for all groups with the last full month, or on ``end``, so all are
+    forecast for the same months. The forecast averages the median month, the last three
+    months and the same month a year earlier.
     """
-    gold = plausible_weights(_gold_values(spark, data_dir))
-    return forecast_monthly(monthly_history(gold, start=start, end=end), horizon=horizon)
+    columns = [*RECORD_KEY, "fechamodificacion", "fechaproduccion", "producto_categoria", "kilos_netos"]
+    records = latest_version(_gold_values(spark, data_dir).select(*columns))
+    end = end or last_full_month_end(records)
+    return forecast_monthly(monthly_history(plausible_weights(records), end=end), horizon=horizon)
 
 
 def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,11 +361,11 @@ FROM s JOIN g USING (origen_datos)
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly indicators per site and product category on the reporting calendar
-    (2025-01-01 to 2026-12-31): rows, weight, premium and reprocess shares, implied
-    raw-material weight and rows without a yield factor."""
-    calendar = calendar_dimension(spark, CALENDAR_START, as_of=CALENDAR_END)
-    return monthly_kpis_op(_gold_values(spark, data_dir), calendar)
+    """Monthly indicators per site and product category for every month with production:
+    rows, weight, premium and reprocess shares, implied raw-material weight and rows
+    without a yield factor."""
+    gold = _gold_values(spark, data_dir)
+    return monthly_kpis_op(gold, calendar_spanning(gold.select("fechaproduccion"), "fechaproduccion"))
 
 
 MONTHLY_KPIS_SQL = f"""
@@ -372,7 +377,7 @@ SELECT strftime(fechaproduccion, '%Y-%m') AS año_mes,
   sum(CAST(kilos_netos AS DOUBLE) / factor_rendimiento) AS kilos_materia_prima,
   count(*) FILTER (WHERE factor_rendimiento IS NULL) AS n_sin_factor
 FROM ({GOLD_ROWS_SQL}) g
-WHERE fechaproduccion BETWEEN DATE '2025-01-01' AND DATE '2026-12-31'
+WHERE fechaproduccion IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
 
@@ -385,9 +390,10 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUALITY_SCORECARD_SQL = f"""
 SELECT origen_datos, coalesce(strftime(fechaproduccion, '%Y-%m'), 'sin_fecha') AS periodo, count(*) AS n_rows,
+  count(fechaproduccion) / count(*) AS ok_fechaproduccion,
   count(*) FILTER (WHERE calidad IS NOT NULL AND calidad <> '') / count(*) AS ok_calidad,
   count(*) FILTER (WHERE tipoproceso IS NOT NULL AND tipoproceso <> '') / count(*) AS ok_tipoproceso,
-  count(*) FILTER (WHERE codigoproducto IS NOT NULL) / count(*) AS ok_codigoproducto,
+  count(*) FILTER (WHERE codigoproducto <> '') / count(*) AS ok_codigoproducto,
   count(*) FILTER (WHERE kilos_netos > 0) / count(*) AS ok_kilos_positivos
 FROM ({SILVER_ROWS_SQL}) s GROUP BY 1, 2
 """

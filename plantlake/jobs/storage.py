@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from plantlake.jobs.sql import GOLD_ROWS_SQL, SILVER_ROWS_SQL
 from plantlake.operators.calendar import calendar_dimension
 from plantlake.operators.conform import TAG
-from plantlake.operators.enrich import enrich_production
+from plantlake.operators.enrich import FISH_PROCESSING_RULES, ProductionRules, enrich_production
+from plantlake.operators.quality import assert_loadable
 from plantlake.operators.records import latest_version
 from plantlake.plans.production import prepare_production, silver
 from plantlake.plans.refresh import refresh_all as refresh_all_plan
@@ -31,21 +32,28 @@ CALENDAR_AS_OF = "2026-06-30"
 PARTITIONS = (TAG, "periodo")
 
 
+def loadable_sources(spark: SparkSession, data_dir: str):
+    """The site tables, after checking that required columns are there and rightly typed."""
+    sources = ingest_sources(spark, data_dir)
+    assert_loadable(sources)
+    return sources
+
+
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver written as Parquet (replacing any earlier table) and read back."""
     path = f"{scratch(spark, 'silver')}/silver"
-    write_parquet(silver(ingest_sources(spark, data_dir)), path)
+    write_parquet(silver(loadable_sources(spark, data_dir)), path)
     return scan_parquet(spark, path)
 
 
 BUILD_SILVER_SQL = SILVER_ROWS_SQL
 
 
-def enrich_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_silver(spark: SparkSession, data_dir: str, rules: ProductionRules = FISH_PROCESSING_RULES) -> DataFrame:
     """Gold published from the stored silver table alone, read back."""
     base = scratch(spark, "enrich")
-    write_parquet(silver(ingest_sources(spark, data_dir)), f"{base}/silver")
-    gold = enrich_production(scan_parquet(spark, f"{base}/silver"))
+    write_parquet(silver(loadable_sources(spark, data_dir)), f"{base}/silver")
+    gold = enrich_production(scan_parquet(spark, f"{base}/silver"), rules)
     publish_tables({"gold": gold}, f"{base}/publish")
     return scan_parquet(spark, f"{base}/publish/gold")
 
@@ -55,7 +63,7 @@ ENRICH_SILVER_SQL = GOLD_ROWS_SQL
 
 def land_raw_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows landed as Parquet partitioned by site and production month."""
-    rows = with_period(silver(ingest_sources(spark, data_dir)))
+    rows = with_period(silver(loadable_sources(spark, data_dir)))
     path = f"{scratch(spark, 'landed')}/raw"
     write_partitioned(rows, path, PARTITIONS)
     return read_partitioned(spark, path, rows.schema)
@@ -69,7 +77,7 @@ SELECT *, strftime(fechaproduccion, '%Y-%m') AS periodo FROM ({SILVER_ROWS_SQL})
 def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed silver, then a batch of chile 2026-01 and 2026-02 (latest row per record)
     written twice in replace-partitions mode; the whole table read back."""
-    rows = with_period(silver(ingest_sources(spark, data_dir)))
+    rows = with_period(silver(loadable_sources(spark, data_dir)))
     path = f"{scratch(spark, 'partitions')}/raw"
     write_partitioned(rows, path, PARTITIONS)
     batch = latest_version(
@@ -92,7 +100,7 @@ UNION ALL SELECT * FROM b
 
 def write_compacted(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
     """Silver written with at most four data files per site, read back."""
-    rows = silver(ingest_sources(spark, data_dir))
+    rows = silver(loadable_sources(spark, data_dir))
     path = f"{scratch(spark, 'compacted')}/silver"
     write_compacted_op(rows, path, TAG, files)
     return read_partitioned(spark, path, rows.schema)
@@ -105,7 +113,7 @@ def overwrite_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver of all sites written, then silver of prod_peru alone written to the same
     location; the second table read back."""
     path = f"{scratch(spark, 'silver-overwrite')}/silver"
-    write_parquet(silver(ingest_sources(spark, data_dir)), path)
+    write_parquet(silver(loadable_sources(spark, data_dir)), path)
     write_parquet(silver([("peru", read_table(spark, data_dir, "prod_peru"))]), path)
     return scan_parquet(spark, path)
 
@@ -120,11 +128,13 @@ FROM prod_peru
 """
 
 
-def publish_gold_and_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_gold_and_calendar(
+    spark: SparkSession, data_dir: str, rules: ProductionRules = FISH_PROCESSING_RULES
+) -> DataFrame:
     """Gold and the calendar (as of 2026-06-30) published under one prefix; rows and
     columns of each dataset as read back."""
     prefix = f"{scratch(spark, 'publish')}/bi"
-    gold = prepare_production(ingest_sources(spark, data_dir))
+    gold = prepare_production(loadable_sources(spark, data_dir), rules)
     publish_tables({"gold": gold, "calendar": calendar_dimension(spark, as_of=CALENDAR_AS_OF)}, prefix)
     parts = []
     for name in ("gold", "calendar"):
@@ -146,11 +156,11 @@ UNION ALL SELECT 'calendar', 730, 7
 """
 
 
-def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_all(spark: SparkSession, data_dir: str, rules: ProductionRules = FISH_PROCESSING_RULES) -> DataFrame:
     """The full refresh (calendar as of 2026-06-30); gold read back from publication."""
     base = scratch(spark, "refresh")
     result = refresh_all_plan(
-        ingest_sources(spark, data_dir), f"{base}/silver", f"{base}/publish", as_of=CALENDAR_AS_OF
+        loadable_sources(spark, data_dir), f"{base}/silver", f"{base}/publish", as_of=CALENDAR_AS_OF, rules=rules
     )
     return result.gold
 
@@ -162,7 +172,7 @@ def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns written by each stage of the full refresh, counted while writing."""
     base = scratch(spark, "stage-metrics")
     result = refresh_all_plan(
-        ingest_sources(spark, data_dir), f"{base}/silver", f"{base}/publish", as_of=CALENDAR_AS_OF
+        loadable_sources(spark, data_dir), f"{base}/silver", f"{base}/publish", as_of=CALENDAR_AS_OF
     )
     rows = [(m["stage"], m["n_rows"], m["n_columns"]) for m in result.metrics]
     return spark.createDataFrame(rows, "stage string, n_rows bigint, n_columns int")

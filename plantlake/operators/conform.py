@@ -112,7 +112,12 @@ def unify_types(name: str, types: Iterable[T.DataType]) -> T.DataType:
                 whole = max(whole, t.precision - t.scale)
             else:
                 whole = max(whole, _INTEGRAL_DIGITS[type(t)])
-        return T.DecimalType(min(38, whole + scale), scale)
+        if whole + scale > 38:
+            raise TypeError(
+                f"column {name!r} has no decimal type that holds the values of every source: "
+                + ", ".join(t.simpleString() for t in distinct)
+            )
+        return T.DecimalType(whole + scale, scale)
     elif all(isinstance(t, (T.DateType, T.TimestampType, T.TimestampNTZType)) for t in distinct):
         if any(isinstance(t, T.TimestampType) for t in distinct):
             return T.TimestampType()

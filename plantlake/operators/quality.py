@@ -20,6 +20,9 @@ from plantlake.operators.conform import TAG, Sources, as_items
 
 log = logging.getLogger(__name__)
 
+FIRST_ROWS = 1000
+"""Rows in which most columns already show a value."""
+
 
 def count_non_null(df: DataFrame) -> DataFrame:
     """One row per column: ``column_name`` and ``non_null`` (non-NULL values), in one pass.
@@ -36,13 +39,19 @@ def count_non_null(df: DataFrame) -> DataFrame:
 
 
 def empty_columns(df: DataFrame, keep: Iterable[str] = (TAG,)) -> list[str]:
-    """Names of unprotected columns that are NULL in every row (one Spark job, one row back)."""
+    """Names of unprotected columns that are NULL in every row.
+
+    Most columns show a value in the first rows. Each other one is searched for a value
+    until one is found; Parquet statistics let Spark skip what holds only NULLs.
+    """
     protected = {k.lower() for k in keep}
     candidates = [c for c in df.columns if c.lower() not in protected]
     if not candidates:
         return []
-    row = df.agg(*[F.count(col(c)).alias(f"c{i}") for i, c in enumerate(candidates)]).first()
-    return [c for i, c in enumerate(candidates) if row[f"c{i}"] == 0]
+    first = df.select(*[col(c).isNotNull().alias(f"c{i}") for i, c in enumerate(candidates)]).limit(FIRST_ROWS)
+    row = first.agg(*[F.max(f"c{i}").alias(f"c{i}") for i in range(len(candidates))]).first()
+    unseen = [c for i, c in enumerate(candidates) if not row[f"c{i}"]]
+    return [c for c in unseen if df.where(col(c).isNotNull()).select(F.lit(1)).isEmpty()]
 
 
 def drop_empty_columns(df: DataFrame, keep: Iterable[str] = (TAG,)) -> DataFrame:

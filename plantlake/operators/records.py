@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.text import clean_text, col
@@ -137,12 +137,26 @@ def apply_changes(
         aggs.append(F.max_by(col(f), F.when(carries, F.col("_o"))).alias(f))
     extra = []
     if diagnostics:
-        aggs.append(F.max((F.col("_is_change") == 0) | (F.col("operacion") == "I")).alias("_known"))
-        aggs.append(F.count_if(F.col("operacion").isin("U", "D")).cast("bigint").alias("_updates_deletes"))
-        extra = ["_known", "_updates_deletes"]
+        aggs.append(F.max(F.col("_is_change") == 0).alias("_in_base"))
+        extra = ["_in_base"]
     state = events.groupBy(*[col(k) for k in key]).agg(*aggs)
     live = F.coalesce(F.col("_last_reset") == "I", F.lit(False))
     if keep_deleted:
         # absent records stay as tombstones, for stores that replace whole partitions
         return state.select(*key, *fields, modified_col, (~live).alias("_deleted"), *extra)
     return state.where(live).select(*key, *fields, modified_col, *extra)
+
+
+def changes_of_absent_records(changes: DataFrame, records: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """Updates and deletes that name a record that does not exist at that moment.
+
+    ``changes`` are normalized; ``records`` has the key and ``_in_base``, whether the
+    record existed before all changes. The last insert or delete before a change decides,
+    or ``_in_base`` if there is none.
+    """
+    earlier = Window.partitionBy(*key).orderBy("fecha_cambio", "cambio_id").rowsBetween(Window.unboundedPreceding, -1)
+    reset = F.when(F.col("operacion").isin("I", "D"), F.col("operacion"))
+    marked = changes.withColumn("_before", F.last(reset, ignorenulls=True).over(earlier)).where(F.col("operacion").isin("U", "D"))
+    known = records.select(*key, "_in_base")
+    present = F.coalesce(F.col("_before") == "I", F.col("_in_base"), F.lit(False))
+    return marked.join(known, list(key), "left").where(~present).drop("_before", "_in_base")

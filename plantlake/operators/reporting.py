@@ -183,7 +183,8 @@ def weight_outliers(
     group. Medians are one row per group (sites x categories), broadcast back."""
     w = F.col(weight_col)
     med = exact_group_median(gold.where(w > 0), keys, weight_col)
-    joined = gold.join(F.broadcast(med), list(keys), "inner")
+    med = med.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "mediana_exacta")
+    same = [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in keys]
     limit = F.col("mediana_exacta") * F.lit(factor).cast("decimal(10,0)" if float(factor).is_integer() else "double")
     return joined.where(F.col(weight_col) > limit).drop("mediana_exacta")
 
@@ -249,8 +250,10 @@ def monthly_history(
     start: str | None = None,
     end: str | None = None,
 ) -> DataFrame:
-    """Monthly weight per group, with months inside each group's span that had no
-    production filled as zero (generated per group from its first to last month)."""
+    """Monthly weight per group, with months without production filled as zero.
+
+    A group's months run from its first to ``end`` when that is given, so a group that
+    stopped early has zeros up to there, and otherwise to its own last month."""
     d = F.col(date_col)
     g = gold.where(d.isNotNull())
     if start:
@@ -261,8 +264,9 @@ def monthly_history(
         F.coalesce(F.sum(weight_col), _dec_zero("decimal(23,3)")).cast("double").alias("kilos")
     )
     spans = monthly.groupBy(*keys).agg(F.min("mes").alias("a"), F.max("mes").alias("b"))
+    last = F.trunc(F.lit(end).cast("date"), "month") if end else F.col("b")
     months = spans.select(
-        *keys, F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("mes")
+        *keys, F.explode(F.sequence(F.col("a"), last, F.expr("INTERVAL 1 MONTH"))).alias("mes")
     )
     return months.join(monthly, [*keys, "mes"], "left").select(
         *keys, "mes", F.coalesce("kilos", F.lit(0.0)).alias("kilos")
@@ -275,77 +279,76 @@ def plausible_weights(
     keys: Sequence[str] = (TAG, "producto_categoria"),
     weight_col: str = "kilos_netos",
 ) -> DataFrame:
-    """Rows with a positive weight at most ``factor`` times their group's median positive
-    weight: what is left after dropping typing errors such as grams entered as kilos."""
+    """All rows, with a missing or implausible weight replaced by their group's median.
+
+    Plausible is a positive weight of at most ``factor`` times the group's median positive
+    weight; grams entered as kilos are above. The weight stays NULL in a group that has no
+    positive weight."""
     w = F.col(weight_col)
     med = exact_group_median(gold.where(w > 0), keys, weight_col)
-    joined = gold.join(F.broadcast(med), list(keys), "inner")
+    med = med.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "mediana_exacta")
+    same = [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in keys]
     limit = F.col("mediana_exacta") * F.lit(factor).cast("decimal(10,0)" if float(factor).is_integer() else "double")
-    return joined.where((w > 0) & (w <= limit)).drop("mediana_exacta", "mediana")
+    usual = F.col("mediana_exacta").cast(gold.schema[weight_col].dataType)
+    weight = F.when((w > 0) & (w <= limit), w).otherwise(usual)
+    return gold.join(med, same, "left").withColumn(weight_col, weight).select(*gold.columns)
+
+
+def last_full_month_end(rows: DataFrame, date_col: str = "fechaproduccion"):
+    """Last day (as text) of the latest month with at least half the rows of the median month, or
+    None without dated rows. A month that has only begun, or holds a few stray dates, is
+    not full."""
+    months = rows.where(F.col(date_col).isNotNull()).groupBy(F.trunc(date_col, "month").alias("mes")).agg(F.count("*").alias("n"))
+    usual = months.agg(F.median("n")).first()[0]
+    return months.where(F.col("n") >= F.lit((usual or 0) / 2)).agg(F.last_day(F.max("mes")).cast("string")).first()[0]
 
 
 def forecast_monthly(
     history: DataFrame,
     keys: Sequence[str] = (TAG, "producto_categoria"),
     horizon: int = 3,
-    min_months: int = 3,
 ) -> DataFrame:
-    """Next ``horizon`` months per group: the average of three forecasts, floored at zero.
+    """Next ``horizon`` months per group: the average of up to three forecasts.
 
-    * trend: least-squares line over the monthly history (month index as x);
-    * last: the last month's weight;
-    * seasonal: the weight of the same month a year earlier, when the history has it.
+    * median: the median month, which single months and a thin start do not move;
+    * recent: the mean of the last three months;
+    * seasonal: the same month a year earlier, when the history has it.
 
-    Groups with fewer than ``min_months`` months use their mean instead of the trend.
-    The fit is ordinary mergeable aggregates per group; the seasonal values come from an
-    equi-join of the forecast months (groups x horizon) with the history (groups x
-    months), both bounded by the number of groups and months.
+    On held-out months of the sample data this is closer than the mean of all months or a
+    straight line through them. All values come from one aggregate per group, whose months
+    are few, and an equi-join of the forecast months with the history.
     """
-    t = F.months_between("mes", F.lit("2000-01-01").cast("date")).cast("int")
-    h = history.withColumn("t", t)
-    fit = h.groupBy(*keys).agg(
+    months = F.sort_array(F.collect_list(F.struct("mes", "kilos")), asc=False)
+    fit = history.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_meses"),
         F.max("mes").alias("ultimo_mes"),
-        F.max("t").alias("t_last"),
-        F.avg("kilos").alias("media"),
-        F.max_by("kilos", "mes").alias("kilos_ultimo_mes"),
-        F.regr_slope("kilos", "t").alias("pendiente"),
-        F.regr_intercept("kilos", "t").alias("intercepto"),
+        F.median("kilos").alias("kilos_mediana"),
+        F.slice(months, 1, 3).alias("_recientes"),
     )
-    steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("paso")).withColumn(
-        "mes_objetivo", F.add_months("ultimo_mes", F.col("paso"))
+    recent = F.aggregate("_recientes", F.lit(0.0), lambda total, month: total + month["kilos"]) / F.size("_recientes")
+    steps = (
+        fit.withColumn("kilos_recientes", recent)
+        .select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("paso"))
+        .withColumn("mes_objetivo", F.add_months("ultimo_mes", F.col("paso")))
     )
-    year_before = h.select(
+    year_before = history.select(
         *[F.col(k).alias(f"_y_{k}") for k in keys],
         F.col("mes").alias("_y_mes"),
         F.col("kilos").alias("kilos_mismo_mes_anio_anterior"),
     )
-    on = [F.col(k) == F.col(f"_y_{k}") for k in keys]
+    on = [F.col(k).eqNullSafe(F.col(f"_y_{k}")) for k in keys]
     on.append(F.add_months(F.col("mes_objetivo"), -12) == F.col("_y_mes"))
-    steps = steps.join(year_before, on, "left").drop(*[f"_y_{k}" for k in keys], "_y_mes")
-    use_trend = (F.col("n_meses") >= min_months) & F.col("pendiente").isNotNull()
-    trend = F.when(use_trend, F.col("intercepto") + F.col("pendiente") * (F.col("t_last") + F.col("paso"))).otherwise(
-        F.col("media")
-    )
     seasonal = F.col("kilos_mismo_mes_anio_anterior")
-    parts = F.col("kilos_tendencia") + F.col("kilos_ultimo_mes") + F.coalesce(seasonal, F.lit(0.0))
-    count = F.when(seasonal.isNull(), F.lit(2.0)).otherwise(F.lit(3.0))
-    return (
-        steps.withColumn("kilos_tendencia", trend)
-        .withColumn("kilos_pronostico", F.greatest(parts / count, F.lit(0.0)))
-        .select(
-            *keys,
-            month_key("mes_objetivo").alias("periodo"),
-            "paso",
-            "kilos_pronostico",
-            "kilos_tendencia",
-            "kilos_ultimo_mes",
-            "kilos_mismo_mes_anio_anterior",
-            F.when(seasonal.isNull(), F.lit("tendencia+ultimo")).otherwise(F.lit("tendencia+ultimo+estacional")).alias(
-                "metodo"
-            ),
-            "n_meses",
-        )
+    level = F.col("kilos_mediana") + F.col("kilos_recientes")
+    return steps.join(year_before, on, "left").select(
+        *keys,
+        month_key("mes_objetivo").alias("periodo"),
+        "paso",
+        F.greatest(F.coalesce((level + seasonal) / 3, level / 2), F.lit(0.0)).alias("kilos_pronostico"),
+        "kilos_mediana",
+        "kilos_recientes",
+        "kilos_mismo_mes_anio_anterior",
+        "n_meses",
     )
 
 
@@ -414,9 +417,10 @@ def quality_scorecard(
     share of rows passing each check. Default checks: production time, quality, process,
     product code and a positive weight present."""
     checks = checks or {
+        "fechaproduccion": F.col(date_col).isNotNull(),
         "calidad": F.col("calidad").isNotNull() & (F.col("calidad") != ""),
         "tipoproceso": F.col("tipoproceso").isNotNull() & (F.col("tipoproceso") != ""),
-        "codigoproducto": F.col("codigoproducto").isNotNull(),
+        "codigoproducto": F.col("codigoproducto").isNotNull() & (F.col("codigoproducto") != ""),
         "kilos_positivos": F.col("kilos_netos") > 0,
     }
     n = F.count(F.lit(1))

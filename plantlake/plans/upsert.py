@@ -22,6 +22,8 @@ from plantlake.operators.records import BLOCK, BLOCK_WIDTH, RECORD_KEY, id_block
 from plantlake.plans.production import SILVER_KEEP, silver
 from plantlake.session import shared_dir
 from plantlake.functions.partitions import partition_filter
+from plantlake.operators.quality import assert_loadable
+from plantlake.sources.files import read_labelled
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +59,7 @@ def upsert_latest(
     touched = [(r[TAG], r[BLOCK]) for r in batch.select(TAG, BLOCK).distinct().collect()]
     if not touched:
         return
-    stored = _read_or_none(spark, path, mergeSchema="true")
+    stored = read_labelled(spark, path)
     if stored is not None:
         merged = latest_version(
             stored.where(partition_filter((TAG, BLOCK), touched)).unionByName(batch, allowMissingColumns=True), key, order_col
@@ -80,19 +82,20 @@ def incremental_load(
     block_width: int = BLOCK_WIDTH,
     order_col: str = "fechamodificacion",
 ) -> int:
-    """Load rows modified after each site's high-water mark (and at or before ``upper``
-    when given), normalize them as silver, keep each record's latest row and upsert it.
+    """Load rows modified at or after each site's high-water mark (and at or before
+    ``upper`` when given; a row loaded before changes nothing), normalize them as silver, keep each record's latest row and upsert it.
     The increment is materialized once (checkpoint); its partitions, record count and
     new high-water marks are read from that copy. Returns the records loaded."""
     items = as_items(sources)
     spark = items[0][1].sparkSession
+    assert_loadable(items)
     shared_dir(spark)
     marks = high_water_marks(spark, store)
     filtered = []
     for label, df in items:
         cond = F.lit(True)
         if label in marks and marks[label] is not None:
-            cond = cond & (col(order_col) > F.lit(marks[label]))
+            cond = cond & (col(order_col) >= F.lit(marks[label]))
         if upper is not None:
             cond = cond & (col(order_col) <= F.lit(upper).cast("timestamp_ntz"))
         filtered.append((label, df.where(cond)))

@@ -11,11 +11,14 @@ import logging
 import time
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantlake.functions.dates import month_key
 from plantlake.functions.text import col
+from plantlake.operators.conform import TAG
 
 log = logging.getLogger(__name__)
 
@@ -109,3 +112,14 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a partitioned table with its known schema (no type inference of partition
     values, so 'yyyy-MM' text stays text)."""
     return spark.read.schema(schema).parquet(path)
+
+
+def read_labelled(spark: SparkSession, path: str, label: str = TAG) -> DataFrame | None:
+    """A table partitioned by site label, whose files may differ in columns; None if there
+    is no table. Labels stay text even if they look like numbers."""
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except AnalysisException:
+        return None
+    types = [T.StructField(f.name, T.StringType() if f.name == label else f.dataType) for f in found]
+    return spark.read.schema(T.StructType(types)).parquet(path)

@@ -33,6 +33,7 @@ from plantlake.operators.records import (
     id_block,
     normalize_changes,
 )
+from plantlake.sources.files import read_labelled
 
 log = logging.getLogger(__name__)
 
@@ -49,11 +50,14 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def change_stream(
-    spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parquet change files arriving in ``folder`` (only names matching ``file_glob``,
-    when given) read as a stream, ``files_per_batch`` files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    when given) read as a stream: all waiting files per micro-batch, or at most
+    ``files_per_batch``."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
@@ -173,7 +177,7 @@ def count_changes_per_hour(
             for df, path in ((counts.drop(DAY), deltas), (late.drop(DAY), late_path)):
                 (
                     df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-                    .coalesce(1)
+                    .hint("rebalance")
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .partitionBy(BATCH)
@@ -271,10 +275,12 @@ def apply_change_stream(
     """
     spark = base.sparkSession
     base_path, changes_path, records_path = f"{state}/base", f"{state}/changes", f"{state}/records"
-    if _read_or_none(spark, base_path) is None:
+    ready = f"{state}/ready"
+    # written last: without it an earlier start stopped half-way, and both tables are made again
+    if _read_or_none(spark, ready) is None:
         b = base.withColumn(BLOCK, id_block("idregistro", block_width)).hint("rebalance", TAG, BLOCK)
         b.write.mode("overwrite").partitionBy(TAG, BLOCK).parquet(base_path)
-        stored_base = spark.read.parquet(base_path)
+        stored_base = read_labelled(spark, base_path)
         (
             stored_base.withColumn("_deleted", F.lit(False))
             .hint("rebalance", TAG, BLOCK)
@@ -282,6 +288,7 @@ def apply_change_stream(
             .partitionBy(TAG, BLOCK)
             .parquet(records_path)
         )
+        spark.range(1).write.mode("overwrite").parquet(ready)
     types = {f.name: f.dataType for f in base.schema.fields}
 
     def handler(batch: DataFrame, batch_id: int) -> None:
@@ -292,8 +299,8 @@ def apply_change_stream(
             return
         cond = partition_filter((TAG, BLOCK), touched)
         s = batch.sparkSession
-        start = s.read.parquet(base_path).where(cond)
-        changes = normalize_changes(s.read.parquet(changes_path).where(cond), fields, types)
+        start = read_labelled(s, base_path).where(cond)
+        changes = normalize_changes(read_labelled(s, changes_path).where(cond), fields, types)
         state_df = apply_changes(start.drop(BLOCK), changes, fields, keep_deleted=True)
         (
             state_df.withColumn(BLOCK, id_block("idregistro", block_width))
@@ -309,4 +316,4 @@ def apply_change_stream(
 
 def current_state(spark: SparkSession, state: str) -> DataFrame:
     """Live records of an applied change stream."""
-    return spark.read.parquet(f"{state}/records").where(~F.col("_deleted")).drop("_deleted", BLOCK)
+    return read_labelled(spark, f"{state}/records").where(~F.col("_deleted")).drop("_deleted", BLOCK)

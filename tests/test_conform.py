@@ -190,3 +190,9 @@ def test_schema_validation_reports_and_stops(spark):
     with pytest.raises(ValueError, match="fechaproduccion"):
         assert_loadable([("s1", bad)])
     assert_loadable([("s2", ok)])
+
+
+def test_decimals_that_no_type_holds_stop_the_union(spark):
+    wide = spark.sql("SELECT CAST(repeat('9', 38) AS DECIMAL(38,0)) AS x")
+    with pytest.raises(TypeError, match="x"):
+        union_sources([("a", wide), ("b", spark.sql("SELECT CAST(0.5 AS DECIMAL(38,10)) AS x"))])

@@ -156,6 +156,29 @@ def test_incremental_loads_keep_high_water_marks(spark, tmp, sf0001):
     assert first > 0 and set(marks) == {"chile", "argentina", "peru"}
     assert all(m <= dt.datetime(2025, 6, 30) for m in marks.values())
     assert incremental_load(sources, f"{tmp}/store") > 0
-    assert incremental_load(sources, f"{tmp}/store") == 0
+    # the rows at the high-water marks are read again, which changes nothing
+    assert incremental_load(sources, f"{tmp}/store") < 10
     stored = spark.read.option("mergeSchema", "true").parquet(f"{tmp}/store/records").drop("_bloque")
     assert oracle.diff(stored, oracle.duck(sf0001), LATEST_RECORD_VERSION_SQL) == ""
+
+
+def test_incremental_load_of_equal_times_and_numeric_labels(spark, tmp):
+    from plantlake.plans.upsert import incremental_load
+    from plantlake.sources.files import read_labelled
+
+    schema = "idregistro bigint, fechaproduccion timestamp_ntz, calidad string, tipoproceso string, fechamodificacion timestamp_ntz"
+    time = dt.datetime(2026, 1, 1)
+    first = [(1, time, "p", "x", time)]
+    incremental_load([("007", spark.createDataFrame(first, schema))], f"{tmp}/s")
+    incremental_load([("007", spark.createDataFrame([*first, (2, time, "p", "x", time)], schema))], f"{tmp}/s")
+    found = read_labelled(spark, f"{tmp}/s/records").select("origen_datos", "idregistro").collect()
+    assert sorted(map(tuple, found)) == [("007", 1), ("007", 2)]
+
+
+def test_changes_of_absent_records(spark):
+    from plantlake.operators.records import changes_of_absent_records
+
+    events = [("a", 1, op, dt.datetime(2026, 1, k + 1), k) for k, op in enumerate("UDUIUDD")] + [("a", 2, "U", dt.datetime(2026, 1, 1), 9)]
+    changes = spark.createDataFrame(events, "origen_datos string, idregistro bigint, operacion string, fecha_cambio timestamp_ntz, cambio_id bigint")
+    records = spark.createDataFrame([("a", 1, True)], "origen_datos string, idregistro bigint, _in_base boolean")
+    assert sorted(r.cambio_id for r in changes_of_absent_records(changes, records).collect()) == [2, 6, 9]

@@ -131,3 +131,15 @@ def test_compacted_hourly_counts_equal_the_batch_result(spark, tmp):
     assert got == sorted(map(tuple, counts.drop(DAY).collect()))
     assert compact_hourly(spark, f"{tmp}/state") is not None
     assert sorted(map(tuple, hourly_result(spark, f"{tmp}/state").collect())) == got
+
+
+def test_start_after_a_stop_during_setup(spark, tmp):
+    """Only a part of the starting records was written when the first start stopped."""
+    base, feed = made_up_feed(6, changes=40)
+    b = spark.createDataFrame(base, BASE_SCHEMA)
+    b.limit(2).withColumn("_bloque", F.lit(0).cast("bigint")).write.partitionBy("origen_datos", "_bloque").parquet(f"{tmp}/state/base")
+    for folder in feed_in_parts(spark, tmp, feed, 2):
+        apply_change_stream(stream_of(spark, folder), b, f"{tmp}/state", f"{tmp}/ckpt", block_width=4)
+    got = sorted(map(tuple, current_state(spark, f"{tmp}/state").select(*b.columns).collect()))
+    want = apply_changes(b, normalize_changes(spark.createDataFrame(feed, CHANGE_SCHEMA)))
+    assert got == sorted(map(tuple, want.select(*b.columns).collect()))
