@@ -183,8 +183,7 @@ def weight_outliers(
     group. Medians are one row per group (sites x categories), broadcast back."""
     w = F.col(weight_col)
     med = exact_group_median(gold.where(w > 0), keys, weight_col)
-    med = med.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "mediana_exacta")
-    same = [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in keys]
+    joined = gold.join(med, list(keys), "inner")
     limit = F.col("mediana_exacta") * F.lit(factor).cast("decimal(10,0)" if float(factor).is_integer() else "double")
     return joined.where(F.col(weight_col) > limit).drop("mediana_exacta")
 
