@@ -8,8 +8,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.jobs.sql import SILVER_ROWS_SQL
+from plantlake.jobs.sql import CALIDAD2_SQL, PRODUCTO_CATEGORIA_SQL, SILVER_ROWS_SQL
 from plantlake.operators.conform import TAG
+from plantlake.operators.features import production_features as production_features_op
+from plantlake.operators.features import restated_months as restated_months_op
 from plantlake.operators.quality import duplicate_report as duplicate_report_op
 from plantlake.operators.quality import sample_records
 from plantlake.operators.reporting import late_corrections as late_corrections_op
@@ -23,11 +25,12 @@ from plantlake.operators.records import (
     dedupe_exact,
     latest_version,
     normalize_changes,
+    version_history,
 )
-from plantlake.plans.production import silver
+from plantlake.plans.production import prepare_production, silver
 from plantlake.plans.upsert import incremental_load
 from plantlake.session import scratch
-from plantlake.sources.files import read_labelled
+from plantlake.sources.files import read_labelled, scan_parquet, write_parquet
 from plantlake.sources.sites import ingest_sources, read_table
 
 log = logging.getLogger(__name__)
@@ -75,6 +78,77 @@ WHERE rn = 1
 """
 
 
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each record with the interval in which it was current."""
+    return version_history(_silver(spark, data_dir))
+
+
+RECORD_HISTORY_SQL = f"""
+SELECT *, fechamodificacion AS valid_from,
+  lead(fechamodificacion) OVER (PARTITION BY origen_datos, idregistro ORDER BY fechamodificacion) AS valid_to
+FROM (SELECT DISTINCT * FROM ({SILVER_ROWS_SQL}) s) d
+"""
+
+
+def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's weight per site has moved since it was closed on the 15th of
+    the following month."""
+    rows = silver(ingest_sources(spark, data_dir), drop_empty=False)
+    return restated_months_op(version_history(rows.select(*RECORD_KEY, "fechamodificacion", "fechaproduccion", "kilos_netos")))
+
+
+RESTATED_MONTHS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM ({SILVER_ROWS_SQL}) x),
+months AS (SELECT DISTINCT date_trunc('month', fechaproduccion) AS mes FROM s WHERE fechaproduccion IS NOT NULL),
+seen AS (
+  SELECT m.mes, s.*, row_number() OVER (PARTITION BY m.mes, origen_datos, idregistro ORDER BY fechamodificacion DESC) AS rn
+  FROM months m JOIN s ON s.fechamodificacion <= m.mes + INTERVAL 1 MONTH + INTERVAL 14 DAY),
+now AS (SELECT *, row_number() OVER (PARTITION BY origen_datos, idregistro ORDER BY fechamodificacion DESC) AS rn FROM s),
+both_sides AS (
+  SELECT origen_datos, mes, 1 AS r, kilos_netos AS kr, 0 AS c, NULL AS kc
+  FROM seen WHERE rn = 1 AND date_trunc('month', fechaproduccion) = mes
+  UNION ALL
+  SELECT origen_datos, date_trunc('month', fechaproduccion), 0, NULL, 1, kilos_netos
+  FROM now WHERE rn = 1 AND fechaproduccion IS NOT NULL)
+SELECT origen_datos, strftime(mes, '%Y-%m') AS periodo, sum(r) AS n_reported, coalesce(sum(kr), 0) AS kilos_reported,
+  sum(c) AS n_current, coalesce(sum(kc), 0) AS kilos_current, coalesce(sum(kc), 0) - coalesce(sum(kr), 0) AS kilos_change
+FROM both_sides GROUP BY 1, 2
+"""
+
+
+def production_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily features per site and product category for production models, written as
+    Parquet and read back."""
+    gold = prepare_production(ingest_sources(spark, data_dir), drop_empty=False)
+    columns = [*RECORD_KEY, "fechamodificacion", "fechaproduccion", "producto_categoria", "calidad2", "kilos_netos"]
+    path = f"{scratch(spark, 'features')}/features"
+    write_parquet(production_features_op(version_history(gold.select(*columns))), path)
+    return scan_parquet(spark, path)
+
+
+PRODUCTION_FEATURES_SQL = f"""
+WITH v AS (
+  SELECT origen_datos, {PRODUCTO_CATEGORIA_SQL} AS producto_categoria, {CALIDAD2_SQL} AS calidad2, kilos_netos,
+    CAST(fechaproduccion AS DATE) AS dia, valid_from, valid_to FROM ({RECORD_HISTORY_SQL}) h),
+now AS (SELECT * FROM v WHERE valid_to IS NULL AND dia IS NOT NULL),
+days AS (
+  SELECT origen_datos, producto_categoria,
+    CAST(unnest(generate_series(min(dia), (SELECT max(dia) FROM now), INTERVAL 1 DAY)) AS DATE) AS fecha
+  FROM now GROUP BY 1, 2),
+known AS (
+  SELECT d.origen_datos, d.producto_categoria, d.fecha, sum(kilos_netos) FILTER (WHERE dia >= fecha - 7) AS k7,
+    sum(kilos_netos) AS k28, count(*) FILTER (WHERE calidad2 = 'premium') / count(*) AS premium, count(DISTINCT dia) AS n
+  FROM days d JOIN v ON v.origen_datos = d.origen_datos AND v.producto_categoria = d.producto_categoria
+    AND dia BETWEEN fecha - 28 AND fecha - 1 AND valid_from <= fecha AND (valid_to IS NULL OR valid_to > fecha)
+  GROUP BY 1, 2, 3),
+target AS (SELECT origen_datos, producto_categoria, dia AS fecha, sum(kilos_netos) AS k FROM now GROUP BY 1, 2, 3)
+SELECT origen_datos, producto_categoria, fecha, coalesce(k, 0) AS kilos_dia, coalesce(k7, 0) AS kilos_7d,
+  coalesce(k28, 0) AS kilos_28d, premium AS premium_28d, coalesce(n, 0) AS dias_28d
+FROM days LEFT JOIN target USING (origen_datos, producto_categoria, fecha)
+  LEFT JOIN known USING (origen_datos, producto_categoria, fecha)
+"""
+
+
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated rows and multi-version records per site in the raw extracts."""
     return duplicate_report_op(ingest_sources(spark, data_dir), row_key=COPY_KEY)
@@ -122,7 +196,7 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records merged with the change feed (inserts, partial updates, deletes).
 
-    One aggregate computes every record's final state, which is written once. Updates and
+    Every record's final state is computed and written once. Updates and
     deletes of records that did not exist at their time change nothing; their number is
     logged. The live records are returned.
     """

@@ -4,6 +4,8 @@ and the full refresh. Each writes under a fresh folder of the shared folder name
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from plantlake.operators.enrich import FISH_PROCESSING_RULES, ProductionRules, e
 from plantlake.operators.quality import assert_loadable
 from plantlake.operators.records import latest_version
 from plantlake.plans.production import prepare_production, silver
+from plantlake.operators.reporting import reclassified
 from plantlake.plans.refresh import refresh_all as refresh_all_plan
+from plantlake.plans.star import publish_star, star_report
 from plantlake.session import scratch
 from plantlake.sources.files import (
     overwrite_partitions as overwrite_partitions_op,
@@ -61,6 +65,69 @@ def enrich_silver(spark: SparkSession, data_dir: str, rules: ProductionRules = F
 ENRICH_SILVER_SQL = GOLD_ROWS_SQL
 
 
+# Reception is a process of its own, blank certifications count as unknown, TRIM B is a
+# category, and smoked trim E has its factor under the full spelling too.
+REVISED_RULES = replace(
+    FISH_PROCESSING_RULES,
+    process_rules=(("equals", "recepcion", "recepcion"), *FISH_PROCESSING_RULES.process_rules),
+    certification_map={**FISH_PROCESSING_RULES.certification_map, "": "desconocido"},
+    categories=tuple(
+        each
+        for category in FISH_PROCESSING_RULES.categories
+        for each in ([category, ("TRIM B", ("trim b",))] if category[0] == "TRIM A" else [category])
+    ),
+    yield_factors={**FISH_PROCESSING_RULES.yield_factors, "filete trim e ahumado congelado": 0.55},
+)
+
+
+def republish_with_changed_rules(
+    spark: SparkSession,
+    data_dir: str,
+    rules: ProductionRules = REVISED_RULES,
+    earlier_rules: ProductionRules = FISH_PROCESSING_RULES,
+) -> DataFrame:
+    """Gold published under ``earlier_rules`` and replaced by gold under ``rules``; every
+    reclassification with its rows and weight."""
+    base = scratch(spark, "republish")
+    write_parquet(silver(loadable_sources(spark, data_dir)), f"{base}/silver")
+    rows = scan_parquet(spark, f"{base}/silver")
+    for each in (earlier_rules, rules):
+        publish_tables({"gold": enrich_production(rows, each)}, f"{base}/publish")
+    return reclassified(rows, earlier_rules, rules)
+
+
+REPUBLISH_WITH_CHANGED_RULES_SQL = f"""
+WITH g AS ({GOLD_ROWS_SQL}),
+c AS (
+  SELECT origen_datos, 'tipoproceso2' AS columna, tipoproceso2 AS valor_anterior, 'recepcion' AS valor_nuevo, kilos_netos
+  FROM g WHERE tipoproceso = 'recepcion'
+  UNION ALL SELECT origen_datos, 'bap2', bap2, 'desconocido', kilos_netos FROM g WHERE bap = ''
+  UNION ALL SELECT origen_datos, 'producto_categoria', producto_categoria, 'TRIM B', kilos_netos
+  FROM g WHERE contains(producto, 'trim b') AND producto_categoria NOT IN ('TRIM A', 'TRIM C', 'TRIM D', 'TRIM E')
+  UNION ALL SELECT origen_datos, 'factor_rendimiento', CAST(factor_rendimiento AS VARCHAR), '0.55', kilos_netos
+  FROM g WHERE presentacionmp = 'filete trim e ahumado congelado')
+SELECT origen_datos, columna, valor_anterior, valor_nuevo, count(*) AS n_rows, sum(kilos_netos) AS kilos_netos
+FROM c GROUP BY 1, 2, 3, 4
+"""
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str, rules: ProductionRules = FISH_PROCESSING_RULES) -> DataFrame:
+    """Gold published as one fact table and five dimensions; members and facts of each."""
+    base = f"{scratch(spark, 'star')}/bi"
+    publish_star(prepare_production(loadable_sources(spark, data_dir), rules), base)
+    return star_report(spark, base)
+
+
+PUBLISH_STAR_SCHEMA_SQL = f"""
+WITH g AS ({GOLD_ROWS_SQL}), n AS (SELECT count(*) AS n FROM g)
+SELECT 'calidad' AS dimension, (SELECT count(*) FROM (SELECT DISTINCT calidad, calidad2 FROM g)) AS n_members, n AS n_facts FROM n
+UNION ALL SELECT 'proceso', (SELECT count(*) FROM (SELECT DISTINCT tipoproceso, tipoproceso2 FROM g)), n FROM n
+UNION ALL SELECT 'certificacion', (SELECT count(*) FROM (SELECT DISTINCT bap, bap2 FROM g)), n FROM n
+UNION ALL SELECT 'producto', (SELECT count(*) FROM (SELECT DISTINCT producto, producto_categoria FROM g)), n FROM n
+UNION ALL SELECT 'presentacion', (SELECT count(*) FROM (SELECT DISTINCT presentacionmp, factor_rendimiento FROM g)), n FROM n
+"""
+
+
 def land_raw_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows landed as Parquet partitioned by site and production month."""
     rows = with_period(silver(loadable_sources(spark, data_dir)))

@@ -4,8 +4,11 @@ available input and returning its result table read back."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plantlake.functions.rules import categorize_keywords
 from plantlake.jobs.records import current_records
+from plantlake.operators.enrich import FISH_PROCESSING_RULES, ProductionRules
 from plantlake.session import scratch
 from plantlake.sources.sites import table_path
 from plantlake.streaming.changes import (
@@ -16,6 +19,8 @@ from plantlake.streaming.changes import (
     current_state,
     hourly_result,
     land_changes,
+    monthly_sums,
+    monthly_totals,
     read_landed,
 )
 
@@ -67,3 +72,18 @@ def stream_apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     state = scratch(spark, "apply-stream")
     apply_change_stream(_feed(spark, data_dir), current_records(spark, data_dir), state, f"{state}/checkpoint")
     return current_state(spark, state)
+
+
+def stream_monthly_totals(spark: SparkSession, data_dir: str, rules: ProductionRules = FISH_PROCESSING_RULES) -> DataFrame:
+    """Records and weight per site, month and product category, kept current while the
+    change feed streams in; every batch renews only the blocks of records it touches."""
+    state = scratch(spark, "monthly-totals")
+    category = categorize_keywords(F.col("producto"), rules.categories, rules.default_category)
+    apply_change_stream(
+        _feed(spark, data_dir),
+        current_records(spark, data_dir),
+        state,
+        f"{state}/checkpoint",
+        summarize=lambda records: monthly_sums(records, category),
+    )
+    return monthly_totals(spark, state)

@@ -1,8 +1,8 @@
 """Record versions: exact duplicates, the current version of each record, the state
 at a past instant, and merging a change feed of inserts, partial updates and deletes.
 
-Each is one grouped aggregate keyed by record, using ``max_by`` so that map-side
-partial aggregation combines the versions of a hot record before the shuffle.
+Versions are thinned out before the shuffle, so that a record with very many versions
+sends one row per task.
 """
 
 from __future__ import annotations
@@ -44,11 +44,22 @@ def latest_version(
     df: DataFrame, key: Sequence[str] = RECORD_KEY, order_col: str = "fechamodificacion"
 ) -> DataFrame:
     """One row per record: its row with the greatest ``order_col``."""
-    others = [c for c in df.columns if c not in key]
-    row = F.max_by(F.struct(*[col(c) for c in others]), col(order_col))
-    return df.groupBy(*[col(k) for k in key]).agg(row.alias("_r")).select(
-        *key, *[F.col("_r")[c].alias(c) for c in others]
-    ).select(*df.columns)
+    newest = Window.partitionBy(*[col(k) for k in key]).orderBy(col(order_col).desc())
+    return df.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).select(*[col(c) for c in df.columns])
+
+
+def version_history(
+    df: DataFrame, key: Sequence[str] = RECORD_KEY, order_col: str = "fechamodificacion"
+) -> DataFrame:
+    """Every distinct version of each record with the interval in which it was current.
+
+    ``valid_from`` (included) is the version's ``order_col``, ``valid_to`` (excluded) that
+    of the record's next version, NULL for the newest. Rows equal in key and
+    ``order_col`` are copies, of which one stays.
+    """
+    following = F.lead(col(order_col)).over(Window.partitionBy(*[col(k) for k in key]).orderBy(col(order_col)))
+    rows = df.withColumns({"valid_from": col(order_col), "valid_to": following})
+    return rows.where(F.col("valid_to").isNull() | (F.col("valid_to") != F.col("valid_from")))
 
 
 def as_of(
@@ -102,49 +113,33 @@ def apply_changes(
 ) -> DataFrame:
     """Final state of every record after replaying normalized changes on ``base``.
 
-    Per record, events are ordered base first, then by (fecha_cambio, cambio_id). 'I'
-    replaces the record, 'U' on a present record replaces the fields whose new value is
-    not NULL, 'D' removes it. The state is found with one aggregate: the record exists
-    when its last I/D event (base counts as I) is an I; each field is the value of the
-    last event among I, D and the U's carrying that field; the modification time is the
-    time of the last event.
+    Changes apply in order of (fecha_cambio, cambio_id). 'I' replaces the record, 'U' on a
+    present record replaces the fields whose new value is not NULL, 'D' removes it. One
+    aggregate over the changes alone finds, per record, the last insert or delete and each
+    field's last value since; the starting records, one row each, join it on their key.
+    ``keep_deleted`` also returns absent records, marked ``_deleted``, and ``diagnostics``
+    adds ``_in_base``, whether the record was in ``base``.
     """
-    order = F.struct(F.col("_is_change"), F.col("fecha_cambio"), F.col("cambio_id"))
-    base_events = base.select(
-        *[col(k) for k in key],
-        F.lit("I").alias("operacion"),
-        col(modified_col).alias("fecha_cambio"),
-        F.lit(None).cast("bigint").alias("cambio_id"),
-        F.lit(0).alias("_is_change"),
-        *[col(f) for f in fields],
+    order = F.struct("fecha_cambio", "cambio_id")
+    reset = F.col("operacion").isin("I", "D")
+    typed = changes.withColumns({f: col(f).cast(base.schema[f].dataType) for f in fields})
+    changed = typed.groupBy(*[col(k) for k in key]).agg(
+        F.max_by("operacion", F.when(reset, order)).alias("_last_reset"),
+        F.max("fecha_cambio").alias("_changed"),
+        *[F.max_by(col(f), F.when(reset | col(f).isNotNull(), order)).alias(f"_new_{f}") for f in fields],
     )
-    change_events = changes.select(
-        *[col(k) for k in key],
-        "operacion",
-        "fecha_cambio",
-        "cambio_id",
-        F.lit(1).alias("_is_change"),
-        *[col(f).cast(base.schema[f].dataType).alias(f) for f in fields],
+    start = base.select(*[col(k) for k in key], *[col(f) for f in fields], col(modified_col), F.lit(True).alias("_in_base"))
+    untouched = F.col("_last_reset").isNull()
+    in_base = F.coalesce("_in_base", F.lit(False))
+    state = start.join(changed, list(key), "full_outer").select(
+        *key,
+        *[F.when(untouched, F.coalesce(f"_new_{f}", col(f))).otherwise(F.col(f"_new_{f}")).alias(f) for f in fields],
+        F.coalesce("_changed", col(modified_col)).alias(modified_col),
+        F.when(untouched, ~in_base).otherwise(F.col("_last_reset") == "D").alias("_deleted"),
+        *([in_base.alias("_in_base")] if diagnostics else []),
     )
-    events = base_events.unionByName(change_events).withColumn("_o", order)
-    reset = F.col("operacion").isin("I", "D")
-    aggs = [
-        F.max_by("operacion", F.when(reset, F.col("_o"))).alias("_last_reset"),
-        F.max_by("fecha_cambio", F.col("_o")).alias(modified_col),
-    ]
-    for f in fields:
-        carries = reset | col(f).isNotNull()
-        aggs.append(F.max_by(col(f), F.when(carries, F.col("_o"))).alias(f))
-    extra = []
-    if diagnostics:
-        aggs.append(F.max(F.col("_is_change") == 0).alias("_in_base"))
-        extra = ["_in_base"]
-    state = events.groupBy(*[col(k) for k in key]).agg(*aggs)
-    live = F.coalesce(F.col("_last_reset") == "I", F.lit(False))
-    if keep_deleted:
-        # absent records stay as tombstones, for stores that replace whole partitions
-        return state.select(*key, *fields, modified_col, (~live).alias("_deleted"), *extra)
-    return state.where(live).select(*key, *fields, modified_col, *extra)
+    # absent records stay as tombstones, for stores that replace whole partitions
+    return state if keep_deleted else state.where(~F.col("_deleted")).drop("_deleted")
 
 
 def changes_of_absent_records(changes: DataFrame, records: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:

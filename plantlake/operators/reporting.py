@@ -8,7 +8,6 @@ Windows only run over pre-aggregated rows bounded by calendar days or distinct v
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,23 +17,13 @@ from plantlake.functions.dates import month_key
 from plantlake.functions.text import clean_text
 from plantlake.operators.calendar import site_day_grid
 from plantlake.operators.conform import TAG, Sources, as_items
+from plantlake.operators.enrich import ProductionRules, derivations
 
 
 def _dec_zero(type_name: str) -> Column:
     return F.lit(0).cast(type_name)
 
 
-# Most (day, site) rows a calendar-bounded aggregate may have to be broadcast.
-GRID_BROADCAST_MAX_ROWS = 5_000_000
-
-
-def _grid_side(df: DataFrame, sites: Sequence[str], start: str, end: str) -> DataFrame:
-    """Broadcast an aggregate keyed by (day, site) of one calendar when the calendar
-    bounds its size below ``GRID_BROADCAST_MAX_ROWS``; otherwise leave it to a shuffle."""
-    days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
-    return F.broadcast(df) if days * max(len(sites), 1) <= GRID_BROADCAST_MAX_ROWS else df
-
-
 def filter_period(
     df: DataFrame, date_col: str, start: str, end: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -55,9 +44,8 @@ def daily_by_site(
 ) -> DataFrame:
     """Rows and weight per calendar day and site, days without production as zero.
 
-    The aggregate has at most days x sites rows (dates outside the calendar are
-    filtered first), so it is broadcast onto the generated calendar grid when that
-    product is small.
+    The aggregate has at most days x sites rows, since dates outside the calendar are
+    filtered first.
     """
     d = F.col(date_col)
     daily = (
@@ -66,7 +54,7 @@ def daily_by_site(
         .agg(F.count(F.lit(1)).alias("n"), F.sum(weight_col).alias("k"))
     )
     grid = site_day_grid(gold.sparkSession, sites, start, end, tag)
-    return grid.join(_grid_side(daily, sites, start, end), ["fecha", tag], "left").select(
+    return grid.join(daily, ["fecha", tag], "left").select(
         "fecha",
         tag,
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"),
@@ -90,7 +78,7 @@ def production_gaps(
         .distinct()
     )
     grid = site_day_grid(gold.sparkSession, sites, start, end, tag)
-    return grid.join(_grid_side(seen, sites, start, end), ["fecha", tag], "left_anti").select(tag, "fecha")
+    return grid.join(seen, ["fecha", tag], "left_anti").select(tag, "fecha")
 
 
 def running_total_ytd(
@@ -144,30 +132,39 @@ def lot_summary(gold: DataFrame, lot_col: str = "lote", tag: str = TAG) -> DataF
     )
 
 
+RANGES_PER_E = 50
+"""Ranges of values per factor e when a median is searched."""
+
+
 def exact_group_median(df: DataFrame, keys: Sequence[str], value_col: str) -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values for an even
     count), NULLs ignored.
 
-    Values are first counted per (group, value): map-side combining collapses hot groups,
-    so no task ever holds a group's raw rows. A running sum over the sorted distinct
-    values of each group then locates the middle ranks.
+    Values are counted per group and value first, then per range of values, each about 2%
+    wide. The ranges' totals tell which of them hold the middle ranks, and only the values
+    inside those are ranked, so no task orders all values of a large group.
     """
     v = F.col(value_col)
     counts = df.where(v.isNotNull()).groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    w_run = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*keys)
-    ranked = counts.select(
-        *keys,
-        "_v",
-        (F.sum("_c").over(w_run) - F.col("_c")).alias("_before"),
-        F.sum("_c").over(w_run).alias("_upto"),
-        F.sum("_c").over(w_all).alias("_n"),
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    picked = ranked.where(
-        ((F.col("_before") < lo) & (F.col("_upto") >= lo)) | ((F.col("_before") < hi) & (F.col("_upto") >= hi))
+    value = F.col("_v").cast("double")
+    counts = counts.withColumn("_range", F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_E).cast("int"))
+
+    def middle(rows: DataFrame, inside: Sequence[str], order: str, before: Column) -> DataFrame:
+        """Rows that hold one of the two middle ranks of their group."""
+        upto = Window.partitionBy(*inside).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = rows.withColumn("_upto", before + F.sum("_c").over(upto)).withColumn("_before", F.col("_upto") - F.col("_c"))
+        ranks = [F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)]
+        low, high = [(F.col("_before") < rank) & (F.col("_upto") >= rank) for rank in ranks]
+        return ranked.where(low | high)
+
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_c"))
+    ranges = ranges.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
+    wanted = middle(ranges, keys, "_range", F.lit(0)).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_range").alias("_k_range"), "_n", F.col("_before").alias("_below")
     )
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    inside = counts.join(wanted, [*same, F.col("_range") == F.col("_k_range")])
+    picked = middle(inside, [*keys, "_range"], "_v", F.col("_below"))
     return picked.groupBy(*keys).agg(((F.min("_v") + F.max("_v")) / 2).alias("mediana_exacta")).select(
         *keys, "mediana_exacta", F.col("mediana_exacta").cast("double").alias("mediana")
     )
@@ -180,7 +177,7 @@ def weight_outliers(
     weight_col: str = "kilos_netos",
 ) -> DataFrame:
     """Rows whose weight exceeds ``factor`` times the median positive weight of their
-    group. Medians are one row per group (sites x categories), broadcast back."""
+    group."""
     w = F.col(weight_col)
     med = exact_group_median(gold.where(w > 0), keys, weight_col)
     joined = gold.join(med, list(keys), "inner")
@@ -360,13 +357,12 @@ def monthly_kpis(
 ) -> DataFrame:
     """Monthly indicators per site and product category on the calendar's months.
 
-    Gold rows join the calendar on their production date (the calendar has one row per
-    day, so it is broadcast); rows off the calendar are left out. Per month and group:
+    Gold rows join the calendar on their production date (one row per day); rows off the calendar are left out. Per month and group:
     rows, net weight, premium and reprocess shares, the raw-material weight implied by
     the standard yield factors (weight / factor, over rows that have one) and the rows
     without a factor.
     """
-    days = F.broadcast(calendar.select(F.col("fecha"), F.col("año_mes"), F.col("orden_mensual")))
+    days = calendar.select("fecha", "año_mes", "orden_mensual")
     joined = gold.join(days, gold[date_col] == days["fecha"], "inner")
     w = F.col(weight_col)
     n = F.count(F.lit(1))
@@ -428,3 +424,21 @@ def quality_scorecard(
         n.alias("n_rows"),
         *[F.try_divide(F.count_if(F.coalesce(cond, F.lit(False))), n).alias(f"ok_{name}") for name, cond in checks.items()],
     )
+
+
+def reclassified(silver: DataFrame, before: ProductionRules, after: ProductionRules, tag: str = TAG) -> DataFrame:
+    """Rows and weight per site and derived column whose value differs between two rule
+    sets, by old and new value (as text). NULL is a value of its own. Equal rule sets give
+    no rows; a row that changes in two columns counts under both."""
+    old, new = derivations(silver.columns, before), derivations(silver.columns, after)
+    values = [
+        F.struct(F.lit(name).alias("columna"), old[name].cast("string").alias("valor_anterior"), new[name].cast("string").alias("valor_nuevo"))
+        for name in old
+        if name not in silver.columns
+    ]
+    changed = F.filter(F.array(*values), lambda v: ~v["valor_anterior"].eqNullSafe(v["valor_nuevo"]))
+    return (
+        silver.select(tag, "kilos_netos", F.explode(changed).alias("v"))
+        .groupBy(tag, "v.columna", "v.valor_anterior", "v.valor_nuevo")
+        .agg(F.count("*").alias("n_rows"), F.sum("kilos_netos").cast("decimal(23,3)").alias("kilos_netos"))
+    )

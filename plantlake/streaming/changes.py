@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plantlake.functions.dates import month_key
 from plantlake.functions.partitions import partition_filter
 from plantlake.operators.conform import TAG
 from plantlake.operators.records import (
@@ -33,7 +34,7 @@ from plantlake.operators.records import (
     id_block,
     normalize_changes,
 )
-from plantlake.sources.files import read_labelled
+from plantlake.sources.files import overwrite_partitions, read_labelled
 
 log = logging.getLogger(__name__)
 
@@ -262,6 +263,7 @@ def apply_change_stream(
     block_width: int = BLOCK_WIDTH,
     fields: Sequence[str] = CHANGE_FIELDS,
     every: str | None = None,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery | None:
     """Apply a change stream to the starting records ``base``.
 
@@ -272,10 +274,19 @@ def apply_change_stream(
     records, so a batch rewrites few blocks, each of bounded size. Deleted records are
     kept as tombstones (``_deleted``) so a partition whose records were all deleted is
     still replaced.
+
+    ``summarize`` makes a summary of records that is kept current in ``<state>/summary``:
+    it gets the records of the partitions a batch touched, tombstones included, and must
+    return rows with their site and block for each of those partitions.
     """
     spark = base.sparkSession
     base_path, changes_path, records_path = f"{state}/base", f"{state}/changes", f"{state}/records"
     ready = f"{state}/ready"
+
+    def store_summary(records: DataFrame) -> None:
+        if summarize:
+            overwrite_partitions(summarize(records), f"{state}/summary", (TAG, BLOCK))
+
     # written last: without it an earlier start stopped half-way, and both tables are made again
     if _read_or_none(spark, ready) is None:
         b = base.withColumn(BLOCK, id_block("idregistro", block_width)).hint("rebalance", TAG, BLOCK)
@@ -288,6 +299,7 @@ def apply_change_stream(
             .partitionBy(TAG, BLOCK)
             .parquet(records_path)
         )
+        store_summary(read_labelled(spark, records_path))
         spark.range(1).write.mode("overwrite").parquet(ready)
     types = {f.name: f.dataType for f in base.schema.fields}
 
@@ -310,6 +322,7 @@ def apply_change_stream(
             .partitionBy(TAG, BLOCK)
             .parquet(records_path)
         )
+        store_summary(read_labelled(s, records_path).where(cond))
 
     return run_to_end(source, handler, checkpoint, every)
 
@@ -317,3 +330,25 @@ def apply_change_stream(
 def current_state(spark: SparkSession, state: str) -> DataFrame:
     """Live records of an applied change stream."""
     return read_labelled(spark, f"{state}/records").where(~F.col("_deleted")).drop("_deleted", BLOCK)
+
+
+# --- monthly totals ---------------------------------------------------------------------
+
+
+def monthly_sums(records: DataFrame, category: F.Column) -> DataFrame:
+    """Live records and their weight per site, block, production month and category. A
+    group whose records were all deleted stays with 0 records, so that it replaces what
+    was stored for it."""
+    live = ~F.col("_deleted")
+    return records.groupBy(
+        TAG, BLOCK, month_key(F.col("fechaproduccion")).alias("periodo"), category.alias("producto_categoria")
+    ).agg(F.count_if(live).alias("n_records"), F.sum(F.when(live, F.col("kilos_netos"))).cast("decimal(23,3)").alias("kilos_netos"))
+
+
+def monthly_totals(spark: SparkSession, state: str) -> DataFrame:
+    """Totals per site, production month and category of a change stream that keeps
+    :func:`monthly_sums` as its summary."""
+    sums = read_labelled(spark, f"{state}/summary").where("n_records > 0")
+    return sums.groupBy(TAG, "periodo", "producto_categoria").agg(
+        F.sum("n_records").alias("n_records"), F.sum("kilos_netos").cast("decimal(23,3)").alias("kilos_netos")
+    )
