@@ -172,6 +172,14 @@ def _cut(window: int):
     return run
 
 
+def _untouched(text: str) -> Column:
+    """The result for a text that repeats nothing: all its words."""
+    words = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    spaces = F.length(words) - F.length(F.translate(words, " ", ""))
+    n_words = F.when(words == "", 0).otherwise(spaces + 1).cast("bigint")
+    return F.struct(words.alias("text"), n_words.alias("n_words"), F.lit(0).cast("bigint").alias("n_removed"))
+
+
 def remove_repeated_passages(documents: DataFrame, window: int = 50, result: str = "kept") -> DataFrame:
     """The documents with a struct column ``result``: text (words kept, joined by one
     space), n_words and n_removed.
@@ -188,11 +196,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, result: str
     id_column, version_column = "__passage_id", "__passage_version"
     found = found.withColumnsRenamed({"id": id_column, "version": version_column, "starts": "__starts", "whole": "__whole"})
     rows = documents.withColumns({id_column: key["id"], version_column: key["version"]})
+    # only texts that repeat something are sent to Python
+    repeats = F.col("__whole").isNotNull()
     cut: Column = F.arrow_udf(_cut(window), "struct<text:string,n_words:bigint,n_removed:bigint>")(
-        F.col("text"), F.col("__starts"), F.coalesce("__whole", F.lit(False))
+        F.when(repeats, F.col("text")), F.col("__starts"), F.coalesce("__whole", F.lit(False))
     )
     joined = rows.join(found, [id_column, version_column], "left")
-    return joined.select(*documents.columns, cut.alias(result))
+    return joined.select(*documents.columns, F.when(repeats, cut).otherwise(_untouched("text")).alias(result))
 
 
 def deduplicate_passages(documents: DataFrame) -> DataFrame:
