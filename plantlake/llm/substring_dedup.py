@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.llm.words import Words, find_words, pieces, window_hashes
@@ -172,14 +172,6 @@ def _cut(window: int):
     return run
 
 
-def _untouched(text: str) -> Column:
-    """The result for a text that repeats nothing: all its words."""
-    words = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
-    spaces = F.length(words) - F.length(F.translate(words, " ", ""))
-    n_words = F.when(words == "", 0).otherwise(spaces + 1).cast("bigint")
-    return F.struct(words.alias("text"), n_words.alias("n_words"), F.lit(0).cast("bigint").alias("n_removed"))
-
-
 def remove_repeated_passages(documents: DataFrame, window: int = 50, result: str = "kept") -> DataFrame:
     """The documents with a struct column ``result``: text (words kept, joined by one
     space), n_words and n_removed.
@@ -196,13 +188,23 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, result: str
     id_column, version_column = "__passage_id", "__passage_version"
     found = found.withColumnsRenamed({"id": id_column, "version": version_column, "starts": "__starts", "whole": "__whole"})
     rows = documents.withColumns({id_column: key["id"], version_column: key["version"]})
-    # only texts that repeat something are sent to Python
+    joined = rows.join(found, [id_column, version_column], "left")
+    # only texts that repeat something are sent to Python; the others keep all their words
     repeats = F.col("__whole").isNotNull()
-    cut: Column = F.arrow_udf(_cut(window), "struct<text:string,n_words:bigint,n_removed:bigint>")(
-        F.when(repeats, F.col("text")), F.col("__starts"), F.coalesce("__whole", F.lit(False))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    # called nondeterministic so that Spark runs it once, however often the result is used
+    cut = F.arrow_udf(_cut(window), "struct<text:string,n_words:bigint,n_removed:bigint>").asNondeterministic()
+    joined = joined.withColumn("__words", F.when(~repeats, words)).withColumn(
+        "__cut", cut(F.when(repeats, F.col("text")), F.col("__starts"), F.coalesce("__whole", F.lit(False)))
     )
-    joined = rows.join(found, [id_column, version_column], "left")
-    return joined.select(*documents.columns, F.when(repeats, cut).otherwise(_untouched("text")).alias(result))
+    spaces = F.length("__words") - F.length(F.translate("__words", " ", ""))
+    n_words = F.when(F.col("__words") == "", 0).otherwise(spaces + 1).cast("bigint")
+    kept = F.struct(
+        F.coalesce("__words", "__cut.text").alias("text"),
+        F.coalesce(n_words, "__cut.n_words").alias("n_words"),
+        F.when(repeats, F.col("__cut.n_removed")).otherwise(0).alias("n_removed"),
+    )
+    return joined.select(*documents.columns, kept.alias(result))
 
 
 def deduplicate_passages(documents: DataFrame) -> DataFrame:
