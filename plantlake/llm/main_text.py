@@ -5,6 +5,10 @@ with much punctuation under few paths; menus and notices have short pieces under
 their own. Text length and punctuation are summed by path and divided by its pieces, the
 ratios smoothed over neighbouring pieces in page order and fused with the path's own, and
 the paths above a threshold select the element that holds the content.
+
+Names such as "sidebar" or "comments" mark elements that rarely belong to the article, and
+so does a form. Their text counts in the ratios all the same, since such an element may be
+a wrapper of the whole page; it is left out unless it holds the content.
 """
 
 from __future__ import annotations
@@ -22,40 +26,53 @@ from plantlake.llm.workers import python_session
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style noscript template svg iframe object canvas audio video textarea select math".split())
-BOILERPLATE = frozenset("nav header footer aside form button menu dialog".split())
+BOILERPLATE = frozenset("nav header footer aside button menu dialog".split())
 UNBROKEN = INLINE | HIDDEN | {"button"}
 """Tags that do not end the paragraph they stand in."""
 CONTAINERS = frozenset("html body main article section div td".split())
 CLOSES_ITSELF = frozenset("li dt dd tr td th option".split())
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|side-?bar|cookies?|consent|notice|popup|modal"
+    r"(?:^|\s|(?<!\bwith)(?<!\bhas)(?<!\bno)[_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|side-?bar|cookies?|consent|notice|popup|modal"
     r"|comments?|replies|disqus|share|social|related|newsletter|subscribe|login|signup|form|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+"""Names of elements beside the article; "with-sidebar" only says what stands next to an element."""
+REPLIES = re.compile("comment|repl|disqus")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 SPACE = re.compile(r"\s+")
 LEAST_SCORE = 0.2
 """A path is content if its score is at least this share of the page's highest."""
 CONTENT_SHARE = 0.8
 """The content element holds at least this share of the text under such paths."""
+WRAPPER_SHARE = 0.5
+"""Marked elements with the page's title or article hold the content from this share on."""
+WRAPPER_PIECES = 3
+"""Marked elements without either need so many pieces of content, and CONTENT_SHARE of it."""
+
+Mark = tuple[int, str, int]
+"""Marked elements around it, the word that marks it, its number."""
+Block = tuple[str, str, tuple[Mark, ...]]
 
 
 class _Page(HTMLParser):
-    """Text blocks in page order: (path, text, whether all of it is links)."""
+    """Text blocks in page order: path, text and the marked elements around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
-        self.blocks: list[tuple[str, str]] = []
+        self.open: list[tuple[str, str, bool, tuple[Mark, ...]]] = [("", "", False, ())]  # tag, path, left out, marks
+        self.blocks: list[Block] = []
+        self.titled: set[Mark] = set()  # marked elements with a title
+        self.with_article: set[Mark] = set()
+        self.free_article = False
         self.text: list[str] = []
-        self.path = ""
+        self.path, self.marks = "", ()
         self.serial = 0
 
     def end_block(self) -> None:
         if self.text:
             text = SPACE.sub(" ", "".join(self.text)).strip()
             if text:
-                self.blocks.append((self.path, text))
+                self.blocks.append((self.path, text, self.marks))
             self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -69,16 +86,23 @@ class _Page(HTMLParser):
             self._close_implied(tag)
         if tag in VOID:
             return
-        _, path, out = self.open[-1]
+        _, path, out, marks = self.open[-1]
         name = tag
         if tag not in INLINE and tag not in ("html", "body"):
-            marks = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
+            names = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
             shown = {key for key, _ in attrs}
-            out = out or tag in HIDDEN or tag in BOILERPLATE or "hidden" in shown or bool(marks and tag not in ("article", "main") and MARKED.search(marks))
-            if tag in CONTAINERS:
+            out = out or tag in HIDDEN or tag in BOILERPLATE or "hidden" in shown
+            found = MARKED.search(names) if names and tag not in ("article", "main") else None
+            marked = not out and (found or tag == "form")
+            if tag in CONTAINERS or marked:
                 self.serial += 1
                 name = f"{tag}.{self.serial}"
-        self.open.append((tag, f"{path}>{name}" if tag not in INLINE else path, out))
+            if marked:
+                marks = (*marks, (len(marks), found[1].lower() if found else tag, self.serial))
+            if not out and tag in ("h1", "article", "main"):
+                (self.titled if tag == "h1" else self.with_article).update(marks)
+                self.free_article |= tag != "h1" and not marks
+        self.open.append((tag, f"{path}>{name}" if tag not in INLINE else path, out, marks))
 
     def _close_implied(self, tag: str) -> None:
         """End tags that HTML lets authors leave out."""
@@ -101,28 +125,59 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, path, out = self.open[-1]
+        _, path, out, marks = self.open[-1]
         if not out:
             if not self.text:
-                self.path = path
+                self.path, self.marks = path, marks
             self.text.append(data)
 
 
-def _content_root(blocks: list[tuple[str, str]]) -> str:
-    """Path of the smallest element that holds the content."""
+def _is_content(blocks: list[Block]) -> list[bool]:
+    """Whether each block's ratio is above the threshold."""
     length, points, pieces = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in blocks:
+    for path, text, _ in blocks:
         length[path] += len(text)
         points[path] += len(PUNCTUATION.findall(text))
         pieces[path] += 1
-    own = [length[path] / pieces[path] * (1 + points[path] / pieces[path]) for path, _ in blocks]
+    own = [length[path] / pieces[path] * (1 + points[path] / pieces[path]) for path, _, _ in blocks]
     padded = [own[0], *own, own[-1]]
     fused = [(value * (padded[k] + 2 * value + padded[k + 2]) / 4) ** 0.5 for k, value in enumerate(own)]
     least = LEAST_SCORE * max(fused)
+    return [score >= least for score in fused]
+
+
+def _without_marked(page: _Page) -> list[Block]:
+    """The blocks outside marked elements, and those in marked elements that hold the content.
+
+    Elements marked by the same word at the same depth are judged together, inner ones first:
+    some sites wrap each paragraph on its own. Those between the first and the last with
+    content or title stay. Replies hold the content only with the title.
+    """
+    kinds = {mark[:2] for _, _, marks in page.blocks for mark in marks}
+    if not kinds:
+        return page.blocks
+    left = list(zip(page.blocks, _is_content(page.blocks)))
+    for kind in sorted(kinds, reverse=True):
+        numbers = [next((mark[2] for mark in marks if mark[:2] == kind), None) for (_, _, marks), _ in left]
+        inside = [(number, len(text)) for number, ((_, text, _), content) in zip(numbers, left) if content and number is not None]
+        share = sum(size for _, size in inside) / max(1, sum(len(text) for (_, text, _), content in left if content))
+        titled = {mark[2] for mark in page.titled if mark[:2] == kind}
+        replies = REPLIES.match(kind[1])
+        if titled or not replies and any(mark[:2] == kind for mark in page.with_article):
+            holds = share >= WRAPPER_SHARE
+        else:
+            holds = share >= CONTENT_SHARE and len(inside) >= WRAPPER_PIECES and not page.free_article and not replies
+        kept = titled.union(number for number, _ in inside) if holds else set()
+        left = [each for number, each in zip(numbers, left) if number is None or kept and min(kept) <= number <= max(kept)]
+    return [block for block, _ in left]
+
+
+def _content_root(blocks: list[Block]) -> str:
+    """Path of the smallest element that holds the content."""
     held: dict[str, int] = defaultdict(int)
     total = 0
-    for (path, text), score in zip(blocks, fused):
-        if score >= least:
+    for (path, text, _), content in zip(blocks, _is_content(blocks)):
+        if content:
             total += len(text)
             at = len(path)
             while at > 0:
@@ -138,10 +193,11 @@ def extract(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = _without_marked(page)
+    if not blocks:
         return ""
-    root = _content_root(page.blocks)
-    return "\n\n".join(text for path, text in page.blocks if path == root or path.startswith(f"{root}>"))
+    root = _content_root(blocks)
+    return "\n\n".join(text for path, text, _ in blocks if path == root or path.startswith(f"{root}>"))
 
 
 def main_text(html: str | Column) -> Column:

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import re
 import zipfile
 
 import numpy as np
@@ -38,6 +39,36 @@ def test_small_pages(html, text):
     assert main_text.extract(html) == text
 
 
+ARTICLE = "<h1>Title</h1><p>The first paragraph, as long as it has to be, is here.</p><p>The second one, too, says a few things.</p><p>The third ends it, at last.</p>"
+
+
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ('<div class="content with-sidebar">', '<div class="sidebar"><p>Other stories, and more.</p></div></div>'),
+        ('<div id="sidebar-layout"><article>', '</article><div class="sidebar"><p>Other stories, and more.</p></div></div>'),
+        ('<form id="aspnetForm"><div class="menu">Home, news</div><div>', '</div><div class="footer">All rights reserved.</div></form>'),
+        ('<div class="post comments-open">', '<div class="comments"><p>A reader says, at length, that all of this is wrong.</p></div></div>'),
+    ],
+)
+def test_marked_wrappers_keep_the_article(before, after):
+    expected = re.sub("<.*?>", "\n", ARTICLE).split("\n")
+    assert main_text.extract(f"<body>{before}{ARTICLE}{after}</body>").split("\n\n") == [text for text in expected if text]
+
+
+def test_paragraphs_in_widgets():
+    page = "".join(f'<div class="text-widget">{part}</div>' for part in re.findall("<(?:h1|p)>.*?</(?:h1|p)>", ARTICLE))
+    assert main_text.extract(f"<body><div>{page}</div></body>") == main_text.extract(f"<body>{ARTICLE}</body>")
+
+
+def test_long_replies_and_notices_are_no_article():
+    replies = '<div class="comments">' + "<p>A reader says, at length, that all of this, every word, is wrong.</p>" * 20 + "</div>"
+    assert main_text.extract(f"<body><div>{ARTICLE}</div>{replies}</body>") == main_text.extract(f"<body>{ARTICLE}</body>")
+    notice = '<div class="cookie-notice"><p>We use cookies, as everyone does. Accept them, please.</p></div>'
+    assert main_text.extract(f"<body><article><h1>Short</h1></article>{notice}</body>") == "Short"
+    assert main_text.extract(f"<body><div id=root></div>{notice}</body>") == ""
+
+
 def test_pages_keep_their_rows(spark):
     rows = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None)], "page_id bigint, url string, html string")
     found = main_text.extract_pages(rows).collect()
