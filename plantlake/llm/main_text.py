@@ -4,7 +4,8 @@ Every piece of text hangs on a path of tags from the root. Article text has long
 with much punctuation under few paths; menus and notices have short pieces under paths of
 their own. Text length and punctuation are summed by path and divided by its pieces, the
 ratios smoothed over neighbouring pieces in page order and fused with the path's own, and
-the paths above a threshold select the element that holds the content.
+the element that holds all paths above a threshold holds the content, with its headings and
+short pieces.
 
 Names such as "sidebar" or "comments" mark elements that rarely belong to the article, and
 so does a form. Their text counts in the ratios all the same, since such an element may be
@@ -16,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,6 +32,8 @@ BOILERPLATE = frozenset("nav header footer aside button menu dialog".split())
 UNBROKEN = INLINE | HIDDEN | {"button"}
 """Tags that do not end the paragraph they stand in."""
 CONTAINERS = frozenset("html body main article section div td".split())
+BESIDE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
+"""Title, lead and last words may stand beside the container of the long text."""
 CLOSES_ITSELF = frozenset("li dt dd tr td th option".split())
 MARKED = re.compile(
     r"(?:^|\s|(?<!\bwith)(?<!\bhas)(?<!\bno)[_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|side-?bar|cookies?|consent|notice|popup|modal"
@@ -42,12 +46,10 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 SPACE = re.compile(r"\s+")
 LEAST_SCORE = 0.2
 """A path is content if its score is at least this share of the page's highest."""
-CONTENT_SHARE = 0.8
-"""The content element holds at least this share of the text under such paths."""
-WRAPPER_SHARE = 0.5
-"""Marked elements with the page's title or article hold the content from this share on."""
-WRAPPER_PIECES = 3
-"""Marked elements without either need so many pieces of content, and CONTENT_SHARE of it."""
+HOLDING_SHARE = 0.5
+"""An <article>, or marked elements with a title or an article, hold the content from this share of it on."""
+WRAPPER_SHARE, WRAPPER_PIECES = 0.8, 3
+"""Marked elements without either need this share of the content, and so many pieces of it."""
 
 Mark = tuple[int, str, int]
 """Marked elements around it, the word that marks it, its number."""
@@ -164,27 +166,54 @@ def _without_marked(page: _Page) -> list[Block]:
         titled = {mark[2] for mark in page.titled if mark[:2] == kind}
         replies = REPLIES.match(kind[1])
         if titled or not replies and any(mark[:2] == kind for mark in page.with_article):
-            holds = share >= WRAPPER_SHARE
+            holds = share >= HOLDING_SHARE
         else:
-            holds = share >= CONTENT_SHARE and len(inside) >= WRAPPER_PIECES and not page.free_article and not replies
+            holds = share >= WRAPPER_SHARE and len(inside) >= WRAPPER_PIECES and not page.free_article and not replies
         kept = titled.union(number for number, _ in inside) if holds else set()
         left = [each for number, each in zip(numbers, left) if number is None or kept and min(kept) <= number <= max(kept)]
     return [block for block, _ in left]
 
 
-def _content_root(blocks: list[Block]) -> str:
-    """Path of the smallest element that holds the content."""
-    held: dict[str, int] = defaultdict(int)
-    total = 0
-    for (path, text, _), content in zip(blocks, _is_content(blocks)):
-        if content:
-            total += len(text)
-            at = len(path)
-            while at > 0:
-                held[path[:at]] += len(text)
-                at = path.rfind(">", 0, at)
-    inside = [path for path, size in held.items() if size >= CONTENT_SHARE * total and path.rpartition(">")[2].partition(".")[0] in CONTAINERS]
-    return max(inside, key=lambda path: path.count(">"), default="")
+def _tag(step: str) -> str:
+    return step.partition(".")[0]
+
+
+def _container(path: str) -> tuple[str, ...]:
+    """Steps down to the innermost container of a path."""
+    steps = path.split(">")
+    while len(steps) > 1 and _tag(steps[-1]) not in CONTAINERS:
+        steps.pop()
+    return tuple(steps)
+
+
+def _article(blocks: list[Block]) -> list[str]:
+    """Texts of the blocks that belong to the content."""
+    content = _is_content(blocks)
+    places = [_container(path) for path, _, _ in blocks]
+    sizes: dict[tuple[str, ...], int] = defaultdict(int)
+    for place, (_, text, _), good in zip(places, blocks, content):
+        if good:
+            sizes[place] += len(text)
+    articles: dict[tuple[str, ...], int] = defaultdict(int)
+    for place, size in sizes.items():
+        outermost = next((k for k, step in enumerate(place, 1) if _tag(step) == "article"), 0)
+        articles[place[:outermost]] += size
+    root = max(articles, key=lambda place: articles[place] if place else 0)
+    if not root or articles[root] < HOLDING_SHARE * sum(sizes.values()):
+        root = tuple(commonprefix(list(sizes)))
+    roots, between = {root}, range(0)
+    if _tag(root[-1]) in ("", "html", "body") and sizes[root] <= (1 - WRAPPER_SHARE) * sum(sizes.values()):
+        # content in parts of the page: these, and what stands between them
+        roots = {place[: len(root) + 1] for place in sizes if place != root}
+        good = [k for k, each in enumerate(content) if each]
+        between = range(good[0], good[-1] + 1)
+    above = {place[:k] for place in roots for k in range(1, len(place))}
+
+    def belongs(k: int) -> bool:
+        beside = places[k] in above and _tag(blocks[k][0].rpartition(">")[2]) in BESIDE
+        return k in between or beside or any(places[k][: len(each)] == each for each in roots)
+
+    return [text for k, (_, text, _) in enumerate(blocks) if belongs(k)]
 
 
 def extract(html: str) -> str:
@@ -194,10 +223,7 @@ def extract(html: str) -> str:
     page.close()
     page.end_block()
     blocks = _without_marked(page)
-    if not blocks:
-        return ""
-    root = _content_root(blocks)
-    return "\n\n".join(text for path, text, _ in blocks if path == root or path.startswith(f"{root}>"))
+    return "\n\n".join(_article(blocks)) if blocks else ""
 
 
 def main_text(html: str | Column) -> Column:

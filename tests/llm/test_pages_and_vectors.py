@@ -34,7 +34,7 @@ def test_article_text():
     ]
 
 
-@pytest.mark.parametrize("html, text", [("", ""), ("<p>", ""), ("plain text", "plain text"), ("<p>a<p>b", "a\n\nb"), ("<nav>x</nav>", "")])
+@pytest.mark.parametrize("html, text", [("", ""), ("<p>", ""), ("plain text", "plain text"), ("<p>a<p>b", "a\n\nb"), ("<p>a, b, c and d.<ul><li>e</ul>", "a, b, c and d.\n\ne"), ("<nav>x</nav>", "")])
 def test_small_pages(html, text):
     assert main_text.extract(html) == text
 
@@ -56,6 +56,25 @@ def test_marked_wrappers_keep_the_article(before, after):
     assert main_text.extract(f"<body>{before}{ARTICLE}{after}</body>").split("\n\n") == [text for text in expected if text]
 
 
+LONG = "<p>A long paragraph, with all that one has to know, and then some more of it, follows here.</p>" * 12
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><h1>Title</h1><p>Lead.</p><div class=body>{LONG}</div></article>",
+        f"<div><div class=post><h1>Title</h1><p>Lead.</p><div class=body>{LONG}</div></div></div>",
+        f"<h1>Title</h1><p>Lead.</p><div class=body>{LONG}</div>",
+        f"<div><h1>Title</h1><section><h2>Lead.</h2></section><section>{LONG[:95 * 2]}</section><section>{LONG[95 * 2:]}</section></div>",
+        f"<article><h1>Title</h1><section><p>Lead.</p></section><section>{LONG}</section></article>",
+        f"<h1>Title</h1><h2>Lead.</h2><section>{LONG[:95 * 5]}</section><section>{LONG[95 * 5:]}</section>",
+    ],
+)
+def test_title_lead_and_short_sections_stay(page):
+    expected = ["Title", "Lead.", *re.findall("<p>(.*?)</p>", LONG)]
+    assert main_text.extract(f"<html><body><div><ul><li>Home<li>News</ul></div>{page}<div>Imprint</div></body></html>").split("\n\n") == expected
+
+
 def test_paragraphs_in_widgets():
     page = "".join(f'<div class="text-widget">{part}</div>' for part in re.findall("<(?:h1|p)>.*?</(?:h1|p)>", ARTICLE))
     assert main_text.extract(f"<body><div>{page}</div></body>") == main_text.extract(f"<body>{ARTICLE}</body>")
