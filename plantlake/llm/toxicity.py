@@ -1,7 +1,7 @@
 """Toxicity of texts whose offensive words may be disguised.
 
 Disguises are treated as a noisy channel: digits and symbols stand for letters, letters
-are repeated, and characters are separated by spaces or punctuation. Every suspicious
+are repeated, and characters or parts of words are separated by spaces or punctuation. Every suspicious
 word becomes a lattice of what its characters may stand for, and the path that a character
 model of the corpus finds most likely is taken as the word. The score looks at the
 restored words only.
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.llm.language import is_held_out
-from plantlake.llm.words import find_words, pieces
+from plantlake.llm.words import Words, find_words, pieces
 from plantlake.llm.workers import python_session
 
 LOOKALIKES = {
@@ -37,6 +37,8 @@ LOOKALIKES = {
 """Letters that a character may stand for."""
 STANDS_FOR, DROPPED, BREAK = -1.0, -1.5, -1.0
 """Log-probabilities of a lookalike, of a character between letters without meaning, and of one that ends a word."""
+DOUBLED, SPLIT = -3.0, -1.0
+"""Log-probabilities of a letter written twice for one, and of a space inside a word."""
 
 ORDER = 4
 SYMBOLS = 28
@@ -143,7 +145,7 @@ def decode(lattice: Iterable[Options], characters: np.ndarray) -> str:
 
 RUN = re.compile(r"(.)\1*", re.DOTALL)
 EDGES = re.compile(r"^(?:[^\w$@!|(+*]|_|([$@!|(+*])\1\1+)+|(?:[^\w$@+]|_|([$@+])\2\2+)+$")
-TRIPLE = re.compile(r"(.)\1\1")
+DOUBLE = re.compile(r"(.)\1")
 
 
 def lattice_of(word: str) -> list[Options]:
@@ -152,7 +154,7 @@ def lattice_of(word: str) -> list[Options]:
     for run in RUN.finditer(word):
         char, times = run[1], len(run[0])
         if char.isalpha():
-            steps.append([(char, 0.0), (char * 2, 0.0)] if times > 2 else [(char * times, 0.0)])
+            steps.append([[(char, 0.0)], [(char * 2, 0.0), (char, DOUBLED)], [(char, 0.0), (char * 2, 0.0)]][min(times, 3) - 1])
         elif char in LOOKALIKES:
             steps.append([(letter * n, STANDS_FOR * n) for letter in LOOKALIKES[char] for n in range(1, min(times, 2) + 1)])
             if not char.isdigit():
@@ -165,10 +167,10 @@ def lattice_of(word: str) -> list[Options]:
 def restore(word: str, characters: np.ndarray) -> str:
     """The word, or words, that a written word stands for; '' if it has no letter."""
     word = fold(word)
-    if word.isalpha() and not TRIPLE.search(word):
+    if word.isalpha() and not DOUBLE.search(word):
         return word
     word = EDGES.sub("", word)
-    if word.isalpha() and not TRIPLE.search(word):
+    if word.isalpha() and not DOUBLE.search(word):
         return word
     return decode(lattice_of(word), characters) if any(map(str.isalpha, word)) else ""
 
@@ -202,9 +204,24 @@ def restore_spaced(run: str, characters: np.ndarray) -> str:
     return decode(steps[:-1], characters) if any(map(str.isalpha, run)) else ""
 
 
-def restored_words(text: str, characters: np.ndarray) -> set[str]:
-    """All distinct restored words of a text."""
-    found = {part for word in set(re.split(r"[\x20\x09-\x0D]+", text)) for part in restore(word, characters).split()}
+def restore_split(parts: list[str], characters: np.ndarray) -> str:
+    """Words that restored parts spell; the spaces between them may stand inside a word."""
+    steps: list[Options] = [[(parts[0], 0.0)]]
+    for part in parts[1:]:
+        steps += [[(" ", 0.0), ("", SPLIT)], [(part, 0.0)]]
+    return decode(steps, characters)
+
+
+def restored_words(text: str, characters: np.ndarray, known: dict[str, list[str]]) -> set[str]:
+    """All distinct restored words of a text; words in several parts are left apart.
+
+    ``known`` remembers what each written word was restored to.
+    """
+    written = set(re.split(r"[\x20\x09-\x0D]+", text))
+    if len(known) > REMEMBERED:
+        known.clear()
+    known.update({word: restore(word, characters).split() for word in written if word not in known})
+    found = {part for word in written for part in known[word]}
     for _, run in spaced_runs(pa.array([text], pa.string())):
         found.update(restore_spaced(run, characters).split())
     return found
@@ -221,10 +238,10 @@ class ToxicityModel:
 
 def _entry_counts(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {0: Counter(), 1: Counter()}
+        counts, known = {0: Counter(), 1: Counter()}, {}
         for batch in batches:
             for text, label in zip(*(column.to_pylist() for column in batch.columns)):
-                counts[label].update({entry for word in restored_words(text or "", shared.value) for entry in entries_of(word)})
+                counts[label].update({entry for word in restored_words(text or "", shared.value, known) for entry in entries_of(word)})
         names = list(counts[1].keys() | counts[0].keys())
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, pa.string()), *(pa.array([counts[label][name] for name in names], pa.int64()) for label in (1, 0))],
@@ -236,9 +253,10 @@ def _entry_counts(shared):
 
 def _entries_found(shared, wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {}
         for batch in batches:
             found = [
-                [each for word in restored_words(text or "", shared.value) if (each := [e for e in entries_of(word) if e in wanted.value])]
+                [each for word in restored_words(text or "", shared.value, known) if (each := [e for e in entries_of(word) if e in wanted.value])]
                 for text in batch.column(0).to_pylist()
             ]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.list_(pa.string())))], ["words"])
@@ -305,6 +323,42 @@ class _Scorer:
         self.model = model
         self.known = np.empty(0, dtype=np.uint64)
         self.toxic: dict[int, dict[str, float]] = {}
+        self.openers: dict[int, str] = {}
+        self.apart: set[tuple[int, int]] = set()
+        whole = [entry.rstrip("$") for entry in model.entries]
+        self.parts = {entry[:n] for entry in whole for n in range(1, len(entry))}
+        self.single_entries = tuple({RUN.sub(r"\1", entry) for entry in model.entries})
+        self.single_parts = {RUN.sub(r"\1", part) for part in self.parts}
+
+    def restore(self, word: str) -> str:
+        """The restored word; '' if it has double letters and no reading of them is known or begins a known word."""
+        folded = fold(word)
+        if not folded.isalpha():
+            folded = EDGES.sub("", folded)
+        if folded.isalpha() and DOUBLE.search(folded):
+            single = RUN.sub(r"\1", folded)
+            if single not in self.single_parts and not f"{single}$".startswith(self.single_entries):
+                return ""
+        return restore(word, self.model.characters)
+
+    def split_words(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, dict[str, float]]]:
+        """Row and known words of every run of words that are parts of a known one."""
+        first = np.flatnonzero(np.isin(hashes, np.fromiter(self.openers, dtype=np.uint64, count=len(self.openers))))
+        rows = np.searchsorted(words.rows, first, side="right") - 1
+        for at, row, end in zip(first.tolist(), rows.tolist(), words.rows[rows + 1].tolist()):
+            if at + 1 == end or (pair := (int(hashes[at]), int(hashes[at + 1]))) in self.apart:
+                continue
+            parts = [self.openers[pair[0]]]
+            for k in range(at + 1, end):
+                parts.append(restore(words.data[words.starts[k] : words.ends[k]].tobytes().decode(), self.model.characters))
+                joined = "".join(parts)
+                if self.toxic_words(joined):
+                    yield row, self.toxic_words(restore_split(parts, self.model.characters))
+                    break
+                if joined not in self.parts:
+                    if k == at + 1:
+                        self.apart.add(pair)
+                    break
 
     def toxic_words(self, restored: str) -> dict[str, float]:
         """The restored words that the model knows, each with its highest log ratio."""
@@ -318,10 +372,16 @@ class _Scorer:
         new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
         if len(self.known) > REMEMBERED:
             self.known, self.toxic, new = np.empty(0, dtype=np.uint64), {}, np.arange(len(distinct))
+            self.openers = {}
+        if len(self.apart) > REMEMBERED:
+            self.apart = set()
         data, characters = words.data.tobytes(), self.model.characters
         places = zip(distinct[new].tolist(), words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
         for key, start, end in places:
-            toxic = self.toxic_words(restore(data[start:end].decode(), characters))
+            restored = self.restore(data[start:end].decode())
+            if restored in self.parts:
+                self.openers[key] = restored
+            toxic = self.toxic_words(restored)
             if toxic:
                 self.toxic[key] = toxic
         self.known = np.concatenate([self.known, distinct[new]])
@@ -329,6 +389,8 @@ class _Scorer:
         hits = np.flatnonzero(np.isin(hashes, np.fromiter(self.toxic, dtype=np.uint64, count=len(self.toxic))))
         for row, key in zip((np.searchsorted(words.rows, hits, side="right") - 1).tolist(), hashes[hits].tolist()):
             found.setdefault(row, {}).update(self.toxic[key])
+        for row, toxic in self.split_words(words, hashes):
+            found.setdefault(row, {}).update(toxic)
         for row, run in spaced_runs(column):
             found.setdefault(row, {}).update(self.toxic_words(restore_spaced(run, characters)))
         odds = np.full(len(column), self.model.prior - 1.0)

@@ -208,7 +208,7 @@ def offensive(spark):
             words[3], words[9] = ("grobble", "snurk") if k % 8 else ("snurk", "snurk")
         rows.append((k, " ".join(words)))
         labels.append((k, int(k % 4 == 0)))
-    disguised = ["9r0bble", "g r o b b l e", "grooobble", "g.r.o.b.b.l.e", "$nurk", "SNURK!!", "river 2024 $5"]
+    disguised = ["9r0bble", "g r o b b l e", "grooobble", "g.r.o.b.b.l.e", "$nurk", "SNURK!!", "groobble", "snuurk", "grob ble", "sn urk.", "g rob ble", "river 2024 $5"]
     rows += [(1000 + k, f"light {word} bridge") for k, word in enumerate(disguised)] + [(2000, None), (2001, "")]
     return spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(labels, "doc_id bigint, toxic int")
 
@@ -218,7 +218,7 @@ def test_toxicity(offensive, empty, spark):
     found = {row["doc_id"]: row for row in toxicity.score_toxicity(documents, labels).collect()}
     assert len(found) == documents.count() and all(0 <= row["score"] <= 1 for row in found.values())
     toxic = {k for k, row in found.items() if row["predicted"]}
-    assert toxic == {k for k in range(240) if k % 4 == 0} | set(range(1000, 1006))
+    assert toxic == {k for k in range(240) if k % 4 == 0} | set(range(1000, 1011))
     no_labels = labels.where("false")
     assert toxicity.score_toxicity(documents, no_labels).where("predicted = 1").count() == 0
     assert toxicity.score_toxicity(empty, labels).count() == 0
