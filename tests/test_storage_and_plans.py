@@ -120,15 +120,14 @@ def test_dimension_join_without_broadcast_gives_same_rows(spark, sf0001):
     key = F.col("codigoproducto")
     small = sorted(map(repr, join_dimension(gold, dim, key, clean_text("codigo_producto")).collect()))
     a = sorted(map(repr, missing_in_dimension(gold, dim, key, clean_text("codigo_producto")).collect()))
-    # above the row bound no hint is given; with Spark's own size-based broadcast off too,
-    # the join is shuffled
+    # with Spark's size-based broadcast off, the join is shuffled
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = join_dimension(gold, dim, key, clean_text("codigo_producto"), max_broadcast_rows=0)
+        big = join_dimension(gold, dim, key, clean_text("codigo_producto"))
         big.collect()
         assert "BroadcastHashJoin" not in plan_of(big)
         assert sorted(map(repr, big.collect())) == small
-        b = missing_in_dimension(gold, dim, key, clean_text("codigo_producto"), max_broadcast_rows=0)
+        b = missing_in_dimension(gold, dim, key, clean_text("codigo_producto"))
         assert sorted(map(repr, b.collect())) == a
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
