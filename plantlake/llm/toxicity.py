@@ -123,45 +123,78 @@ def fit_characters(texts: DataFrame, text: str = "text") -> np.ndarray:
 Options = list[tuple[str, float]]
 
 
+def _moves(history: int, options: Options, characters: np.ndarray) -> list[tuple[int, float, str]]:
+    """Where each option leads from a history, at what cost, and what it reads."""
+    found = []
+    for text, cost in options:
+        at = history
+        for char in text:
+            symbol = 0 if char == " " else ord(char) - 96 if "a" <= char <= "z" else SYMBOLS - 1
+            if symbol or at:
+                cost += float(characters[at, symbol])
+            at = (at * SYMBOLS + symbol) % SYMBOLS ** (ORDER - 1) if symbol else 0
+        found.append((at, cost, text))
+    return found
+
+
 def decode(lattice: Iterable[Options], characters: np.ndarray) -> str:
     """The most likely reading of a lattice: each step offers strings with their cost; a
     space ends a word. Ties go to the option named first."""
-    paths: dict[int, tuple[float, str]] = {0: (0.0, "")}
-    for options in [*lattice, [(" ", 0.0)]]:
-        reached: dict[int, tuple[float, str]] = {}
+    lattice = [*lattice, [(" ", 0.0)]]
+    known: dict[tuple[int, int], list[tuple[int, float, str]]] = {}
+    # a path is its last string and the path before it, so that long words stay linear
+    paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
+    for options in lattice:
+        reached: dict[int, tuple[float, tuple | None]] = {}
         for history, (total, read) in paths.items():
-            for text, cost in options:
-                at, now = history, total + cost
-                for char in text:
-                    symbol = 0 if char == " " else ord(char) - 96 if "a" <= char <= "z" else SYMBOLS - 1
-                    if symbol or at:
-                        now += float(characters[at, symbol])
-                    at = (at * SYMBOLS + symbol) % SYMBOLS ** (ORDER - 1) if symbol else 0
-                if at not in reached or now > reached[at][0]:
-                    reached[at] = (now, read + text)
+            moves = known.get((history, id(options)))
+            if moves is None:
+                moves = known[history, id(options)] = _moves(history, options, characters)
+            for at, cost, text in moves:
+                if at not in reached or total + cost > reached[at][0]:
+                    reached[at] = (total + cost, (read, text) if text else read)
         paths = reached
-    return max(paths.values())[1].strip()
+    found, read = [], paths[0][1]
+    while read:
+        read, text = read
+        found.append(text)
+    return "".join(reversed(found)).strip()
 
 
 RUN = re.compile(r"(.)\1*", re.DOTALL)
-EDGES = re.compile(r"^(?:[^\w$@!|(+*]|_|([$@!|(+*])\1\1+)+|(?:[^\w$@+]|_|([$@+])\2\2+)+$")
+LEADING, TRAILING = "$@!|(+*", "$@+"
+"""Symbols that may stand for a letter at a word's beginning and end, unless three or more follow each other."""
 DOUBLE = re.compile(r"(.)\1")
 
 
+@cache
+def readings(char: str, times: int) -> Options:
+    """What a character may stand for that is written so many times in a row; 3 is three or more."""
+    if char.isalpha():
+        return [[(char, 0.0)], [(char * 2, 0.0), (char, DOUBLED)], [(char, 0.0), (char * 2, 0.0)]][times - 1]
+    found = [(letter * n, STANDS_FOR * n) for letter in LOOKALIKES.get(char, "") for n in range(1, min(times, 2) + 1)]
+    return found if found and char.isdigit() else [*found, ("", DROPPED), (" ", BREAK)]
+
+
 def lattice_of(word: str) -> list[Options]:
     """What the characters of a folded word may stand for."""
-    steps: list[Options] = []
+    return [readings(run[1], min(len(run[0]), 3)) for run in RUN.finditer(word)]
+
+
+def _border(word: str, symbols: str) -> int:
+    """Length of what stands before a word's first character that may be a letter."""
+    end = 0
     for run in RUN.finditer(word):
-        char, times = run[1], len(run[0])
-        if char.isalpha():
-            steps.append([[(char, 0.0)], [(char * 2, 0.0), (char, DOUBLED)], [(char, 0.0), (char * 2, 0.0)]][min(times, 3) - 1])
-        elif char in LOOKALIKES:
-            steps.append([(letter * n, STANDS_FOR * n) for letter in LOOKALIKES[char] for n in range(1, min(times, 2) + 1)])
-            if not char.isdigit():
-                steps[-1] += [("", DROPPED), (" ", BREAK)]
-        else:
-            steps.append([("", DROPPED), (" ", BREAK)])
-    return steps
+        if run[1].isalnum() or (run[1] in symbols and len(run[0]) < 3):
+            break
+        end = run.end()
+    return end
+
+
+def trim(word: str) -> str:
+    """The word without punctuation around it."""
+    word = word[_border(word, LEADING) :]
+    return word[: len(word) - _border(word[::-1], TRAILING)]
 
 
 def restore(word: str, characters: np.ndarray) -> str:
@@ -169,7 +202,7 @@ def restore(word: str, characters: np.ndarray) -> str:
     word = fold(word)
     if word.isalpha() and not DOUBLE.search(word):
         return word
-    word = EDGES.sub("", word)
+    word = trim(word)
     if word.isalpha() and not DOUBLE.search(word):
         return word
     return decode(lattice_of(word), characters) if any(map(str.isalpha, word)) else ""
@@ -334,7 +367,7 @@ class _Scorer:
         """The restored word; '' if it has double letters and no reading of them is known or begins a known word."""
         folded = fold(word)
         if not folded.isalpha():
-            folded = EDGES.sub("", folded)
+            folded = trim(folded)
         if folded.isalpha() and DOUBLE.search(folded):
             single = RUN.sub(r"\1", folded)
             if single not in self.single_parts and not f"{single}$".startswith(self.single_entries):

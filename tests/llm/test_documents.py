@@ -1,8 +1,10 @@
 """Document operators against plain Python versions on small texts made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -222,3 +224,31 @@ def test_toxicity(offensive, empty, spark):
     no_labels = labels.where("false")
     assert toxicity.score_toxicity(documents, no_labels).where("predicted = 1").count() == 0
     assert toxicity.score_toxicity(empty, labels).count() == 0
+
+
+def test_decoding_equals_trying_all_readings():
+    random = np.random.default_rng(5)
+    characters = np.log(random.dirichlet(np.ones(toxicity.SYMBOLS), toxicity.SYMBOLS**3)).astype(np.float32)
+
+    def cost(parts):
+        text, total = "".join(text for text, _ in parts) + " ", sum(cost for _, cost in parts)
+        before = (0, 0, 0)
+        for char in text:
+            symbol = 0 if char == " " else ord(char) - 96
+            if symbol or any(before):
+                total += float(characters[np.ravel_multi_index(before, (toxicity.SYMBOLS,) * 3), symbol])
+            before = (*before[1:], symbol) if symbol else (0, 0, 0)
+        return total
+
+    for word in ["b4$s", "a--b", "tt00l", "+1l+", "s.p*t", "aaa!b"]:
+        best = max(itertools.product(*toxicity.lattice_of(word)), key=cost)
+        assert toxicity.decode(toxicity.lattice_of(word), characters) == "".join(text for text, _ in best).strip()
+
+
+@pytest.mark.parametrize("middle", ["+" * 1_000_000, "-" * 1_000_000, "+-" * 100_000, "4$1z" * 25_000], ids=["plus", "dash", "both", "mixed"])
+def test_very_long_words_are_restored_in_linear_time(middle):
+    characters = np.full((toxicity.SYMBOLS**3, toxicity.SYMBOLS), -3.0, dtype=np.float32)
+    begun = time.monotonic()
+    restored = toxicity.restore(f"total{middle}end", characters)
+    assert restored.startswith("total") and restored.endswith("end")
+    assert time.monotonic() - begun < 30
