@@ -16,8 +16,11 @@ from plantlake.llm import (
     near_dedup,
     nearest,
     packing,
+    prefix_trie,
+    spelling,
     substring_dedup,
     toxicity,
+    vector_dedup,
     web_archive,
 )
 from plantlake.sources.sites import table_path
@@ -75,3 +78,18 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the records of all web pages say after writing them to archives."""
     return web_archive.archive_pages(_table(spark, data_dir, "pages"))
+
+
+def share_conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree of the beginnings that conversations share, with what sharing saves."""
+    return prefix_trie.share_prefixes(_table(spark, data_dir, "conversations"))
+
+
+def link_near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings of one label that are nearly the same."""
+    return vector_dedup.link_near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def find_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent form of every word of the documents."""
+    return spelling.spelling_variants(_table(spark, data_dir, "documents"))
