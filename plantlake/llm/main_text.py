@@ -9,7 +9,9 @@ short pieces.
 
 Names such as "sidebar" or "comments" mark elements that rarely belong to the article, and
 so does a form. Their text counts in the ratios all the same, since such an element may be
-a wrapper of the whole page; it is left out unless it holds the content.
+a wrapper of the whole page; it is left out unless it holds the content. Inside an article,
+a header stays if it holds the title, and a name that only describes something else, such
+as "share-price", removes no paragraph.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,15 @@ MARKED = re.compile(
 )
 """Names of elements beside the article; "with-sidebar" only says what stands next to an element."""
 REPLIES = re.compile("comment|repl|disqus")
+SECOND = re.compile(r"[_-]+([a-z]+)", re.IGNORECASE)
+PARTS_OF_PAGES = frozenset(
+    "area bar block body bottom box button buttons col column container content count feed field footer grid group head header heading icon icons inner item items label left"
+    " link links list main media menu module nav outer overlay panel posts region right row section slot stories strip tab text thread title toggle top unit widget wrap wrapper".split()
+)
+"""In a name of two parts the second says what the element is: a "share-button" is for sharing, a "share-price" is not."""
+TITLE_HEADER = re.compile(r"(?:^|[\s_-])(?:post|entry|article|story)[_-]+header(?:$|[\s_-])", re.IGNORECASE)
+HEADER, DESCRIBED = "header of the article", "described"
+"""Kinds of marked elements that are judged by their title, or text by text."""
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 SPACE = re.compile(r"\s+")
 LEAST_SCORE = 0.2
@@ -51,9 +61,44 @@ HOLDING_SHARE = 0.5
 WRAPPER_SHARE, WRAPPER_PIECES = 0.8, 3
 """Marked elements without either need this share of the content, and so many pieces of it."""
 
+MOST_MARKS = 16
+"""Marked elements around a text that are told apart; those further inside count as part of the last."""
+
 Mark = tuple[int, str, int]
 """Marked elements around it, the word that marks it, its number."""
-Block = tuple[str, str, tuple[Mark, ...]]
+Block = tuple[int, str, tuple[Mark, ...]]
+
+
+def mark_of(names: str, in_article: bool) -> str | None:
+    """The word that marks an element with these names as no part of the article."""
+    found, described = MARKED.search(names), None
+    while found:
+        second = SECOND.match(names, found.end(1))
+        if not in_article or not second or second[1].lower() in PARTS_OF_PAGES:
+            return found[1].lower()
+        found, described = MARKED.search(names, found.end(1)), DESCRIBED
+    return described
+
+
+class _Paths:
+    """Tag paths as numbers, each with its parent's; a container has a path of its own."""
+
+    def __init__(self) -> None:
+        self.tags, self.parents = [""], [-1]
+        self.containers, self.articles = [0], [-1]  # innermost container and outermost article around each path
+        self.known: dict[tuple[int, str], int] = {}
+
+    def below(self, parent: int, tag: str, container: bool) -> int:
+        if not container and (parent, tag) in self.known:
+            return self.known[parent, tag]
+        number = len(self.tags)
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.containers.append(number if tag in CONTAINERS else self.containers[parent])
+        self.articles.append(number if tag == "article" and self.articles[parent] < 0 else self.articles[parent])
+        if not container:
+            self.known[parent, tag] = number
+        return number
 
 
 class _Page(HTMLParser):
@@ -61,13 +106,14 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, tuple[Mark, ...]]] = [("", "", False, ())]  # tag, path, left out, marks
+        self.paths = _Paths()
+        self.open: list[tuple[str, int, bool, bool, tuple[Mark, ...]]] = [("", 0, False, False, ())]  # tag, path, left out, in an article, marks
         self.blocks: list[Block] = []
         self.titled: set[Mark] = set()  # marked elements with a title
         self.with_article: set[Mark] = set()
         self.free_article = False
         self.text: list[str] = []
-        self.path, self.marks = "", ()
+        self.path, self.marks = 0, ()
         self.serial = 0
 
     def end_block(self) -> None:
@@ -88,23 +134,28 @@ class _Page(HTMLParser):
             self._close_implied(tag)
         if tag in VOID:
             return
-        _, path, out, marks = self.open[-1]
-        name = tag
+        _, path, out, in_article, marks = self.open[-1]
         if tag not in INLINE and tag not in ("html", "body"):
             names = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
-            shown = {key for key, _ in attrs}
-            out = out or tag in HIDDEN or tag in BOILERPLATE or "hidden" in shown
-            found = MARKED.search(names) if names and tag not in ("article", "main") else None
-            marked = not out and (found or tag == "form")
-            if tag in CONTAINERS or marked:
+            word = mark_of(names, in_article) if names and tag not in ("article", "main") else None
+            if in_article and "header" in (tag, word) or names and TITLE_HEADER.search(names):
+                word = HEADER
+            out = out or tag in HIDDEN or tag in BOILERPLATE and word != HEADER or any(key == "hidden" for key, _ in attrs)
+            word = word or (tag if tag == "form" else None)
+            if word and not out and len(marks) < MOST_MARKS:
                 self.serial += 1
-                name = f"{tag}.{self.serial}"
-            if marked:
-                marks = (*marks, (len(marks), found[1].lower() if found else tag, self.serial))
+                marks = (*marks, (len(marks), word, self.serial))
+            if word != HEADER:
+                # a title in a header stands beside the text as if it had none
+                path = self.paths.below(path, tag, tag in CONTAINERS or bool(word and not out))
             if not out and tag in ("h1", "article", "main"):
                 (self.titled if tag == "h1" else self.with_article).update(marks)
                 self.free_article |= tag != "h1" and not marks
-        self.open.append((tag, f"{path}>{name}" if tag not in INLINE else path, out, marks))
+            elif tag == "h2":
+                self.titled.update(mark for mark in marks if mark[1] == HEADER)
+        elif tag not in INLINE:
+            path = self.paths.below(path, tag, False)
+        self.open.append((tag, path, out, in_article or tag in ("article", "main"), marks))
 
     def _close_implied(self, tag: str) -> None:
         """End tags that HTML lets authors leave out."""
@@ -127,7 +178,7 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, path, out, marks = self.open[-1]
+        _, path, out, _, marks = self.open[-1]
         if not out:
             if not self.text:
                 self.path, self.marks = path, marks
@@ -164,6 +215,10 @@ def _without_marked(page: _Page) -> list[Block]:
         inside = [(number, len(text)) for number, ((_, text, _), content) in zip(numbers, left) if content and number is not None]
         share = sum(size for _, size in inside) / max(1, sum(len(text) for (_, text, _), content in left if content))
         titled = {mark[2] for mark in page.titled if mark[:2] == kind}
+        if kind[1] in (HEADER, DESCRIBED):
+            stays = [number is None or number in titled or kind[1] == DESCRIBED and content for number, (_, content) in zip(numbers, left)]
+            left = [each for each, good in zip(left, stays) if good]
+            continue
         replies = REPLIES.match(kind[1])
         if titled or not replies and any(mark[:2] == kind for mark in page.with_article):
             holds = share >= HOLDING_SHARE
@@ -174,44 +229,44 @@ def _without_marked(page: _Page) -> list[Block]:
     return [block for block, _ in left]
 
 
-def _tag(step: str) -> str:
-    return step.partition(".")[0]
-
-
-def _container(path: str) -> tuple[str, ...]:
-    """Steps down to the innermost container of a path."""
-    steps = path.split(">")
-    while len(steps) > 1 and _tag(steps[-1]) not in CONTAINERS:
-        steps.pop()
-    return tuple(steps)
-
-
-def _article(blocks: list[Block]) -> list[str]:
+def _article(paths: _Paths, blocks: list[Block]) -> list[str]:
     """Texts of the blocks that belong to the content."""
+    tags, parents = paths.tags, paths.parents
     content = _is_content(blocks)
-    places = [_container(path) for path, _, _ in blocks]
-    sizes: dict[tuple[str, ...], int] = defaultdict(int)
+    places = [paths.containers[path] for path, _, _ in blocks]
+    sizes: dict[int, int] = defaultdict(int)
     for place, (_, text, _), good in zip(places, blocks, content):
         if good:
             sizes[place] += len(text)
-    articles: dict[tuple[str, ...], int] = defaultdict(int)
+    articles: dict[int, int] = defaultdict(int)
     for place, size in sizes.items():
-        outermost = next((k for k, step in enumerate(place, 1) if _tag(step) == "article"), 0)
-        articles[place[:outermost]] += size
-    root = max(articles, key=lambda place: articles[place] if place else 0)
-    if not root or articles[root] < HOLDING_SHARE * sum(sizes.values()):
-        root = tuple(commonprefix(list(sizes)))
+        articles[paths.articles[place]] += size
+    root = max(articles, key=lambda article: articles[article] if article >= 0 else 0)
+    if root < 0 or articles[root] < HOLDING_SHARE * sum(sizes.values()):
+        # the innermost element that holds all of them; an element has a larger number than what it stands in
+        held = [int(number in sizes) for number in range(len(tags))]
+        for number in range(len(tags) - 1, 0, -1):
+            held[parents[number]] += held[number]
+        root = max(number for number, n in enumerate(held) if n == len(sizes))
     roots, between = {root}, range(0)
-    if _tag(root[-1]) in ("", "html", "body") and sizes[root] <= (1 - WRAPPER_SHARE) * sum(sizes.values()):
+    if tags[root] in ("", "html", "body") and sizes[root] <= (1 - WRAPPER_SHARE) * sum(sizes.values()):
         # content in parts of the page: these, and what stands between them
-        roots = {place[: len(root) + 1] for place in sizes if place != root}
+        part = [-1] * len(tags)
+        for number in range(root + 1, len(tags)):
+            part[number] = number if parents[number] == root else part[parents[number]]
+        roots = {part[place] for place in sizes if place != root}
         good = [k for k, each in enumerate(content) if each]
         between = range(good[0], good[-1] + 1)
-    above = {place[:k] for place in roots for k in range(1, len(place))}
+    above: set[int] = set()
+    for number in roots:
+        while (number := parents[number]) >= 0 and number not in above:
+            above.add(number)
+    inside = [number in roots for number in range(len(tags))]
+    for number in range(1, len(tags)):
+        inside[number] |= inside[parents[number]]
 
     def belongs(k: int) -> bool:
-        beside = places[k] in above and _tag(blocks[k][0].rpartition(">")[2]) in BESIDE
-        return k in between or beside or any(places[k][: len(each)] == each for each in roots)
+        return k in between or places[k] in above and tags[blocks[k][0]] in BESIDE or inside[places[k]]
 
     return [text for k, (_, text, _) in enumerate(blocks) if belongs(k)]
 
@@ -223,7 +278,7 @@ def extract(html: str) -> str:
     page.close()
     page.end_block()
     blocks = _without_marked(page)
-    return "\n\n".join(_article(blocks)) if blocks else ""
+    return "\n\n".join(_article(page.paths, blocks)) if blocks else ""
 
 
 def main_text(html: str | Column) -> Column:

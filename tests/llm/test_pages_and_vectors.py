@@ -3,10 +3,12 @@
 import hashlib
 import io
 import re
+import tracemalloc
 import zipfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plantlake.llm import main_text, nearest, web_archive
 
@@ -75,6 +77,31 @@ def test_title_lead_and_short_sections_stay(page):
     assert main_text.extract(f"<html><body><div><ul><li>Home<li>News</ul></div>{page}<div>Imprint</div></body></html>").split("\n\n") == expected
 
 
+@pytest.mark.parametrize(
+    "before,after,kept",
+    [
+        ("<header><h1>Title</h1></header>", "", "Title"),
+        ("<div class='post-header'><h1>Title</h1></div>", "", "Title"),
+        ("<header><span>By nobody</span></header>", "", None),
+        ("", "<div class='share-price'><p>The price of a share rose, they say, by a tenth in one day.</p></div>", "The price of a share rose, they say, by a tenth in one day."),
+        ("", "<div class='share-buttons'><p>Tell your friends, your family, and everybody else, about this.</p></div>", None),
+    ],
+)
+def test_parts_of_an_article(before, after, kept):
+    found = main_text.extract(f"<body><article>{before}{ARTICLE}{after}</article></body>").split("\n\n")
+    plain = main_text.extract(f"<body>{ARTICLE}</body>").split("\n\n")
+    assert found == ([kept] if kept and before else []) + plain + ([kept] if kept and after else [])
+
+
+def test_deeply_nested_elements():
+    tracemalloc.start()
+    depth = 100_000
+    text = main_text.extract(f"<body>{'<div>' * depth}{ARTICLE}{'</div>' * depth}</body>")
+    assert text == main_text.extract(f"<body>{ARTICLE}</body>")
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+
+
 def test_paragraphs_in_widgets():
     page = "".join(f'<div class="text-widget">{part}</div>' for part in re.findall("<(?:h1|p)>.*?</(?:h1|p)>", ARTICLE))
     assert main_text.extract(f"<body><div>{page}</div></body>") == main_text.extract(f"<body>{ARTICLE}</body>")
@@ -114,6 +141,22 @@ def test_archive_round_trip(pages, tmp):
     assert web_archive.archive_pages(pages.where("false")).count() == 0
 
 
+def test_several_tasks_read_archives(spark, tmp):
+    rows = spark.range(64).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), 900) as html")
+    archives = web_archive.write_archives(rows.repartition(8), tmp)
+    assert archives.count() == 8
+    records = web_archive.read_records(web_archive.record_index(archives))
+    assert records.select(F.spark_partition_id()).distinct().count() > 2 and records.count() == 64
+
+
+def test_a_changed_byte_is_an_error():
+    payload = b"x" * 2000
+    record = web_archive.warc_record(1, "u", payload, hashlib.sha1(payload).hexdigest(), None, "2026-01-01T00:00:00Z")
+    assert web_archive.parse_record(record)["payload_bytes"] == 2000
+    with pytest.raises(ValueError, match="damaged"):
+        web_archive.parse_record(record.replace(b"xxxx", b"xxyx", 1))
+
+
 def test_zip_directories(monkeypatch):
     """Members of ordinary and of ZIP64 archives lie where the directory says."""
     for wide in (False, True):
