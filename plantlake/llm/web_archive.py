@@ -10,6 +10,7 @@ read as well.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import struct
 import uuid
 import zipfile
@@ -118,7 +119,11 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
 
 
 def parse_record(data: bytes) -> dict:
-    """page_id, url, record_type, refers_to, payload_digest, payload_bytes and payload (None for a revisit)."""
+    """page_id, url, record_type, refers_to, payload_digest, payload_bytes and payload (None for a revisit).
+
+    Digest and length of a response are those of its payload; a record that says otherwise
+    is damaged and raises an error. A revisit only has what it says.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[: int(fields["Content-Length"])]
@@ -129,14 +134,17 @@ def parse_record(data: bytes) -> dict:
         value = fields.get(name, "")[len("<urn:page:") : -1]
         return int(value) if value else None
 
+    digest, is_response = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "response"
+    if is_response and (len(payload), hashlib.sha1(payload).hexdigest()) != (sizes[0], digest):
+        raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged")
     return {
         "page_id": number("WARC-Record-ID"),
         "url": fields.get("WARC-Target-URI"),
         "record_type": fields["WARC-Type"],
         "refers_to": number("WARC-Refers-To"),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+        "payload_digest": digest,
         "payload_bytes": sizes[0],
-        "payload": payload if fields["WARC-Type"] == "response" else None,
+        "payload": payload if is_response else None,
     }
 
 
@@ -212,7 +220,8 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def record_index(archives: DataFrame) -> DataFrame:
     """archive, offset and size of every record, from the archives' own indexes."""
     python_session()
-    return archives.select("archive").repartition("archive").mapInArrow(_index, "archive string, offset bigint, size bigint")
+    # a given number keeps Spark from merging partitions because paths are short
+    return archives.select("archive").repartition(max(1, archives.count()), "archive").mapInArrow(_index, "archive string, offset bigint, size bigint")
 
 
 RECORD = pa.schema(
@@ -251,17 +260,33 @@ def _records(with_payload: bool):
 
 
 def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
-    """The records at the places that ``index`` lists, each fetched by its byte range."""
+    """The records at the places that ``index`` lists, each fetched by its byte range.
+
+    ``index`` is read twice: its sizes tell how many tasks share the work.
+    """
     python_session()
+    block = F.struct("archive", F.floor(F.col("offset") / BLOCK_BYTES))
+    tasks = index.agg(F.count_distinct(block)).first()[0]
     types = {"int64": "bigint", "binary": "binary", "string": "string"}
     schema = ", ".join(f"{field.name} {types[str(field.type)]}" for field in RECORD if with_payload or field.name != "payload")
-    blocks = index.repartition("archive", F.floor(F.col("offset") / BLOCK_BYTES)).sortWithinPartitions("archive", "offset")
+    blocks = index.repartition(max(1, tasks), "archive", F.floor(F.col("offset") / BLOCK_BYTES)).sortWithinPartitions("archive", "offset")
     return blocks.mapInArrow(_records(with_payload), schema)
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write all pages to archives, read these back and return what each record says:
-    page_id, payload_bytes, payload_digest, record_type and refers_to."""
+    """Write all pages to archives, read these back and return what they hold: page_id,
+    payload_bytes, payload_digest, record_type and refers_to.
+
+    A revisit takes length and digest from the response it refers to; if the archives lack
+    that payload, the job fails. Repeated rows are written and returned as often as given.
+    """
     folder = folder or scratch(pages.sparkSession, "web-archives")
-    records = read_records(record_index(write_archives(pages, folder)), with_payload=False)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    index = stored(record_index(write_archives(pages, folder)), "record-index")
+    records = stored(read_records(index, with_payload=False).drop("url"), "records")
+    responses = records.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("found_bytes")
+    )
+    found = records.join(responses.distinct(), ["refers_to", "payload_digest"], "left")
+    missing = F.raise_error(F.concat(F.lit("no response with the payload of page "), "page_id")).cast("bigint")
+    size = F.when(F.col("record_type") == "response", F.col("payload_bytes")).otherwise(F.coalesce("found_bytes", missing))
+    return found.select("page_id", size.alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
