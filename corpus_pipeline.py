@@ -18,24 +18,26 @@ from plantlake.llm.substring_dedup import remove_repeated_passages
 from plantlake.llm.workers import stored
 from plantlake.sources.sites import table_path
 
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognized; texts without letters and undecided texts go.
+    """Documents whose language is recognized; null texts and texts without letters go.
 
     The model learns from the documents that carry a language label.
     """
     found = docs.withColumn("__language", identify("text", fit(docs)))
-    known = (F.col("__language.language") != UNKNOWN) & (F.col("__language.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(*docs.columns)
+    return found.where(F.col("__language.language") != UNKNOWN).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs, shingle_words=3, max_distance=2).where("doc_id <=> component_id")
-    first = first.select(F.col("doc_id").alias("__first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("__first")), "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near duplicates.
+
+    Different texts under one id are documents of their own, and a null id counts as the
+    largest; of equal rows one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.xxhash64("text"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__key")).distinct()
+    return docs.withColumn("__key", key).join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
