@@ -23,6 +23,7 @@ from plantlake.streaming.changes import (
     monthly_totals,
     read_landed,
 )
+from plantlake.streaming.series import bursts, follow_bursts, follow_restored, restored_records
 
 FEED = "prod_cambios"
 
@@ -87,3 +88,41 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str, rules: ProductionR
         summarize=lambda records: monthly_sums(records, category),
     )
     return monthly_totals(spark, state)
+
+
+def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records changed again and again, each time within 7 days."""
+    state = scratch(spark, "bursts")
+    follow_bursts(_feed(spark, data_dir), state, f"{state}/checkpoint")
+    return bursts(spark, state)
+
+
+_ON_TIME_SQL = f"SELECT DISTINCT * FROM {FEED} WHERE fecha_llegada <= fecha_cambio + INTERVAL 30 DAY"
+
+STREAM_CHANGE_BURSTS_SQL = f"""
+WITH g AS (
+  SELECT *, fecha_cambio - lag(fecha_cambio) OVER w <= INTERVAL 7 DAY AS same FROM ({_ON_TIME_SQL}) c
+  WINDOW w AS (PARTITION BY origen_datos, id_registro ORDER BY fecha_cambio, cambio_id)),
+n AS (
+  SELECT *, count(*) FILTER (WHERE same IS NOT TRUE) OVER (
+    PARTITION BY origen_datos, id_registro ORDER BY fecha_cambio, cambio_id ROWS UNBOUNDED PRECEDING) AS series FROM g)
+SELECT origen_datos, id_registro, min(fecha_cambio) AS inicio, max(fecha_cambio) AS fin, count(*) AS n_cambios
+FROM n GROUP BY origen_datos, id_registro, series HAVING count(*) > 1
+"""
+
+
+def stream_restored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deleted records that are inserted again, or updated in vain, within 30 days."""
+    state = scratch(spark, "restored")
+    follow_restored(_feed(spark, data_dir), state, f"{state}/checkpoint")
+    return restored_records(spark, state)
+
+
+STREAM_RESTORED_RECORDS_SQL = f"""
+WITH l AS (
+  SELECT *, last_value(CASE WHEN operacion IN ('I', 'D') THEN {{'op': operacion, 'id': cambio_id, 'at': fecha_cambio}} END IGNORE NULLS) OVER (
+    PARTITION BY origen_datos, id_registro ORDER BY fecha_cambio, cambio_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS d
+  FROM ({_ON_TIME_SQL}) c)
+SELECT cambio_id, origen_datos, id_registro, operacion, fecha_cambio, d.id AS borrado_id, d.at AS fecha_borrado
+FROM l WHERE operacion IN ('I', 'U') AND d.op = 'D' AND fecha_cambio <= d.at + INTERVAL 30 DAY
+"""

@@ -290,13 +290,23 @@ def plausible_weights(
     return gold.join(med, same, "left").withColumn(weight_col, weight).select(*gold.columns)
 
 
+MONTH_END_DAYS = 3
+"""The newest month is complete if production was recorded in so many of its last days."""
+
+
 def last_full_month_end(rows: DataFrame, date_col: str = "fechaproduccion"):
-    """Last day (as text) of the latest month with at least half the rows of the median month, or
-    None without dated rows. A month that has only begun, or holds a few stray dates, is
-    not full."""
-    months = rows.where(F.col(date_col).isNotNull()).groupBy(F.trunc(date_col, "month").alias("mes")).agg(F.count("*").alias("n"))
+    """Last day (as text) of the latest complete month, or None without dated rows.
+
+    Days with production decide, not rows, so a low season stays in the history. Months with
+    under half the usual number of such days hold stray dates or have only begun; the newest
+    of the others must also reach its end, or the month before it is the last.
+    """
+    days = rows.where(F.col(date_col).isNotNull()).select(F.to_date(date_col).alias("dia")).distinct()
+    months = days.groupBy(F.trunc("dia", "month").alias("mes")).agg(F.count("*").alias("n"), F.max("dia").alias("ultimo"))
     usual = months.agg(F.median("n")).first()[0]
-    return months.where(F.col("n") >= F.lit((usual or 0) / 2)).agg(F.last_day(F.max("mes")).cast("string")).first()[0]
+    newest = months.where(F.col("n") >= F.lit((usual or 0) / 2)).agg(F.max_by(F.struct("mes", "ultimo"), "mes").alias("m"))
+    complete = F.date_diff(F.last_day("m.mes"), F.col("m.ultimo")) < MONTH_END_DAYS
+    return newest.select(F.when(complete, F.last_day("m.mes")).otherwise(F.date_sub("m.mes", 1)).cast("string")).first()[0]
 
 
 def forecast_monthly(
