@@ -1,8 +1,9 @@
 """Packing of tokenized documents into sequences by power-of-two decomposition.
 
 Every document is cut into pieces whose lengths are powers of two, longest first. Each
-piece is a sequence of its own, so no sequence crosses documents and none needs padding;
-a trainer takes its batches from one length at a time.
+piece is a sequence of its own, so no sequence crosses documents and none needs padding.
+Pieces of equal length are dealt into batches of about the same number of tokens. Every task
+fills batches of its own, so the many longest pieces need not meet in one place.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,6 +24,8 @@ from plantlake.llm.workers import python_session
 
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 2048
+BATCH_TOKENS = 1 << 16
+"""Tokens of a full batch."""
 MARK = "\x1f"
 """Stands between words given to the tokenizer together."""
 
@@ -30,10 +34,10 @@ class WordTokenizer:
     """Token ids of texts for a tokenizer that drops white space, so that a text's ids are
     those of its words one after another. Each distinct word is tokenized once.
 
-    ``limit`` bounds the words remembered; beyond it the memory starts afresh.
+    ``limit`` bounds the words remembered, about 40 bytes each; beyond it the memory starts afresh.
     """
 
-    def __init__(self, path_or_json: str, limit: int = 500_000):
+    def __init__(self, path_or_json: str, limit: int = 2_000_000):
         read = Tokenizer.from_str if path_or_json.lstrip().startswith("{") else Tokenizer.from_file
         self.tokenizer = read(path_or_json)
         self.mark = self._encode(MARK)
@@ -66,22 +70,28 @@ class WordTokenizer:
         hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.known) > self.limit:
             self._forget()
-        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, 0)[at] != hashes if len(self.known) else np.ones(len(hashes), dtype=bool))
         if len(new):
             data = words.data.tobytes()
             texts = [data[words.starts[k] : words.ends[k]].decode() for k in first[new].tolist()]
             marked = np.array([MARK in text for text in texts])
-            ids, sizes, order = [self.ids], [self.sizes], [self.known]
+            ids, sizes, order = [], [], []
             for part in (np.flatnonzero(~marked), np.flatnonzero(marked)):
                 if len(part):
                     found, n = self._words([texts[k] for k in part.tolist()])
                     ids.append(found)
                     sizes.append(n)
-                    order.append(hashes[new[part]])
-            starts = np.cumsum(np.concatenate(sizes[1:])) - np.concatenate(sizes[1:]) + len(self.ids)
-            known, sizes, starts = np.concatenate(order), np.concatenate(sizes), np.concatenate([self.starts, starts])
-            by_hash = np.argsort(known)
-            self.known, self.sizes, self.starts, self.ids = known[by_hash], sizes[by_hash], starts[by_hash], np.concatenate(ids)
+                    order.append(new[part])
+            sizes, order = np.concatenate(sizes), np.concatenate(order)
+            starts = np.cumsum(sizes) - sizes + len(self.ids)
+            self.ids = np.concatenate([self.ids, *ids])
+            # what is known stays sorted by hash; new words are put in between
+            by_hash = np.argsort(order)
+            place = at[order[by_hash]]
+            self.known = np.insert(self.known, place, hashes[order[by_hash]])
+            self.sizes = np.insert(self.sizes, place, sizes[by_hash])
+            self.starts = np.insert(self.starts, place, starts[by_hash])
         at = np.searchsorted(self.known, hashes)[word]
         sizes = self.sizes[at]
         total = np.concatenate([[0], np.cumsum(sizes)])
@@ -103,6 +113,18 @@ def binary_lengths(n: int, longest: int) -> list[int]:
 def _pack(definition, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
+        task, dealt = TaskContext.get().partitionId(), np.zeros(64, dtype=np.int64)
+
+        def deal(length: np.ndarray) -> np.ndarray:
+            """The batch of each piece: task, length and a running number in one."""
+            bits = np.frexp(length)[1].astype(np.int64) - 1
+            number = np.empty(len(length), dtype=np.int64)
+            for bit in np.unique(bits):
+                same = bits == bit
+                number[same] = dealt[bit] + np.arange(same.sum())
+                dealt[bit] += same.sum()
+            return ((task * 64 + bits) << 32) + number * length // max(BATCH_TOKENS, longest)
+
         for batch in batches:
             for at, texts in pieces(batch.column(1)):
                 ids, counts = tokenizer.encode(texts)
@@ -125,9 +147,10 @@ def _pack(definition, longest: int):
                         pa.array(begin),
                         pa.array(length),
                         pa.array(counts[row]),
+                        pa.array(deal(length)),
                         tokens,
                     ],
-                    ["doc_id", "start", "length", "doc_tokens", "tokens"],
+                    ["doc_id", "start", "length", "doc_tokens", "batch_id", "tokens"],
                 )
 
     return run
@@ -139,16 +162,16 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, longest:
     A document is its text's token ids and an end id; a null or empty text is the end id
     alone. ``tokenizer`` is the path of a tokenizer file on the driver. Returns doc_id,
     start (tokens of the document before this piece), length (a power of two),
-    doc_tokens, tokens (little-endian 32-bit ids), sequence_id and offset (always 0).
-    Repeated rows are packed as often as they are given. Write the result partitioned by
-    ``length`` to get one bucket of equal sequences per folder.
+    doc_tokens, batch_id (sequences of one batch have equal lengths), tokens (little-endian
+    32-bit ids), sequence_id and offset (always 0). Repeated rows are packed as often as they
+    are given.
     """
     if longest & (longest - 1) or longest < 1:
         raise ValueError("the longest sequence must be a power of two")
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         definition = python_session().sparkContext.broadcast(file.read())
-    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, tokens binary"
+    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, batch_id bigint, tokens binary"
     packed = documents.select("doc_id", "text").mapInArrow(_pack(definition, longest), schema)
     return packed.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")})
 
@@ -156,5 +179,5 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, longest:
 def pack_sequences(documents: DataFrame) -> DataFrame:
     """Every piece of every document with its place, and the CRC-32 of its token ids."""
     return pack_documents(documents).select(
-        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "batch_id"
     )

@@ -182,6 +182,9 @@ def test_packing_round_trip(documents, rows, empty):
     packed = packing.pack_sequences(documents)
     same(packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"), expected)
     assert packed.select("sequence_id").distinct().count() == len(expected)
+    batches = packed.groupBy("batch_id").agg(F.count_distinct("length").alias("lengths"), F.sum("length").alias("tokens")).collect()
+    assert all(row["lengths"] == 1 and row["tokens"] <= packing.BATCH_TOKENS for row in batches)
+    assert len(batches) < len(expected) / 2
     assert packing.pack_sequences(empty).count() == 0
 
 
