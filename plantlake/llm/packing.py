@@ -37,7 +37,7 @@ class WordTokenizer:
     ``limit`` bounds the words remembered, about 40 bytes each; beyond it the memory starts afresh.
     """
 
-    def __init__(self, path_or_json: str, limit: int = 2_000_000):
+    def __init__(self, path_or_json: str, limit: int = 1_000_000):
         read = Tokenizer.from_str if path_or_json.lstrip().startswith("{") else Tokenizer.from_file
         self.tokenizer = read(path_or_json)
         self.mark = self._encode(MARK)
