@@ -47,6 +47,7 @@ from plantlake.operators.reporting import (
     weight_outliers,
 )
 from plantlake.plans.production import prepare_production, silver
+from plantlake.session import stored
 from plantlake.sources.sites import SITE_TABLES, SITES, ingest_sources, read_table
 
 CALENDAR_START = "2025-01-01"
@@ -277,7 +278,7 @@ def forecast_monthly_kilos(
     months and the same month a year earlier.
     """
     columns = [*RECORD_KEY, "fechamodificacion", "fechaproduccion", "producto_categoria", "kilos_netos"]
-    records = latest_version(_gold_values(spark, data_dir).select(*columns))
+    records = stored(latest_version(_gold_values(spark, data_dir).select(*columns)), "current-records")
     end = end or last_full_month_end(records)
     return forecast_monthly(monthly_history(plausible_weights(records), end=end), horizon=horizon)
 

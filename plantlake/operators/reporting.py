@@ -18,6 +18,7 @@ from plantlake.functions.text import clean_text
 from plantlake.operators.calendar import site_day_grid
 from plantlake.operators.conform import TAG, Sources, as_items
 from plantlake.operators.enrich import ProductionRules, derivations
+from plantlake.session import stored
 
 
 def _dec_zero(type_name: str) -> Column:
@@ -142,12 +143,14 @@ def exact_group_median(df: DataFrame, keys: Sequence[str], value_col: str) -> Da
 
     Values are counted per group and value first, then per range of values, each about 2%
     wide. The ranges' totals tell which of them hold the middle ranks, and only the values
-    inside those are ranked, so no task orders all values of a large group.
+    inside those are ranked, so no task orders all values of a large group. The counts are
+    written once, since both steps need them.
     """
     v = F.col(value_col)
     counts = df.where(v.isNotNull()).groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     value = F.col("_v").cast("double")
     counts = counts.withColumn("_range", F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_E).cast("int"))
+    counts = stored(counts, "value-counts")
 
     def middle(rows: DataFrame, inside: Sequence[str], order: str, before: Column) -> DataFrame:
         """Rows that hold one of the two middle ranks of their group."""

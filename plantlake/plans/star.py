@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlake.session import stored_meanwhile
 from plantlake.sources.files import publish_tables, scan_parquet
 
 DIMENSIONS = {
@@ -29,20 +30,28 @@ def publish_star(gold: DataFrame, base_uri: str) -> None:
     """Write ``hechos`` (facts) and one table per dimension under ``base_uri``.
 
     A column that gold lacks counts as NULL. Two members with the same key are an error.
+    Gold is worked out twice: for the members of all dimensions, and for the facts.
     """
     spark = gold.sparkSession
     types = {"factor_rendimiento": "double"}
     absent = {name for pair in DIMENSIONS.values() for name in pair} - set(gold.columns)
     full = gold.withColumns({name: F.lit(None).cast(types.get(name, "string")) for name in sorted(absent)})
-    members = {
-        name: full.select(*pair).distinct().select(member_key(pair).alias(f"{name}_key"), *pair) for name, pair in DIMENSIONS.items()
-    }
-    publish_tables(members, base_uri)
+    described = [column for pair in DIMENSIONS.values() for column in pair]
+    # in a grouping set's id, every column that it leaves out has its bit set, the first column the highest
+    left_out = {name: int("".join("01"[column not in pair] for column in described), 2) for name, pair in DIMENSIONS.items()}
+    found = full.groupingSets(list(DIMENSIONS.values()), *described).agg(F.grouping_id().alias("_set"))
+    with stored_meanwhile(found, "members") as members:
+        publish_tables(
+            {
+                name: members.where(F.col("_set") == left_out[name]).select(member_key(pair).alias(f"{name}_key"), *pair)
+                for name, pair in DIMENSIONS.items()
+            },
+            base_uri,
+        )
     for name in DIMENSIONS:
         keys = scan_parquet(spark, f"{base_uri}/{name}").groupBy(f"{name}_key").count()
         if not keys.where("count > 1").isEmpty():
             raise ValueError(f"two members of dimension {name} have the same key")
-    described = [column for pair in DIMENSIONS.values() for column in pair]
     facts = full.withColumns({f"{name}_key": member_key(pair) for name, pair in DIMENSIONS.items()}).drop(*described)
     publish_tables({"hechos": facts}, base_uri)
 

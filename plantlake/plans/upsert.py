@@ -21,7 +21,7 @@ from plantlake.operators.conform import TAG, Sources, as_items
 from plantlake.operators.records import BLOCK, BLOCK_WIDTH, RECORD_KEY, id_block, latest_version
 from plantlake.plans.production import SILVER_KEEP, silver
 from plantlake.session import shared_dir
-from plantlake.functions.partitions import partition_filter
+from plantlake.functions.partitions import in_partitions, touched_partitions
 from plantlake.operators.quality import assert_loadable
 from plantlake.sources.files import read_labelled
 
@@ -56,16 +56,14 @@ def upsert_latest(
     checkpointed before the overwrite so the job never reads files it is replacing."""
     spark = batch.sparkSession
     path = f"{store}/records"
-    touched = [(r[TAG], r[BLOCK]) for r in batch.select(TAG, BLOCK).distinct().collect()]
-    if not touched:
+    if batch.isEmpty():
         return
+    merged = batch
     stored = read_labelled(spark, path)
     if stored is not None:
-        merged = latest_version(
-            stored.where(partition_filter((TAG, BLOCK), touched)).unionByName(batch, allowMissingColumns=True), key, order_col
-        ).checkpoint()
-    else:
-        merged = batch
+        with touched_partitions(batch, (TAG, BLOCK)) as touched:
+            rows = in_partitions(stored, touched).unionByName(batch, allowMissingColumns=True)
+            merged = latest_version(rows, key, order_col).checkpoint()
     (
         merged.hint("rebalance", TAG, BLOCK)
         .write.mode("overwrite")

@@ -1,11 +1,14 @@
-"""Where jobs put the tables they write when the caller names no location."""
+"""Where jobs put the tables they write when the caller names no location, and tables
+written between the steps of a job."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,3 +36,27 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/plantlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """The same rows, computed once and written as Parquet in the shared folder.
+
+    Later steps read only the columns they need, and a lost executor does not repeat the
+    steps before. The table stays, since the caller may read the result at any time.
+    """
+    path = scratch(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def stored_meanwhile(frame: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for rows that nothing reads after the ``with`` block."""
+    spark = frame.sparkSession
+    path = scratch(spark, name)
+    try:
+        frame.write.parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantlake.functions.dates import month_key
-from plantlake.functions.partitions import partition_filter
+from plantlake.functions.partitions import in_partitions, touched_partitions
 from plantlake.operators.conform import TAG
 from plantlake.operators.records import (
     BLOCK,
@@ -85,24 +85,21 @@ def run_to_end(
     return None
 
 
-def _in_values(column: str, values: Sequence) -> F.Column:
-    return F.col(column).isin(list(values))
-
-
-def land_batch(batch: DataFrame, bronze: str, partition_cols: Sequence[str] = (DAY,)) -> DataFrame:
-    """Append the changes of ``batch`` that bronze does not hold yet; returns the batch's
-    distinct changes (with their partition columns), new or not."""
-    spark = batch.sparkSession
-    distinct = batch.dropDuplicates(["cambio_id"])
-    parts = [tuple(r) for r in distinct.select(*partition_cols).distinct().collect()]
-    stored = _read_or_none(spark, bronze)
-    if stored is not None and parts:
-        seen = stored.where(partition_filter(partition_cols, parts)).select("cambio_id", *partition_cols)
-        new = distinct.join(seen, ["cambio_id", *partition_cols], "left_anti")
-    else:
-        new = distinct
+def land_batch(
+    batch: DataFrame, bronze: str, partition_cols: Sequence[str] = (DAY,), touched: DataFrame | None = None
+) -> None:
+    """Append the changes of ``batch`` that bronze does not hold yet, each once.
+
+    ``touched`` names the batch's partitions if the caller has them already."""
+    if touched is None:
+        with touched_partitions(batch, partition_cols) as found:
+            return land_batch(batch, bronze, partition_cols, found)
+    new = batch.dropDuplicates(["cambio_id"])
+    landed = _read_or_none(batch.sparkSession, bronze)
+    if landed is not None:
+        seen = in_partitions(landed, touched).select("cambio_id", *partition_cols)
+        new = new.join(seen, ["cambio_id", *partition_cols], "left_anti")
     new.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(bronze)
-    return distinct
 
 
 def read_landed(spark: SparkSession, bronze: str, change_schema) -> DataFrame:
@@ -164,29 +161,29 @@ def count_changes_per_hour(
     def handler(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         distinct = with_arrival_day(batch).dropDuplicates(["cambio_id"])
-        days = [r[0] for r in distinct.select(ARRIVAL_DAY).distinct().collect()]
-        if not days:
-            return
-        stored = _read_or_none(spark, bronze)
-        new = distinct
-        if stored is not None:
-            earlier = stored.where(_in_values(ARRIVAL_DAY, days) & (F.col(BATCH) < batch_id))
-            new = distinct.join(earlier.select("cambio_id", ARRIVAL_DAY), ["cambio_id", ARRIVAL_DAY], "left_anti")
-        new = new.withColumn(BATCH, F.lit(batch_id).cast("bigint")).persist()
-        try:
-            counts, late = hourly_counts(new.drop(ARRIVAL_DAY), max_delay)
-            for df, path in ((counts.drop(DAY), deltas), (late.drop(DAY), late_path)):
-                (
-                    df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-                    .hint("rebalance")
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(BATCH)
-                    .parquet(path)
-                )
-            land_batch(new, bronze, (ARRIVAL_DAY,))
-        finally:
-            new.unpersist()
+        with touched_partitions(distinct, (ARRIVAL_DAY,)) as touched:
+            if touched.isEmpty():
+                return
+            landed = _read_or_none(spark, bronze)
+            new = distinct
+            if landed is not None:
+                earlier = in_partitions(landed, touched).where(F.col(BATCH) < batch_id)
+                new = distinct.join(earlier.select("cambio_id", ARRIVAL_DAY), ["cambio_id", ARRIVAL_DAY], "left_anti")
+            new = new.withColumn(BATCH, F.lit(batch_id).cast("bigint")).persist()
+            try:
+                counts, late = hourly_counts(new.drop(ARRIVAL_DAY), max_delay)
+                for df, path in ((counts.drop(DAY), deltas), (late.drop(DAY), late_path)):
+                    (
+                        df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+                        .hint("rebalance")
+                        .write.mode("overwrite")
+                        .option("partitionOverwriteMode", "dynamic")
+                        .partitionBy(BATCH)
+                        .parquet(path)
+                    )
+                land_batch(new, bronze, (ARRIVAL_DAY,), touched)
+            finally:
+                new.unpersist()
 
     return run_to_end(source, handler, checkpoint, every)
 
@@ -305,24 +302,16 @@ def apply_change_stream(
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn(BLOCK, id_block("id_registro", block_width))
-        landed = land_batch(keyed, changes_path, (TAG, BLOCK))
-        touched = [(r[0], r[1]) for r in landed.select(TAG, BLOCK).distinct().collect()]
-        if not touched:
-            return
-        cond = partition_filter((TAG, BLOCK), touched)
         s = batch.sparkSession
-        start = read_labelled(s, base_path).where(cond)
-        changes = normalize_changes(read_labelled(s, changes_path).where(cond), fields, types)
-        state_df = apply_changes(start.drop(BLOCK), changes, fields, keep_deleted=True)
-        (
-            state_df.withColumn(BLOCK, id_block("idregistro", block_width))
-            .hint("rebalance", TAG, BLOCK)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(TAG, BLOCK)
-            .parquet(records_path)
-        )
-        store_summary(read_labelled(s, records_path).where(cond))
+        with touched_partitions(keyed, (TAG, BLOCK)) as touched:
+            if touched.isEmpty():
+                return
+            land_batch(keyed, changes_path, (TAG, BLOCK), touched)
+            start = in_partitions(read_labelled(s, base_path), touched)
+            changes = normalize_changes(in_partitions(read_labelled(s, changes_path), touched), fields, types)
+            state_df = apply_changes(start.drop(BLOCK), changes, fields, keep_deleted=True)
+            overwrite_partitions(state_df.withColumn(BLOCK, id_block("idregistro", block_width)), records_path, (TAG, BLOCK))
+            store_summary(in_partitions(read_labelled(s, records_path), touched))
 
     return run_to_end(source, handler, checkpoint, every)
 

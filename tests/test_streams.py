@@ -73,13 +73,17 @@ def test_hourly_counts_do_not_depend_on_batches(spark, tmp):
     assert spark.read.parquet(f"{tmp}/state/bronze").count() == len({c[0] for c in feed})
 
 
-def test_partition_filter_selects_exactly_the_given_partitions(spark):
-    from plantlake.functions.partitions import partition_filter
+def test_only_touched_partitions_are_read(spark, tmp):
+    from plantlake.functions.partitions import in_partitions, touched_partitions
 
     rows = [(s, b) for s in ("a", "b", None) for b in (1, 2, 3, None)]
-    df = spark.createDataFrame(rows, "s string, b int")
+    spark.createDataFrame(rows, "s string, b int").withColumn("n", F.lit(1)).write.partitionBy("s", "b").parquet(f"{tmp}/t")
+    df = spark.read.parquet(f"{tmp}/t")
     want = [("a", 1), ("a", None), (None, 3), ("b", 2)]
-    got = df.where(partition_filter(("s", "b"), want)).collect()
+    with touched_partitions(spark.createDataFrame(want * 2, "s string, b bigint"), ("s", "b")) as touched:
+        found = in_partitions(df, touched)
+        got = found.select("s", "b").collect()
+        assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(repr, (tuple(r) for r in got))) == sorted(map(repr, want))
 
 
