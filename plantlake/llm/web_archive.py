@@ -23,8 +23,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.llm.workers import python_session, stored
-from plantlake.session import scratch
+from plantlake.llm.workers import python_session
+from plantlake.session import scratch, stored
 
 RECORDS, INDEX = "archive/records.warc.gz", "indexes/records.idx"
 ARCHIVE_BYTES = 256 << 20

@@ -1,4 +1,4 @@
-"""The package on Spark's Python workers, and tables written between steps."""
+"""The package on Spark's Python workers."""
 
 from __future__ import annotations
 
@@ -6,10 +6,9 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 import plantlake
-from plantlake.session import scratch
 
 _shipped: set[str] = set()
 
@@ -29,15 +28,3 @@ def python_session() -> SparkSession:
         context.addPyFile(f"{archive}.zip")
         _shipped.add(context.applicationId)
     return spark
-
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """The same rows, computed once and written as Parquet in the shared folder.
-
-    Later steps read only the columns they need, and a lost executor does not repeat the
-    steps before.
-    """
-    spark = frame.sparkSession
-    path = scratch(spark, name)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from plantlake.llm.components import connected_components
 from plantlake.llm import blocks, prefix_trie, spelling, vector_dedup
 
 
@@ -165,3 +166,12 @@ def test_every_two_rows_of_a_key_meet_once(spark):
         met.update((a, b) for a, p in found for b, q in found if a < b and (p != q or row["first"] == row["second"]))
     keys = {row["id"]: row["key"] for row in rows.collect()}
     assert met == Counter((a, b) for a in keys for b in keys if a < b and keys[a] == keys[b])
+
+
+def test_components_of_a_star_and_a_chain(spark):
+    """One node with most of the links, a long chain, loops and repeated links."""
+    star = [(7, 1000 + k) for k in range(3000)]
+    chain = [(k + 1, k) for k in range(100, 160)]
+    edges = spark.createDataFrame(star + chain + star[:5] + [(5, 5), (1003, 1004)], "a bigint, b bigint")
+    found = {row["node"]: row["component"] for row in connected_components(edges).collect()}
+    assert found == {**{b: 7 for _, b in star}, **{k: 100 for k in range(101, 161)}}
