@@ -5,9 +5,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from plantlake.operators.dependencies import broken_rules, find_rules
+from plantlake.operators.dependencies import _count_part, broken_rules, find_rules
 
 COLUMNS = ("code", "name", "site", "shift", "key", "fixed")
 
@@ -57,3 +59,13 @@ def test_rules_equal_testing_every_set(spark):
     found = Counter(map(tuple, broken_rules(frame, rules, ["id"]).collect()))
     assert found == Counter((i, k, v, u) for k, r in enumerate(rules) for i, v, u in exceptions(rows, r.determinant, r.dependent)[1])
     assert find_rules(frame.limit(0).withColumn("n", F.lit(1)), COLUMNS) == []
+
+
+def test_a_rule_with_the_leading_column_is_counted_in_one_row():
+    """Whatever the number of rows, a task passes on one row for such a rule."""
+    code, name = np.repeat(np.arange(1, 1001), 4), np.repeat(np.arange(1, 2001), 2)
+    code, name = code[:-1], np.where(np.arange(4000) % 4 == 3, 7, name)[:-1]
+    batch = pa.RecordBatch.from_arrays([pa.array(np.ones(3999, "int64")), pa.array(code), pa.array(name)], ["n", "_0", "_1"])
+    to_name, to_code = _count_part([batch], [((0,), 1), ((1,), 0)], leader=0)
+    assert to_name.to_pylist() == [{"number": 0, "key": [], "rows": 3999, "usual": 2001}]
+    assert to_code.num_rows == len(set(name.tolist()))
