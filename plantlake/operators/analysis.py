@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.text import col
@@ -69,20 +70,38 @@ def totals_cube(
 
     ``nivel`` names the dimensions of a row's level, joined by commas, or is 'total'. The
     others are NULL, so it also tells a NULL value from a subtotal. A lot is a site and a
-    non-NULL lot number. Records are summed per lot first; only those sums are multiplied
-    for the levels.
+    non-NULL lot number.
+
+    Records are summed per lot and then dealt by lot, so that each task counts its own lots
+    once per group of a level. No lot belongs to two sites, so the levels without the site are
+    sums over the sites.
     """
-    lot = F.when(col(lot_col).isNotNull(), F.struct(col(tag).alias("site"), col(lot_col).alias("lot")))
-    per_lot = records.groupBy(*dimensions, lot.alias("_lot")).agg(F.count(F.lit(1)).alias("_n"), F.sum(weight_col).alias("_kilos"))
-    level = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
-    cube = per_lot.cube(*dimensions).agg(
-        level.alias("nivel"),
-        F.sum("_n").alias("n_records"),
-        F.sum("_kilos").cast(WEIGHT_TOTAL).alias("kilos_netos"),
-        F.count_distinct("_lot").alias("n_lotes"),
+    per_lot = records.groupBy(*dict.fromkeys([tag, lot_col, *dimensions])).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(weight_col).cast(WEIGHT_TOTAL).alias("_kilos")
+    )
+    sums = [F.sum("_n").alias("_n"), F.sum("_kilos").cast(WEIGHT_TOTAL).alias("_kilos")]
+    inner = [d for d in dimensions if d != tag]
+
+    def level(names: Sequence[str], of: Sequence[str]) -> Column:
+        values = [(col(d) if d in names else F.lit(None).cast(records.schema[d].dataType)).alias(d) for d in of]
+        return F.struct(F.array(*[F.lit(d) for d in names]).cast("array<string>").alias("_by"), *values)
+
+    levels = [level(names, inner) for size in range(len(inner) + 1) for names in combinations(inner, size)]
+    dealt = per_lot.repartition(col(tag), col(lot_col))
+    lots = dealt.select(col(tag), col(lot_col), "_n", "_kilos", F.inline(F.array(*levels))).groupBy(tag, lot_col, "_by", *inner).agg(*sums)
+    cube = lots.groupBy(tag, "_by", *inner).agg(*sums, F.count(lot_col).alias("_lots"))
+    if tag in dimensions:
+        sites = F.inline(F.array(level([tag], [tag]), level([], [tag])))
+        cube = cube.withColumnRenamed("_by", "_inner").select("_inner", *inner, "_n", "_kilos", "_lots", sites).withColumn("_by", F.concat("_by", "_inner"))
+    cube = cube.groupBy("_by", *dimensions).agg(*sums, F.sum("_lots").alias("_lots"))
+    named = F.concat_ws(",", *[F.when(F.array_contains("_by", d), F.lit(d)) for d in dimensions])
+    return cube.select(
+        F.when(named == "", F.lit("total")).otherwise(named).alias("nivel"),
+        *dimensions,
+        F.col("_n").alias("n_records"),
+        F.col("_kilos").alias("kilos_netos"),
+        F.col("_lots").alias("n_lotes"),
     )
-    named = F.when(F.col("nivel") == "", F.lit("total")).otherwise(F.col("nivel"))
-    return cube.select(named.alias("nivel"), *dimensions, "n_records", "kilos_netos", "n_lotes")
 
 
 LOT_PRECISION = 14

@@ -6,12 +6,13 @@ import math
 import random
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from plantlake.jobs.analysis import production_cube, production_runs
 from plantlake.jobs.production import prepare_production
-from plantlake.operators.analysis import answer_periods, production_runs as runs_of, summarize_days
+from plantlake.operators.analysis import answer_periods, production_runs as runs_of, summarize_days, totals_cube
 from plantlake.operators.asof import as_of_join
 from plantlake.operators.matching import most_similar
 
@@ -83,6 +84,25 @@ def test_subtotals_are_sums_of_details(spark, sf0001):
     assert any(r["tipoproceso2"] is None for r in levels["tipoproceso2"])
 
 
+def test_lots_are_counted_where_their_records_lie(spark):
+    """Equal lot numbers of two sites are two lots; records are not multiplied per level before they are summed."""
+    rows = [(s, lot, a, b, Decimal(k)) for k, (s, lot, a, b) in enumerate(product(("x", "y"), ("1", "2", None), ("p", None), (1, 2, None)))]
+    frame = spark.createDataFrame(rows * 2, "origen_datos string, lote string, a string, b int, kilos_netos decimal(13,3)")
+    for dimensions in (("a", "origen_datos", "b"), ("b", "a")):
+        cube = totals_cube(frame, dimensions)
+        assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
+        groups = {}
+        for site, lot, a, b, kilos in rows * 2:
+            values = {"origen_datos": site, "a": a, "b": b}
+            for used in product((True, False), repeat=len(dimensions)):
+                level = ",".join(d for d, u in zip(dimensions, used) if u) or "total"
+                key = (level, *(values[d] if u else None for d, u in zip(dimensions, used)))
+                groups.setdefault(key, []).append((kilos, lot and (site, lot)))
+        expected = {(*key, len(g), sum(kilos for kilos, _ in g), len({lot for _, lot in g if lot})) for key, g in groups.items()}
+        found = list(map(tuple, cube.collect()))
+        assert len(found) == len(expected) and set(found) == expected
+
+
 def test_matches_ignore_case_accents_and_white_space(spark):
     products = spark.createDataFrame(
         [("P1", "Salmón  entero"), ("P0", "SALMON ENTERO "), ("P2", "filete"), ("P3", None), ("P4", "")], "id string, about string"
