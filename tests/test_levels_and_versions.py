@@ -69,6 +69,16 @@ def test_changed_rows_are_found_without_reading_equal_parts(spark, tmp):
     assert compare(second, second) == set()
 
 
+def test_small_parts_share_folders(spark, tmp):
+    """The number of folders does not grow with that of the compared parts."""
+    rows = rows_of(spark, []).withColumn("half", F.expr("id div 200"))
+    parts, folders = ("site", "half", "part"), ("site", "half")
+    numbers = [publish_version(each, tmp, parts, folders) for each in (rows, rows.where("id <> 64"))]
+    assert len(list(Path(tmp).glob("data-*/site=*/half=*"))) == 8 and not list(Path(tmp).glob("data-*/*/*/part=*"))
+    found = changed_rows(spark, tmp, *numbers, ("site", "id"), parts).collect()
+    assert [(r["id"], r["tipo"]) for r in found] == [(64, "baja")]
+
+
 def test_a_low_season_stays_in_the_history(spark):
     from plantlake.operators.reporting import last_full_month_end
 
