@@ -50,12 +50,13 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def stored_meanwhile(frame: DataFrame, name: str) -> Iterator[DataFrame]:
-    """Like :func:`stored`, for rows that nothing reads after the ``with`` block."""
+def stored_meanwhile(frame: DataFrame, name: str, *by: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for rows that nothing reads after the ``with`` block. The table is
+    partitioned by the columns ``by``."""
     spark = frame.sparkSession
     path = scratch(spark, name)
     try:
-        frame.write.parquet(path)
+        frame.write.partitionBy(*by).parquet(path)
         yield spark.read.schema(frame.schema).parquet(path)
     finally:
         made = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from plantlake.functions.dates import month_key
 from plantlake.functions.text import col
 from plantlake.operators.conform import TAG
+from plantlake.session import stored_meanwhile
 
 log = logging.getLogger(__name__)
 
@@ -86,26 +88,17 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     write_partitioned(df, path, by, replace="partitions")
 
 
-def write_compacted(
-    df: DataFrame, path: str, by: str, files: int, spread: Sequence[str] | None = None
-) -> None:
+def write_compacted(df: DataFrame, path: str, by: str, files: int) -> None:
     """Write partitioned by ``by`` with at most ``files`` data files per value.
 
-    Rows are hash-partitioned on (``by``, a salt in [0, files)) so every salt of every
-    value lands in exactly one task and becomes at most one file; the salt comes from a
-    hash of ``spread`` (default: every column), so a hot value is still split into
-    ``files`` even parts.
+    One task writes each file. So that it does nothing else, the rows are first computed and
+    written in as many files as Spark likes; then each value's files are read by ``files``
+    tasks, without a shuffle. The columnar files are much smaller than shuffled rows.
     """
-    cols = list(spread) if spread else df.columns
-    salt = F.pmod(F.xxhash64(*[col(c) for c in cols]), F.lit(files))
-    (
-        df.withColumn("_salt", salt)
-        .repartition(col(by), F.col("_salt"))
-        .drop("_salt")
-        .write.mode("overwrite")
-        .partitionBy(by)
-        .parquet(path)
-    )
+    with stored_meanwhile(df, "loose", by) as loose:
+        values = [row[0] for row in loose.select(by).distinct().collect()]
+        parts = [loose.where(col(by).eqNullSafe(F.lit(value))).coalesce(files) for value in values]
+        reduce(DataFrame.union, parts or [loose]).write.mode("overwrite").partitionBy(by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -1,6 +1,7 @@
 """Writers, the full refresh and the physical plans of the main jobs."""
 
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,15 @@ def test_compacted_file_bound(spark, tmp, sf0001):
     assert spark.read.parquet(f"{tmp}/c").count() == rows.count()
 
 
+def test_every_compacted_file_has_a_task_of_its_own(spark, tmp):
+    rows = spark.range(900).selectExpr("id", "case id % 3 when 0 then 'a' when 1 then 'b' end as site")
+    write_compacted(rows, f"{tmp}/c", "site", 4)
+    files = glob.glob(f"{tmp}/c/site=*/*.parquet")
+    assert len(files) == len({os.path.basename(file)[:10] for file in files}) and 3 <= len(files) <= 12
+    back = spark.read.parquet(f"{tmp}/c").select("id", "site")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, rows.collect()))
+
+
 def test_refresh_guards_and_leaves_nothing_cached(spark, tmp, sf0001):
     sources = ingest_sources(spark, sf0001)
     with pytest.raises(ValueError, match="refusing"):
