@@ -267,7 +267,8 @@ def apply_change_stream(
     Starting records and changes are stored partitioned by (site, block of consecutive
     record ids). Each batch lands its new changes, then recomputes every touched
     (site, block) partition from the starting records and all its stored changes, and
-    overwrites that partition of ``<state>/records``. Changes mostly touch recent
+    overwrites that partition of ``<state>/records``. Partitions without changes stay in
+    ``<state>/base`` alone, and :func:`current_state` reads them there. Changes mostly touch recent
     records, so a batch rewrites few blocks, each of bounded size. Deleted records are
     kept as tombstones (``_deleted``) so a partition whose records were all deleted is
     still replaced.
@@ -288,15 +289,7 @@ def apply_change_stream(
     if _read_or_none(spark, ready) is None:
         b = base.withColumn(BLOCK, id_block("idregistro", block_width)).hint("rebalance", TAG, BLOCK)
         b.write.mode("overwrite").partitionBy(TAG, BLOCK).parquet(base_path)
-        stored_base = read_labelled(spark, base_path)
-        (
-            stored_base.withColumn("_deleted", F.lit(False))
-            .hint("rebalance", TAG, BLOCK)
-            .write.mode("overwrite")
-            .partitionBy(TAG, BLOCK)
-            .parquet(records_path)
-        )
-        store_summary(read_labelled(spark, records_path))
+        store_summary(read_labelled(spark, base_path).withColumn("_deleted", F.lit(False)))
         spark.range(1).write.mode("overwrite").parquet(ready)
     types = {f.name: f.dataType for f in base.schema.fields}
 
@@ -318,7 +311,13 @@ def apply_change_stream(
 
 def current_state(spark: SparkSession, state: str) -> DataFrame:
     """Live records of an applied change stream."""
-    return read_labelled(spark, f"{state}/records").where(~F.col("_deleted")).drop("_deleted", BLOCK)
+    base, changed = read_labelled(spark, f"{state}/base"), read_labelled(spark, f"{state}/records")
+    if changed is None:
+        return base.drop(BLOCK)
+    part = F.struct(TAG, BLOCK).alias("_part")
+    unchanged = base.select(part).distinct().join(changed.select(part).distinct(), "_part", "left_anti")
+    kept = base.join(F.broadcast(unchanged), part == F.col("_part"), "left_semi")
+    return changed.where(~F.col("_deleted")).drop("_deleted").unionByName(kept).drop(BLOCK)
 
 
 # --- monthly totals ---------------------------------------------------------------------

@@ -147,3 +147,20 @@ def test_start_after_a_stop_during_setup(spark, tmp):
     got = sorted(map(tuple, current_state(spark, f"{tmp}/state").select(*b.columns).collect()))
     want = apply_changes(b, normalize_changes(spark.createDataFrame(feed, CHANGE_SCHEMA)))
     assert got == sorted(map(tuple, want.select(*b.columns).collect()))
+
+
+def small_start(spark, tmp, **options):
+    """Two blocks of records made up for the test, and a feed that changes only the first."""
+    base, feed = made_up_feed(4, changes=30)
+    b = spark.createDataFrame(base, BASE_SCHEMA)
+    b = b.union(b.withColumn("idregistro", F.col("idregistro") + 1000))
+    for folder in feed_in_parts(spark, tmp, feed, 2):
+        apply_change_stream(stream_of(spark, folder), b, f"{tmp}/state", f"{tmp}/ckpt", block_width=1000, **options)
+    return apply_changes(b, normalize_changes(spark.createDataFrame(feed, CHANGE_SCHEMA)))
+
+
+def test_records_of_unchanged_blocks_are_stored_once(spark, tmp):
+    want = small_start(spark, tmp)
+    assert {row[0] for row in spark.read.parquet(f"{tmp}/state/records").select("_bloque").distinct().collect()} == {0}
+    got = current_state(spark, f"{tmp}/state").select(*want.columns).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want.collect()))
