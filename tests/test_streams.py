@@ -164,3 +164,12 @@ def test_records_of_unchanged_blocks_are_stored_once(spark, tmp):
     assert {row[0] for row in spark.read.parquet(f"{tmp}/state/records").select("_bloque").distinct().collect()} == {0}
     got = current_state(spark, f"{tmp}/state").select(*want.columns).collect()
     assert sorted(map(repr, got)) == sorted(map(repr, want.collect()))
+
+
+def test_totals_include_blocks_without_changes(spark, tmp):
+    from plantlake.streaming.changes import monthly_sums, monthly_totals
+
+    want = small_start(spark, tmp, summarize=lambda records: monthly_sums(records, F.lit("all")))
+    assert {row[0] for row in spark.read.parquet(f"{tmp}/state/records").select("_bloque").distinct().collect()} == {0}
+    totals = monthly_totals(spark, f"{tmp}/state").agg(F.sum("n_records"), F.sum("kilos_netos")).first()
+    assert tuple(totals) == tuple(want.agg(F.count("*"), F.sum("kilos_netos")).first())
