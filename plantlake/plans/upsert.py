@@ -20,10 +20,10 @@ from plantlake.functions.text import col
 from plantlake.operators.conform import TAG, Sources, as_items
 from plantlake.operators.records import BLOCK, BLOCK_WIDTH, RECORD_KEY, id_block, latest_version
 from plantlake.plans.production import SILVER_KEEP, silver
-from plantlake.session import shared_dir
+from plantlake.session import stored_meanwhile
 from plantlake.functions.partitions import in_partitions, touched_partitions
 from plantlake.operators.quality import assert_loadable
-from plantlake.sources.files import read_labelled
+from plantlake.sources.files import overwrite_partitions, read_labelled
 
 log = logging.getLogger(__name__)
 
@@ -52,25 +52,18 @@ def upsert_latest(
 ) -> None:
     """Merge ``batch`` (one row per record) into the store: per record the row with the
     greatest ``order_col`` wins, against stored rows too. Only the (site, block)
-    partitions in the batch are read and rewritten; the merged partitions are
-    checkpointed before the overwrite so the job never reads files it is replacing."""
+    partitions in the batch are read and rewritten. Spark replaces partitions after all rows
+    are written, so the merge may read the files that it replaces."""
     spark = batch.sparkSession
     path = f"{store}/records"
     if batch.isEmpty():
         return
-    merged = batch
     stored = read_labelled(spark, path)
-    if stored is not None:
-        with touched_partitions(batch, (TAG, BLOCK)) as touched:
-            rows = in_partitions(stored, touched).unionByName(batch, allowMissingColumns=True)
-            merged = latest_version(rows, key, order_col).checkpoint()
-    (
-        merged.hint("rebalance", TAG, BLOCK)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(TAG, BLOCK)
-        .parquet(path)
-    )
+    if stored is None:
+        return overwrite_partitions(batch, path, (TAG, BLOCK))
+    with touched_partitions(batch, (TAG, BLOCK)) as touched:
+        rows = in_partitions(stored, touched).unionByName(batch, allowMissingColumns=True)
+        overwrite_partitions(latest_version(rows, key, order_col), path, (TAG, BLOCK))
 
 
 def incremental_load(
@@ -82,12 +75,11 @@ def incremental_load(
 ) -> int:
     """Load rows modified at or after each site's high-water mark (and at or before
     ``upper`` when given; a row loaded before changes nothing), normalize them as silver, keep each record's latest row and upsert it.
-    The increment is materialized once (checkpoint); its partitions, record count and
+    The increment is written once; its partitions, record count and
     new high-water marks are read from that copy. Returns the records loaded."""
     items = as_items(sources)
     spark = items[0][1].sparkSession
     assert_loadable(items)
-    shared_dir(spark)
     marks = high_water_marks(spark, store)
     filtered = []
     for label, df in items:
@@ -98,14 +90,11 @@ def incremental_load(
             cond = cond & (col(order_col) <= F.lit(upper).cast("timestamp_ntz"))
         filtered.append((label, df.where(cond)))
     rows = silver(filtered, keep=(*SILVER_KEEP, *RECORD_KEY, order_col))
-    batch = (
-        latest_version(rows, RECORD_KEY, order_col)
-        .withColumn(BLOCK, id_block(RECORD_KEY[-1], block_width))
-        .checkpoint()
-    )
-    new_marks = batch.groupBy(TAG).agg(F.max(col(order_col)).alias("high_water"), F.count(F.lit(1)).alias("n"))
-    marks_rows = [(r[TAG], r["high_water"], int(r["n"])) for r in new_marks.collect()]
-    upsert_latest(batch, store, RECORD_KEY, order_col)
+    latest = latest_version(rows, RECORD_KEY, order_col).withColumn(BLOCK, id_block(RECORD_KEY[-1], block_width))
+    with stored_meanwhile(latest, "increment") as batch:
+        new_marks = batch.groupBy(TAG).agg(F.max(col(order_col)).alias("high_water"), F.count(F.lit(1)).alias("n"))
+        marks_rows = [(r[TAG], r["high_water"], int(r["n"])) for r in new_marks.collect()]
+        upsert_latest(batch, store, RECORD_KEY, order_col)
     stamp = datetime.now(timezone.utc).replace(tzinfo=None)
     if marks_rows:
         spark.createDataFrame(

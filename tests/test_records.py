@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -182,3 +183,19 @@ def test_changes_of_absent_records(spark):
     changes = spark.createDataFrame(events, "origen_datos string, idregistro bigint, operacion string, fecha_cambio timestamp_ntz, cambio_id bigint")
     records = spark.createDataFrame([("a", 1, True)], "origen_datos string, idregistro bigint, _in_base boolean")
     assert sorted(r.cambio_id for r in changes_of_absent_records(changes, records).collect()) == [2, 6, 9]
+
+
+def test_incremental_load_keeps_no_copies_of_its_rows(spark, tmp):
+    from plantlake.plans.upsert import incremental_load
+    from plantlake.sources.files import read_labelled
+
+    time = dt.datetime(2026, 1, 1)
+    schema = "idregistro bigint, fechaproduccion timestamp_ntz, calidad string, tipoproceso string, fechamodificacion timestamp_ntz"
+    copies = lambda: sorted(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+    before = copies()
+    for k in (1, 2):
+        rows = [(each, time, "p", "x", time + dt.timedelta(days=k * each)) for each in range(k, k + 3)]
+        incremental_load([("s", spark.createDataFrame(rows, schema))], f"{tmp}/s")
+    assert copies() == before
+    found = read_labelled(spark, f"{tmp}/s/records").select("idregistro", "fechamodificacion").collect()
+    assert sorted((r[0], (r[1] - time).days) for r in found) == [(1, 1), (2, 4), (3, 6), (4, 8)]
