@@ -77,14 +77,17 @@ def stream_apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str, rules: ProductionRules = FISH_PROCESSING_RULES) -> DataFrame:
     """Records and weight per site, month and product category, kept current while the
-    change feed streams in; every batch renews only the blocks of records it touches."""
+    change feed streams in; every batch renews only the blocks of records it touches.
+    Records are stored with what the totals need, and with days instead of times."""
     state = scratch(spark, "monthly-totals")
+    days = {name: F.to_date(name) for name in ("fechaproduccion", "fechamodificacion")}
     category = categorize_keywords(F.col("producto"), rules.categories, rules.default_category)
     apply_change_stream(
         _feed(spark, data_dir),
-        current_records(spark, data_dir),
+        current_records(spark, data_dir).withColumns(days),
         state,
         f"{state}/checkpoint",
+        fields=("fechaproduccion", "producto", "kilos_netos"),
         summarize=lambda records: monthly_sums(records, category),
     )
     return monthly_totals(spark, state)

@@ -102,6 +102,14 @@ def normalize_changes(
     return out.select(*exprs)
 
 
+def _in_key_order(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Full outer join of tables with one row per key, split into ranges of keys. A join
+    would split by hash; an aggregate takes the rows as they were split."""
+    rows = left.unionByName(right, allowMissingColumns=True).repartitionByRange(*[col(k) for k in key])
+    values = [name for name in rows.columns if name not in key]
+    return rows.groupBy(*[col(k) for k in key]).agg(*[F.max(col(name)).alias(name) for name in values])
+
+
 def apply_changes(
     base: DataFrame,
     changes: DataFrame,
@@ -110,6 +118,7 @@ def apply_changes(
     modified_col: str = "fechamodificacion",
     keep_deleted: bool = False,
     diagnostics: bool = False,
+    in_key_order: bool = False,
 ) -> DataFrame:
     """Final state of every record after replaying normalized changes on ``base``.
 
@@ -118,7 +127,8 @@ def apply_changes(
     aggregate over the changes alone finds, per record, the last insert or delete and each
     field's last value since; the starting records, one row each, join it on their key.
     ``keep_deleted`` also returns absent records, marked ``_deleted``, and ``diagnostics``
-    adds ``_in_base``, whether the record was in ``base``.
+    adds ``_in_base``, whether the record was in ``base``. With ``in_key_order`` each task
+    returns records of neighbouring keys, ready to be written by block without another shuffle.
     """
     order = F.struct("fecha_cambio", "cambio_id")
     reset = F.col("operacion").isin("I", "D")
@@ -131,7 +141,8 @@ def apply_changes(
     start = base.select(*[col(k) for k in key], *[col(f) for f in fields], col(modified_col), F.lit(True).alias("_in_base"))
     untouched = F.col("_last_reset").isNull()
     in_base = F.coalesce("_in_base", F.lit(False))
-    state = start.join(changed, list(key), "full_outer").select(
+    pairs = _in_key_order(start, changed, key) if in_key_order else start.join(changed, list(key), "full_outer")
+    state = pairs.select(
         *key,
         *[F.when(untouched, F.coalesce(f"_new_{f}", col(f))).otherwise(F.col(f"_new_{f}")).alias(f) for f in fields],
         F.coalesce("_changed", col(modified_col)).alias(modified_col),

@@ -64,18 +64,19 @@ def with_period(df: DataFrame, date_col: str = "fechaproduccion", name: str = "p
     return df.withColumn(name, month_key(col(date_col)))
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace: str = "table") -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace: str = "table", rebalance: bool = True) -> None:
     """Write partitioned by ``by``.
 
     ``replace="table"`` replaces the whole table; ``replace="partitions"`` replaces only
     the partitions present in ``df`` (dynamic partition overwrite), leaving the others
     untouched, so rerunning a batch is idempotent. The rows are rebalanced on the
     partition columns first: each task writes few partitions, and AQE splits a hot
-    partition over several tasks instead of one.
+    partition over several tasks instead of one. ``rebalance=False`` saves that shuffle for
+    rows of which each task already holds few partitions.
     """
     mode = {"table": "static", "partitions": "dynamic"}[replace]
     (
-        df.hint("rebalance", *by)
+        (df.hint("rebalance", *by) if rebalance else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(*by)
@@ -83,9 +84,9 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace: str
     )
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], rebalance: bool = True) -> None:
     """Idempotent reload: replace only the partitions of ``path`` present in ``df``."""
-    write_partitioned(df, path, by, replace="partitions")
+    write_partitioned(df, path, by, replace="partitions", rebalance=rebalance)
 
 
 def write_compacted(df: DataFrame, path: str, by: str, files: int) -> None:

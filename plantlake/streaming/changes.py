@@ -30,6 +30,7 @@ from plantlake.operators.records import (
     BLOCK,
     BLOCK_WIDTH,
     CHANGE_FIELDS,
+    RECORD_KEY,
     apply_changes,
     id_block,
     normalize_changes,
@@ -271,7 +272,8 @@ def apply_change_stream(
     ``<state>/base`` alone, and :func:`current_state` reads them there. Changes mostly touch recent
     records, so a batch rewrites few blocks, each of bounded size. Deleted records are
     kept as tombstones (``_deleted``) so a partition whose records were all deleted is
-    still replaced.
+    still replaced. Of records and changes only ``fields`` are stored, with the columns that
+    identify and order them.
 
     ``summarize`` makes a summary of records that is kept current in ``<state>/summary``:
     it gets the records of the partitions a batch touched, tombstones included, and must
@@ -287,14 +289,16 @@ def apply_change_stream(
 
     # written last: without it an earlier start stopped half-way, and both tables are made again
     if _read_or_none(spark, ready) is None:
-        b = base.withColumn(BLOCK, id_block("idregistro", block_width)).hint("rebalance", TAG, BLOCK)
+        kept = base.select(*RECORD_KEY, *fields, "fechamodificacion")
+        b = kept.withColumn(BLOCK, id_block("idregistro", block_width)).hint("rebalance", TAG, BLOCK)
         b.write.mode("overwrite").partitionBy(TAG, BLOCK).parquet(base_path)
         store_summary(read_labelled(spark, base_path).withColumn("_deleted", F.lit(False)))
         spark.range(1).write.mode("overwrite").parquet(ready)
     types = {f.name: f.dataType for f in base.schema.fields}
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn(BLOCK, id_block("id_registro", block_width))
+        kept = batch.select(TAG, "id_registro", "cambio_id", "operacion", "fecha_cambio", *fields)
+        keyed = kept.withColumn(BLOCK, id_block("id_registro", block_width))
         s = batch.sparkSession
         with touched_partitions(keyed, (TAG, BLOCK)) as touched:
             if touched.isEmpty():
@@ -302,8 +306,9 @@ def apply_change_stream(
             land_batch(keyed, changes_path, (TAG, BLOCK), touched)
             start = in_partitions(read_labelled(s, base_path), touched)
             changes = normalize_changes(in_partitions(read_labelled(s, changes_path), touched), fields, types)
-            state_df = apply_changes(start.drop(BLOCK), changes, fields, keep_deleted=True)
-            overwrite_partitions(state_df.withColumn(BLOCK, id_block("idregistro", block_width)), records_path, (TAG, BLOCK))
+            records = apply_changes(start.drop(BLOCK), changes, fields, keep_deleted=True, in_key_order=True)
+            records = records.withColumn(BLOCK, id_block("idregistro", block_width))
+            overwrite_partitions(records, records_path, (TAG, BLOCK), rebalance=False)
             store_summary(in_partitions(read_labelled(s, records_path), touched))
 
     return run_to_end(source, handler, checkpoint, every)

@@ -173,3 +173,27 @@ def test_totals_include_blocks_without_changes(spark, tmp):
     assert {row[0] for row in spark.read.parquet(f"{tmp}/state/records").select("_bloque").distinct().collect()} == {0}
     totals = monthly_totals(spark, f"{tmp}/state").agg(F.sum("n_records"), F.sum("kilos_netos")).first()
     assert tuple(totals) == tuple(want.agg(F.count("*"), F.sum("kilos_netos")).first())
+
+
+def test_merge_in_key_order_needs_no_further_shuffle(spark):
+    base, feed = made_up_feed(8, changes=150)
+    b, changes = spark.createDataFrame(base, BASE_SCHEMA), normalize_changes(spark.createDataFrame(feed, CHANGE_SCHEMA))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would put so few rows into one task
+    try:
+        merged = apply_changes(b, changes, keep_deleted=True, in_key_order=True)
+        rows = merged.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    want = apply_changes(b, changes, keep_deleted=True).collect()
+    assert sorted(repr(tuple(row)[:-1]) for row in rows) == sorted(repr(tuple(row)) for row in want)
+    in_order = [row["task"] for row in sorted(rows, key=lambda row: (row["origen_datos"], row["idregistro"]))]
+    assert in_order == sorted(in_order) and len(set(in_order)) > 1
+
+
+def test_only_the_given_fields_are_stored(spark, tmp):
+    fields = ["fechaproduccion", "kilos_netos"]
+    want = small_start(spark, tmp, fields=fields).select("origen_datos", "idregistro", *fields)
+    for table in ("base", "changes", "records"):
+        assert not {"producto", "calidad"} & set(spark.read.parquet(f"{tmp}/state/{table}").columns)
+    got = current_state(spark, f"{tmp}/state").select(*want.columns).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want.collect()))
