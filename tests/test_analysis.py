@@ -133,6 +133,7 @@ def test_merged_days_stay_near_the_exact_values(spark, sf001):
     for site in {key[0] for key in found}:
         parts = [found[site, a, b]["n_rows"] for a, b in periods[:2]]
         assert sum(parts) == found[site, "2025-01-01", "2026-12-31"]["n_rows"]
+    gold.unpersist()
 
 
 def test_days_without_positive_weights_have_no_quantiles(spark):
