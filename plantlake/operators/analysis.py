production_cube: count lots by marks instead of one aggregate over all levels

Symptom: tasks that count distinct lots spill to disk as soon as memory is short.
Evidence: that aggregate kept every lot once per group of each of 8 levels, 420 MB in a task over 3.3 million site rows; with a 1.2 GB heap for 8 tasks the job spilled 710 MB.
Fix: mark one row per lot and group while the rows are sorted by lot, and sum the marks per cell; rows for the levels are made only from these sums.
Effect: at 1 GB of input CPU 1672 -> 1222 s, shuffle 3.86 -> 3.87 GB, spill 5.31 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 97 -> 27 s, peak JVM execution memory of a task 2853 -> 839 MB; at 6 GB of input CPU 7933 -> 4737 s, shuffle 23.56 -> 23.55 GB, spill 28.55 -> 0.00 GB, read 5.42 -> 5.42 GB, longest task 74 -> 29 s, peak JVM execution memory of a task 2584 -> 839 MB; with hot keys, at 1 GB of input CPU 1697 -> 1062 s, shuffle 3.67 -> 3.67 GB, spill 4.31 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 79 -> 24 s, peak JVM execution memory of a task 2853 -> 839 MB.

@@ -59,6 +59,18 @@ def production_runs(
     return runs.withColumn("fin_anterior", previous).drop("_run")
 
 
+def _orders(dimensions: list[str]) -> dict[frozenset[str], list[str]]:
+    """For every subset of ``dimensions``, an order of all of them that begins with it. Subsets
+    that share an order follow each other, so that Spark sorts once for them."""
+    turns = [dimensions[-k:] + dimensions[:-k] for k in range(len(dimensions))]
+    subsets = [names for size in range(len(dimensions) + 1) for names in combinations(dimensions, size)]
+    found: dict[frozenset[str], list[str]] = {}
+    for order in (*turns, *[[*names, *(d for d in dimensions if d not in names)] for names in subsets]):
+        for size in range(len(order) + 1):
+            found.setdefault(frozenset(order[:size]), order)
+    return found
+
+
 def totals_cube(
     records: DataFrame,
     dimensions: Sequence[str],
@@ -72,28 +84,33 @@ def totals_cube(
     others are NULL, so it also tells a NULL value from a subtotal. A lot is a site and a
     non-NULL lot number.
 
-    Records are summed per lot and then dealt by lot, so that each task counts its own lots
-    once per group of a level. No lot belongs to two sites, so the levels without the site are
-    sums over the sites.
+    Records are summed per lot and then dealt by lot. For each level, one row of each lot in a
+    group is marked. The marks are summed like the records, so that no task holds the lots of
+    all levels. No lot belongs to two sites, so the levels without the site are sums over sites.
     """
     per_lot = records.groupBy(*dict.fromkeys([tag, lot_col, *dimensions])).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(weight_col).cast(WEIGHT_TOTAL).alias("_kilos")
     )
     sums = [F.sum("_n").alias("_n"), F.sum("_kilos").cast(WEIGHT_TOTAL).alias("_kilos")]
-    inner = [d for d in dimensions if d != tag]
-
-    def level(names: Sequence[str], of: Sequence[str]) -> Column:
-        values = [(col(d) if d in names else F.lit(None).cast(records.schema[d].dataType)).alias(d) for d in of]
-        return F.struct(F.array(*[F.lit(d) for d in names]).cast("array<string>").alias("_by"), *values)
-
-    levels = [level(names, inner) for size in range(len(inner) + 1) for names in combinations(inner, size)]
-    dealt = per_lot.repartition(col(tag), col(lot_col))
-    lots = dealt.select(col(tag), col(lot_col), "_n", "_kilos", F.inline(F.array(*levels))).groupBy(tag, lot_col, "_by", *inner).agg(*sums)
-    cube = lots.groupBy(tag, "_by", *inner).agg(*sums, F.count(lot_col).alias("_lots"))
-    if tag in dimensions:
-        sites = F.inline(F.array(level([tag], [tag]), level([], [tag])))
-        cube = cube.withColumnRenamed("_by", "_inner").select("_inner", *inner, "_n", "_kilos", "_lots", sites).withColumn("_by", F.concat("_by", "_inner"))
-    cube = cube.groupBy("_by", *dimensions).agg(*sums, F.sum("_lots").alias("_lots"))
+    lot = [lot_col, tag]
+    marked, marks = per_lot.repartition(*[col(c) for c in lot]), {}
+    for names, order in _orders([d for d in dimensions if d != tag]).items():
+        marks[names] = f"_lots_{len(marks)}"
+        size = len(names)
+        first = F.lit(True)  # rows differ in some dimension, so with all of them each is a group
+        if size < len(order):
+            group = Window.partitionBy(*[col(c) for c in (*lot, *order[:size])]).orderBy(*[col(c) for c in order[size:]])
+            first = F.row_number().over(group) == 1
+        marked = marked.withColumn(marks[names], first & col(lot_col).isNotNull())
+    cells = marked.groupBy(*dict.fromkeys([tag, *dimensions])).agg(*sums, *[F.count_if(m).alias(m) for m in marks.values()])
+
+    def level(names: Sequence[str]) -> Column:
+        values = [(col(d) if d in names else F.lit(None).cast(records.schema[d].dataType)).alias(d) for d in dimensions]
+        lots = F.col(marks[frozenset(names) - {tag}]).alias("_lots")
+        return F.struct(F.array(*[F.lit(d) for d in names]).cast("array<string>").alias("_by"), *values, lots)
+
+    levels = [level(names) for size in range(len(dimensions) + 1) for names in combinations(dimensions, size)]
+    cube = cells.select("_n", "_kilos", F.inline(F.array(*levels))).groupBy("_by", *dimensions).agg(*sums, F.sum("_lots").alias("_lots"))
     named = F.concat_ws(",", *[F.when(F.array_contains("_by", d), F.lit(d)) for d in dimensions])
     return cube.select(
         F.when(named == "", F.lit("total")).otherwise(named).alias("nivel"),

@@ -103,6 +103,26 @@ def test_lots_are_counted_where_their_records_lie(spark):
         assert len(found) == len(expected) and set(found) == expected
 
 
+def test_cube_holds_no_lots_per_level(spark):
+    """Lots are marked before the rows of the levels are made, with any number of dimensions."""
+    draw = random.Random(3)
+    names = ("a", "b", "origen_datos", "c", "d")
+    rows = [(*(draw.choice("xy") if draw.random() < 0.8 else None for _ in names), draw.choice(("1", "2", "3", None)), Decimal(k)) for k in range(80)]
+    frame = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in (*names, "lote")) + ", kilos_netos decimal(13,3)")
+    cube = totals_cube(frame, names)
+    above, _, below = cube._jdf.queryExecution().optimizedPlan().toString().rpartition("Generate inline")
+    assert "lote#" in below and "lote#" not in above
+    groups = {}
+    for *values, lot, kilos in rows:
+        for used in product((True, False), repeat=len(names)):
+            level = ",".join(d for d, u in zip(names, used) if u) or "total"
+            key = (level, *(v if u else None for v, u in zip(values, used)))
+            groups.setdefault(key, []).append((kilos, lot and (values[2], lot)))
+    expected = {(*key, len(g), sum(kilos for kilos, _ in g), len({lot for _, lot in g if lot})) for key, g in groups.items()}
+    found = list(map(tuple, cube.collect()))
+    assert len(found) == len(expected) and set(found) == expected
+
+
 def test_matches_ignore_case_accents_and_white_space(spark):
     products = spark.createDataFrame(
         [("P1", "Salmón  entero"), ("P0", "SALMON ENTERO "), ("P2", "filete"), ("P3", None), ("P4", "")], "id string, about string"
