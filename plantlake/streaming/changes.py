@@ -315,13 +315,14 @@ def apply_change_stream(
 
 
 def current_state(spark: SparkSession, state: str) -> DataFrame:
-    """Live records of an applied change stream."""
+    """Live records of an applied change stream: those of partitions with changes, and the
+    starting records of all others. Spark finds the partitions to read while the query runs."""
     base, changed = read_labelled(spark, f"{state}/base"), read_labelled(spark, f"{state}/records")
     if changed is None:
         return base.drop(BLOCK)
-    part = F.struct(TAG, BLOCK).alias("_part")
-    unchanged = base.select(part).distinct().join(changed.select(part).distinct(), "_part", "left_anti")
-    kept = base.join(F.broadcast(unchanged), part == F.col("_part"), "left_semi")
+    part = F.struct(TAG, BLOCK)
+    renewed = changed.select(TAG, BLOCK).distinct().agg(F.collect_list(part)).scalar()
+    kept = base.where(~F.array_contains(renewed, part))
     return changed.where(~F.col("_deleted")).drop("_deleted").unionByName(kept).drop(BLOCK)
 
 

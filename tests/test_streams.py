@@ -3,6 +3,7 @@ state as the batch computation."""
 
 import datetime as dt
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -166,6 +167,20 @@ def test_records_of_unchanged_blocks_are_stored_once(spark, tmp):
     assert sorted(map(repr, got)) == sorted(map(repr, want.collect()))
 
 
+def test_starting_records_of_changed_blocks_are_not_read_again(spark, tmp):
+    """Records and changes are made up for the test; one record has no id and so no block."""
+    base, feed = made_up_feed(4, changes=30)
+    b = spark.createDataFrame([*base, *[(row[0], row[1] + 1000, *row[2:]) for row in base], ("s", None, *base[0][2:])], BASE_SCHEMA)
+    for folder in feed_in_parts(spark, tmp, feed, 1):
+        apply_change_stream(stream_of(spark, folder), b, f"{tmp}/state", f"{tmp}/ckpt", block_width=1000)
+    want = apply_changes(b, normalize_changes(spark.createDataFrame(feed, CHANGE_SCHEMA)))
+    state = current_state(spark, f"{tmp}/state").select(*want.columns)
+    changed = list(Path(f"{tmp}/state/base").glob("*/_bloque=0/part-*"))
+    for file in changed:
+        file.unlink()  # whoever reads it now fails
+    assert changed and sorted(map(repr, state.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_totals_include_blocks_without_changes(spark, tmp):
     from plantlake.streaming.changes import monthly_sums, monthly_totals
 
